@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardstar.operators import cleaning, quality, reports, star
+from cardstar.plans import full_load as full_load_plan
 from cardstar.schema import RAW_COLUMNS
 from cardstar.sources import landing
+from cardstar.session import shared_scratch
 from cardstar.sources.warehouse import Warehouse, read_table, read_warehouse, table_path
 
 
@@ -158,6 +160,23 @@ def drop_unresolved(spark: SparkSession, root: str) -> DataFrame:
     return star.drop_unresolved(resolve_foreign_keys(spark, root))
 
 
+def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Fact of a full load built from the current deliveries, ids in file and line order."""
+    return full_load_plan.build_warehouse(staging(spark, root, keep=cleaning.LINE_CONTEXT)).fato_transacao
+
+
+def warehouse_full_load(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Reload the warehouse from the current deliveries and return the new fact.
+
+    Writes the five tables under ``output_root``, by default a new folder
+    under the session's shared checkpoint folder.
+    """
+    files, lines = statement_tables(spark, root)
+    output_root = output_root or shared_scratch(spark, "warehouse")
+    full_load_plan.full_load(files, lines, output_root)
+    return read_table(spark, output_root, "fato_transacao")
+
+
 # Checks of the stored warehouse ---------------------------------------------
 
 

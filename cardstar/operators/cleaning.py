@@ -60,6 +60,9 @@ STAGING_COLUMNS = [
     "total_parcelas",
 ]
 
+# Columns of the delivery that travel with each line.
+LINE_CONTEXT = ["caminho", "nome_arquivo", "conta", "data_fatura"]
+
 # Reasons a line goes to the quarantine list, in reporting order.
 FLAG_RULES = [
     "data_invalida",
@@ -84,16 +87,15 @@ def with_trimmed_text(scan: DataFrame) -> DataFrame:
 
 def _cleaned(scan: DataFrame) -> DataFrame:
     """All cleaned and typed columns, plus the flags' inputs."""
-    trimmed = with_trimmed_text(scan)
+    base = scan.withColumn("_data_bruta", F.col("data_de_compra"))
+    trimmed = with_trimmed_text(base)
     merchant_unquoted = strip_quotes(F.col("descricao"))
     category = F.col("categoria")
     date = parse_day_first_date(F.col("data_de_compra"))
     parcela_texto = installment_text(F.col("parcela"))
     num, total = installment_parts(parcela_texto)
     cleaned = trimmed.select(
-        *[c for c in scan.columns if c not in RAW_COLUMNS],
-        F.col("data_de_compra").alias("_data_texto"),
-        F.col("valor_em_rs").alias("_valor_texto"),
+        *[c for c in base.columns if c not in RAW_COLUMNS],
         date.alias("data_compra"),
         F.coalesce(F.col("nome_no_cartao"), F.lit(DEFAULT_HOLDER)).alias("nome_titular"),
         F.col("nome_no_cartao").isNull().alias("_titular_ausente"),
@@ -160,7 +162,7 @@ def rejected_lines(scan: DataFrame) -> DataFrame:
         .select(
             *KEY,
             "arquivo_origem",
-            F.col("_data_texto").alias("data_de_compra"),
+            F.col("_data_bruta").alias("data_de_compra"),
         )
     )
 

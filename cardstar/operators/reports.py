@@ -30,7 +30,9 @@ _DIM_ID = {
     "dim_estabelecimento": "id_estabelecimento",
 }
 
-_ROWS = F.count(F.lit(1))
+
+def _rows():
+    return F.count(F.lit(1))
 
 
 def star(warehouse: Warehouse, *dims: str) -> DataFrame:
@@ -72,7 +74,7 @@ def spend_by_card(warehouse: Warehouse) -> DataFrame:
         star(warehouse, "dim_titular")
         .groupBy("nome_titular", "final_cartao")
         .agg(
-            _ROWS.alias("qtd_transacoes"),
+            _rows().alias("qtd_transacoes"),
             total(F.col("valor_brl")).alias("total_brl"),
             debit_total(F.col("valor_brl")).alias("total_debitos"),
             credit_total(F.col("valor_brl")).alias("total_creditos"),
@@ -96,7 +98,7 @@ def holder_monthly_spend(warehouse: Warehouse) -> DataFrame:
     return (
         star(warehouse, "dim_titular", "dim_data")
         .groupBy("nome_titular", "ano", "mes", "nome_mes")
-        .agg(_ROWS.alias("qtd_transacoes"), total(F.col("valor_brl")).alias("total_brl"))
+        .agg(_rows().alias("qtd_transacoes"), total(F.col("valor_brl")).alias("total_brl"))
         .orderBy("nome_titular", "ano", "mes")
     )
 
@@ -115,7 +117,7 @@ def _top_debits(warehouse: Warehouse, dim: str, name: str, k: int) -> DataFrame:
         _debits(star(warehouse, dim))
         .groupBy(name)
         .agg(
-            _ROWS.alias("qtd_transacoes"),
+            _rows().alias("qtd_transacoes"),
             total(F.col("valor_brl")).alias("total_brl"),
             exact_mean(F.col("valor_brl")).alias("media_brl"),
         )
@@ -150,7 +152,7 @@ def monthly_trend(warehouse: Warehouse) -> DataFrame:
         star(warehouse, "dim_data")
         .groupBy("ano", "mes", "nome_mes")
         .agg(
-            _ROWS.alias("qtd_transacoes"),
+            _rows().alias("qtd_transacoes"),
             total(F.col("valor_brl")).alias("total_liquido"),
             debit_total(F.col("valor_brl")).alias("total_debitos"),
             credit_total(F.col("valor_brl")).alias("total_creditos"),
@@ -174,7 +176,7 @@ def holder_comparison(warehouse: Warehouse) -> DataFrame:
         _debits(star(warehouse, "dim_titular"))
         .groupBy("nome_titular")
         .agg(
-            _ROWS.alias("qtd_transacoes"),
+            _rows().alias("qtd_transacoes"),
             total(F.col("valor_brl")).alias("total_brl"),
             exact_mean(F.col("valor_brl")).alias("media_por_transacao"),
             F.min("valor_brl").alias("menor_valor"),
@@ -223,7 +225,7 @@ def payment_type_split(warehouse: Warehouse) -> DataFrame:
         _debits(warehouse.fato_transacao)
         .groupBy(kind.alias("tipo_compra"))
         .agg(
-            _ROWS.alias("qtd_transacoes"),
+            _rows().alias("qtd_transacoes"),
             total(F.col("valor_brl")).alias("total_brl"),
             exact_mean(F.col("valor_brl")).alias("media_brl"),
         )
@@ -249,7 +251,7 @@ def installment_distribution(warehouse: Warehouse) -> DataFrame:
         _debits(warehouse.fato_transacao)
         .where(F.col("total_parcelas").isNotNull())
         .groupBy("total_parcelas", F.col("parcela_texto").alias("exemplo_parcela"))
-        .agg(_ROWS.alias("qtd_transacoes"), total(F.col("valor_brl")).alias("total_brl"))
+        .agg(_rows().alias("qtd_transacoes"), total(F.col("valor_brl")).alias("total_brl"))
         .orderBy("total_parcelas", F.desc("qtd_transacoes"), "exemplo_parcela")
     )
 
@@ -269,7 +271,7 @@ def weekday_activity(warehouse: Warehouse) -> DataFrame:
         _debits(star(warehouse, "dim_data"))
         .groupBy("dia_semana", "nome_dia")
         .agg(
-            _ROWS.alias("qtd_transacoes"),
+            _rows().alias("qtd_transacoes"),
             total(F.col("valor_brl")).alias("total_brl"),
             exact_mean(F.col("valor_brl")).alias("media_brl"),
         )
@@ -292,7 +294,7 @@ def refunds_by_holder(warehouse: Warehouse) -> DataFrame:
         _credits(star(warehouse, "dim_titular"))
         .groupBy("nome_titular")
         .agg(
-            _ROWS.alias("qtd_estornos"),
+            _rows().alias("qtd_estornos"),
             total(F.col("valor_brl")).alias("total_estornos_brl"),
             F.min("valor_brl").alias("maior_estorno"),
         )
@@ -314,7 +316,7 @@ def refunds_by_category(warehouse: Warehouse) -> DataFrame:
     return (
         _credits(star(warehouse, "dim_categoria"))
         .groupBy("nome_categoria")
-        .agg(_ROWS.alias("qtd_estornos"), total(F.col("valor_brl")).alias("total_estornos_brl"))
+        .agg(_rows().alias("qtd_estornos"), total(F.col("valor_brl")).alias("total_estornos_brl"))
         .orderBy("total_estornos_brl", "nome_categoria")
     )
 
@@ -365,7 +367,7 @@ def category_rank_by_holder(warehouse: Warehouse) -> DataFrame:
     totals = (
         _debits(star(warehouse, "dim_titular", "dim_categoria"))
         .groupBy("nome_titular", "nome_categoria")
-        .agg(_ROWS.alias("qtd_transacoes"), total(F.col("valor_brl")).alias("total_brl"))
+        .agg(_rows().alias("qtd_transacoes"), total(F.col("valor_brl")).alias("total_brl"))
     )
     by_total = Window.partitionBy("nome_titular").orderBy(F.desc("total_brl"))
     return totals.withColumn("ranking", F.rank().over(by_total)).orderBy(
@@ -392,7 +394,7 @@ def quarterly_category_spend(warehouse: Warehouse) -> DataFrame:
     return (
         _debits(star(warehouse, "dim_data", "dim_categoria"))
         .groupBy("ano", "trimestre", "nome_categoria")
-        .agg(_ROWS.alias("qtd_transacoes"), total(F.col("valor_brl")).alias("total_brl"))
+        .agg(_rows().alias("qtd_transacoes"), total(F.col("valor_brl")).alias("total_brl"))
         .orderBy("ano", "trimestre", F.desc("total_brl"), "nome_categoria")
     )
 
@@ -414,7 +416,7 @@ def warehouse_summary(warehouse: Warehouse) -> DataFrame:
     return star(
         warehouse, "dim_data", "dim_titular", "dim_categoria", "dim_estabelecimento"
     ).agg(
-        _ROWS.alias("total_registros"),
+        _rows().alias("total_registros"),
         F.count_distinct("data_compra").alias("total_dias"),
         F.count_distinct("id_titular").alias("total_titulares"),
         F.count_distinct("id_categoria").alias("total_categorias"),
