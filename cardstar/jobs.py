@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardstar.operators import cleaning, quality, reports, star
+from cardstar.operators import (
+    analytics,
+    cleaning,
+    graph,
+    inference,
+    quality,
+    reports,
+    sketches,
+    star,
+    statements,
+)
 from cardstar.plans import full_load as full_load_plan
 from cardstar.schema import RAW_COLUMNS
 from cardstar.sources import landing
@@ -269,3 +279,116 @@ def quarterly_category_spend(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.warehouse_summary(stored_warehouse(spark, root))
+
+
+# Further analyses of the stored warehouse ------------------------------------
+
+
+def statement_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.statement_month_totals(read_table(spark, root, "fato_transacao"))
+
+
+def merchant_category_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.merchant_category_conflicts(stored_warehouse(spark, root))
+
+
+def card_rolling_spend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.card_rolling_spend(stored_warehouse(spark, root))
+
+
+def category_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.category_month_over_month(stored_warehouse(spark, root))
+
+
+def top_merchants_per_holder(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_merchants_per_holder(stored_warehouse(spark, root))
+
+
+def category_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.category_monthly_share(stored_warehouse(spark, root))
+
+
+def foreign_spend_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.foreign_spend_monthly(stored_warehouse(spark, root))
+
+
+def monthly_fx_rates(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_fx_rates(stored_warehouse(spark, root))
+
+
+def fx_amount_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fx_amount_mismatch(read_table(spark, root, "fato_transacao"))
+
+
+def installment_plan_progress(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.installment_plan_progress(read_table(spark, root, "fato_transacao"))
+
+
+def recurring_charges(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.recurring_charges(stored_warehouse(spark, root))
+
+
+def refund_purchase_match(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.refund_purchase_match(stored_warehouse(spark, root))
+
+
+def new_merchants_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.new_merchants_by_month(stored_warehouse(spark, root))
+
+
+def card_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.card_activity_span(stored_warehouse(spark, root))
+
+
+def approx_merchant_counts(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_merchant_counts(stored_warehouse(spark, root))
+
+
+def category_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.category_amount_quantiles(stored_warehouse(spark, root))
+
+
+def frequent_merchants_sketch(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.frequent_merchants_sketch(stored_warehouse(spark, root))
+
+
+# Analyses of the statement lines ---------------------------------------------
+
+
+def _cleaned_staging(spark: SparkSession, root: str) -> DataFrame:
+    files, lines = statement_tables(spark, root)
+    return statements.cleaned_staging(files, lines)
+
+
+def statement_totals(spark: SparkSession, root: str) -> DataFrame:
+    files, lines = statement_tables(spark, root)
+    return statements.statement_totals(statements.cleaned_current_lines(files, lines))
+
+
+def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    files, lines = statement_tables(spark, root)
+    return statements.redelivery_changes(files, lines)
+
+
+def identical_line_groups(spark: SparkSession, root: str) -> DataFrame:
+    return statements.identical_line_groups(_cleaned_staging(spark, root))
+
+
+def cross_statement_repeats(spark: SparkSession, root: str) -> DataFrame:
+    return statements.cross_statement_repeats(_cleaned_staging(spark, root))
+
+
+def late_line_report(spark: SparkSession, root: str) -> DataFrame:
+    return statements.late_line_report(_cleaned_staging(spark, root))
+
+
+def statement_line_sample(spark: SparkSession, root: str) -> DataFrame:
+    return statements.statement_line_sample(current_lines(spark, root))
+
+
+def holder_card_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.holder_card_components(_cleaned_staging(spark, root))
+
+
+def category_inference(spark: SparkSession, root: str) -> DataFrame:
+    return inference.category_inference(_cleaned_staging(spark, root))

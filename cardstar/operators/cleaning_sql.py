@@ -129,7 +129,8 @@ staging AS (SELECT * FROM cleaned WHERE data_compra IS NOT NULL)
 """
 
 
-def _with(select: str) -> str:
+def over_current_lines(select: str) -> str:
+    """A SELECT over the current-line views: scan, tokens, trimmed, cleaned, staging."""
     return f"WITH {CURRENT_LINES_CTE} {select}"
 
 
@@ -140,30 +141,30 @@ _STAGING = (
     "valor_brl, valor_usd, cotacao, parcela_texto, num_parcela, total_parcelas"
 )
 
-STATEMENT_CSV_SCAN_SQL = _with(f"SELECT id_entrega, caminho, nome_arquivo, linha, {_RAW} FROM scan")
-SOURCE_FILE_LINEAGE_SQL = _with(
+STATEMENT_CSV_SCAN_SQL = over_current_lines(f"SELECT id_entrega, caminho, nome_arquivo, linha, {_RAW} FROM scan")
+SOURCE_FILE_LINEAGE_SQL = over_current_lines(
     "SELECT id_entrega, linha, regexp_extract(caminho, '([^/]*)$', 1) AS arquivo_origem FROM scan"
 )
-NULL_TOKENS_SQL = _with(f"SELECT id_entrega, linha, {_RAW} FROM tokens")
-TRIM_TEXT_SQL = _with(f"SELECT id_entrega, linha, {_RAW} FROM trimmed")
-PARSE_PURCHASE_DATE_SQL = _with("SELECT id_entrega, linha, data_compra FROM cleaned")
-REJECT_INVALID_DATES_SQL = _with(
+NULL_TOKENS_SQL = over_current_lines(f"SELECT id_entrega, linha, {_RAW} FROM tokens")
+TRIM_TEXT_SQL = over_current_lines(f"SELECT id_entrega, linha, {_RAW} FROM trimmed")
+PARSE_PURCHASE_DATE_SQL = over_current_lines("SELECT id_entrega, linha, data_compra FROM cleaned")
+REJECT_INVALID_DATES_SQL = over_current_lines(
     "SELECT id_entrega, linha, arquivo_origem, data_bruta AS data_de_compra FROM cleaned "
     "WHERE data_compra IS NULL"
 )
-CALENDAR_PARTS_SQL = _with(
+CALENDAR_PARTS_SQL = over_current_lines(
     "SELECT DISTINCT data_compra, dia, mes, trimestre, ano, dia_semana FROM staging"
 )
-CALENDAR_NAMES_SQL = _with("SELECT DISTINCT data_compra, nome_dia, nome_mes FROM staging")
-CLEAN_HOLDER_SQL = _with("SELECT id_entrega, linha, nome_titular FROM cleaned")
-CLEAN_CARD_SQL = _with("SELECT id_entrega, linha, final_cartao FROM cleaned")
-CLEAN_CATEGORY_SQL = _with("SELECT id_entrega, linha, nome_categoria FROM cleaned")
-CLEAN_MERCHANT_SQL = _with("SELECT id_entrega, linha, nome_estabelecimento FROM cleaned")
-PARSE_AMOUNTS_SQL = _with("SELECT id_entrega, linha, valor_brl, valor_usd, cotacao FROM cleaned")
-DEFAULT_INSTALLMENT_SQL = _with("SELECT id_entrega, linha, parcela_texto FROM cleaned")
-PARSE_INSTALLMENT_SQL = _with("SELECT id_entrega, linha, num_parcela, total_parcelas FROM cleaned")
-CLEAN_STATEMENTS_SQL = _with(f"SELECT {_STAGING} FROM staging")
-LINE_QUALITY_FLAGS_SQL = _with(
+CALENDAR_NAMES_SQL = over_current_lines("SELECT DISTINCT data_compra, nome_dia, nome_mes FROM staging")
+CLEAN_HOLDER_SQL = over_current_lines("SELECT id_entrega, linha, nome_titular FROM cleaned")
+CLEAN_CARD_SQL = over_current_lines("SELECT id_entrega, linha, final_cartao FROM cleaned")
+CLEAN_CATEGORY_SQL = over_current_lines("SELECT id_entrega, linha, nome_categoria FROM cleaned")
+CLEAN_MERCHANT_SQL = over_current_lines("SELECT id_entrega, linha, nome_estabelecimento FROM cleaned")
+PARSE_AMOUNTS_SQL = over_current_lines("SELECT id_entrega, linha, valor_brl, valor_usd, cotacao FROM cleaned")
+DEFAULT_INSTALLMENT_SQL = over_current_lines("SELECT id_entrega, linha, parcela_texto FROM cleaned")
+PARSE_INSTALLMENT_SQL = over_current_lines("SELECT id_entrega, linha, num_parcela, total_parcelas FROM cleaned")
+CLEAN_STATEMENTS_SQL = over_current_lines(f"SELECT {_STAGING} FROM staging")
+LINE_QUALITY_FLAGS_SQL = over_current_lines(
     """
 SELECT id_entrega, linha, flags FROM (
   SELECT id_entrega, linha, list_filter([
@@ -196,12 +197,12 @@ _DIM_MERCHANT = """
 SELECT row_number() OVER (ORDER BY nome_estabelecimento) AS id_estabelecimento, nome_estabelecimento
 FROM (SELECT DISTINCT nome_estabelecimento FROM staging)
 """
-DIM_DATE_SQL = _with(_DIM_DATE)
-DIM_CARD_SQL = _with(_DIM_CARD)
-DIM_CATEGORY_SQL = _with(_DIM_CATEGORY)
-DIM_MERCHANT_SQL = _with(_DIM_MERCHANT)
+DIM_DATE_SQL = over_current_lines(_DIM_DATE)
+DIM_CARD_SQL = over_current_lines(_DIM_CARD)
+DIM_CATEGORY_SQL = over_current_lines(_DIM_CATEGORY)
+DIM_MERCHANT_SQL = over_current_lines(_DIM_MERCHANT)
 
-FACT_TRANSACTIONS_SQL = _with(
+FACT_TRANSACTIONS_SQL = over_current_lines(
     f"""
 , nd AS ({_DIM_DATE}), nc AS ({_DIM_CARD}), ng AS ({_DIM_CATEGORY}), nm AS ({_DIM_MERCHANT})
 SELECT row_number() OVER (ORDER BY s.arquivo_origem, s.caminho, s.linha) AS id_transacao,
@@ -226,8 +227,8 @@ SELECT s.id_entrega, s.linha,
          WHERE e.nome_estabelecimento = s.nome_estabelecimento) AS id_estabelecimento
 FROM staging s
 """
-RESOLVE_FOREIGN_KEYS_SQL = _with(_RESOLVED)
-UNRESOLVED_KEY_COUNTS_SQL = _with(
+RESOLVE_FOREIGN_KEYS_SQL = over_current_lines(_RESOLVED)
+UNRESOLVED_KEY_COUNTS_SQL = over_current_lines(
     f"""
 SELECT count(*) AS qtd_linhas,
        count(*) FILTER (WHERE id_data IS NULL) AS sem_data,
@@ -239,7 +240,7 @@ SELECT count(*) AS qtd_linhas,
 FROM ({_RESOLVED})
 """
 )
-DROP_UNRESOLVED_SQL = _with(
+DROP_UNRESOLVED_SQL = over_current_lines(
     f"""
 SELECT * FROM ({_RESOLVED})
 WHERE id_data IS NOT NULL AND id_titular IS NOT NULL AND id_categoria IS NOT NULL
