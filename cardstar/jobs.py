@@ -8,6 +8,8 @@ each, as ``<root>/<name>.parquet`` or ``<root>/<name>/``.  Every job takes
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardstar.operators import (
@@ -25,6 +27,7 @@ from cardstar.plans import full_load as full_load_plan
 from cardstar.schema import RAW_COLUMNS
 from cardstar.sources import landing
 from cardstar.session import shared_scratch
+from cardstar.streaming import deliveries as stream
 from cardstar.sources.warehouse import Warehouse, read_table, read_warehouse, table_path
 
 
@@ -392,3 +395,44 @@ def holder_card_components(spark: SparkSession, root: str) -> DataFrame:
 
 def category_inference(spark: SparkSession, root: str) -> DataFrame:
     return inference.category_inference(_cleaned_staging(spark, root))
+
+
+# Streams of deliveries ---------------------------------------------------------
+
+
+def manifest_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The delivery manifest under ``root`` read as a stream."""
+    path = table_path(root, "statement_files")
+    if path.endswith(".parquet") and os.path.isfile(path):
+        folder, pattern = os.path.split(path)
+    else:
+        folder, pattern = path, "*.parquet"
+    return stream.delivery_stream(spark, folder, pattern, max_files_per_trigger)
+
+
+def _stream_dirs(spark: SparkSession, name: str, output: str | None) -> tuple[str, str]:
+    output = output or shared_scratch(spark, name)
+    return os.path.join(output, "dados"), os.path.join(output, "checkpoint")
+
+
+def statement_stream_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Stream deliveries into a cleaned line table; later deliveries replace earlier ones."""
+    data, checkpoint = _stream_dirs(spark, "ingest", output)
+    _, lines = statement_tables(spark, root)
+    stream.run_ingest(manifest_stream(spark, root), lines, data, checkpoint)
+    return stream.ingested_lines(spark, data)
+
+
+def stream_card_month_totals(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Per card and purchase month totals maintained as deliveries stream in."""
+    data, checkpoint = _stream_dirs(spark, "card-month", output)
+    _, lines = statement_tables(spark, root)
+    stream.run_ingest(manifest_stream(spark, root), lines, data, checkpoint)
+    return stream.card_month_totals(spark, data)
+
+
+def stream_late_statement_detection(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Deliveries that arrive more than 30 days behind the stream's watermark."""
+    data, checkpoint = _stream_dirs(spark, "late", output)
+    stream.run_late_detection(manifest_stream(spark, root), data, checkpoint)
+    return stream.late_output(spark, data)
