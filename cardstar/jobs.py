@@ -24,6 +24,7 @@ from cardstar.operators import (
     statements,
 )
 from cardstar.plans import full_load as full_load_plan
+from cardstar.plans import incremental
 from cardstar.schema import RAW_COLUMNS
 from cardstar.sources import landing
 from cardstar.session import shared_scratch
@@ -190,6 +191,16 @@ def warehouse_full_load(spark: SparkSession, root: str, output_root: str | None
     return read_table(spark, output_root, "fato_transacao")
 
 
+# Every landed delivery is newer than a warehouse loaded before the epoch cutoff.
+DEFAULT_SINCE = "1970-01-01 00:00:00"
+
+
+def warehouse_incremental_merge(spark: SparkSession, root: str, since: str = DEFAULT_SINCE) -> DataFrame:
+    """Fact rows that merging the deliveries received after ``since`` appends to the stored warehouse."""
+    files, lines = statement_tables(spark, root)
+    return incremental.merge(files, lines, stored_warehouse(spark, root), since).fact
+
+
 # Checks of the stored warehouse ---------------------------------------------
 
 
