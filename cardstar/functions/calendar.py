@@ -5,27 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardstar.functions.text import sql_string
 from cardstar.schema import MONTH_NAMES, WEEKDAY_NAMES
 
 
-def calendar_parts(date: Column) -> dict[str, Column]:
-    """Day, month, quarter, year and weekday (Monday 0 ... Sunday 6)."""
+def calendar_sql(d: str) -> dict[str, str]:
+    """Day, month, quarter, year, weekday (Monday 0 ... Sunday 6) and Portuguese names."""
+    weekdays = ", ".join(sql_string(n) for n in WEEKDAY_NAMES)
+    months = ", ".join(sql_string(n) for n in MONTH_NAMES)
     return {
-        "dia": F.dayofmonth(date),
-        "mes": F.month(date),
-        "trimestre": F.quarter(date),
-        "ano": F.year(date),
-        "dia_semana": F.weekday(date),
-    }
-
-
-def calendar_names(date: Column) -> dict[str, Column]:
-    """Portuguese weekday and month names."""
-    weekdays = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    months = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return {
-        "nome_dia": F.get(weekdays, F.weekday(date)),
-        "nome_mes": F.get(months, F.month(date) - 1),
+        "dia": f"dayofmonth({d})",
+        "mes": f"month({d})",
+        "trimestre": f"quarter({d})",
+        "ano": f"year({d})",
+        "dia_semana": f"weekday({d})",
+        "nome_dia": f"get(array({weekdays}), weekday({d}))",
+        "nome_mes": f"get(array({months}), month({d}) - 1)",
     }
 
 

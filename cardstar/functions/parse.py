@@ -1,11 +1,10 @@
-"""Typed parsing of statement fields, exact and null-safe."""
+"""Typed parsing of statement fields, exact and null-safe, as Spark SQL text."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardstar.functions.text import sql_regex, sql_string
 from cardstar.schema import DEFAULT_INSTALLMENT
 
 DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
@@ -14,62 +13,56 @@ INSTALLMENT_TEXT = r"^([0-9]+)/([0-9]+)$"
 
 # Wide enough to hold any amount that fits the warehouse exactly, with
 # enough fraction digits that rounding to cents happens once.
-_WIDE_DECIMAL = T.DecimalType(38, 18)
+_WIDE_DECIMAL = "DECIMAL(38,18)"
 
 
-def parse_day_first_date(text: Column) -> Column:
+def day_first_date_sql(x: str) -> str:
     """DD/MM/YYYY with one- or two-digit day and month; invalid gives NULL."""
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "d/M/yyyy"))
+    return f"CASE WHEN {x} RLIKE {sql_regex(DATE_TEXT)} THEN try_to_date({x}, 'd/M/yyyy') END"
 
 
-def parse_amount(text: Column, dtype: T.DecimalType, field: str) -> Column:
+def _is_number(x: str) -> str:
+    return f"translate({x}, ',', '.') RLIKE {sql_regex(NUMBER_TEXT)}"
+
+
+def amount_sql(x: str, dtype: T.DecimalType, field: str) -> str:
     """Read trimmed amount text as an exact decimal of ``dtype``.
 
     NULL, empty, ``-`` and unparsable text give 0; a decimal comma is read
     as a point; values are rounded half away from zero.  A value that does
     not fit ``dtype`` stops the job instead of turning into a silent 0.
     """
-    dotted = F.translate(text, ",", ".")
-    is_number = dotted.rlike(NUMBER_TEXT)
-    wide = dotted.try_cast(_WIDE_DECIMAL)
-    rounded = F.round(wide, dtype.scale)
-    limit = F.lit(10 ** (dtype.precision - dtype.scale)).cast(T.DecimalType(38, 0))
-    overflow = F.raise_error(
-        F.concat(F.lit(f"{field} does not fit decimal({dtype.precision},{dtype.scale}): "), text)
-    )
+    p, s = dtype.precision, dtype.scale
+    wide = f"try_cast(translate({x}, ',', '.') AS {_WIDE_DECIMAL})"
+    rounded = f"round({wide}, {s})"
+    message = sql_string(f"{field} does not fit decimal({p},{s}): ")
     return (
-        F.when(text.isNull() | text.isin("", "-") | ~is_number, F.lit(0))
-        .when(wide.isNull() | (F.abs(rounded) >= limit), overflow)
-        .otherwise(rounded)
-        .cast(dtype)
+        f"CAST(CASE WHEN {x} IS NULL OR {x} IN ('', '-') OR NOT ({_is_number(x)}) THEN 0 "
+        f"WHEN {wide} IS NULL OR abs({rounded}) >= CAST({10 ** (p - s)} AS DECIMAL(38,0)) "
+        f"THEN raise_error(concat({message}, {x})) "
+        f"ELSE {rounded} END AS DECIMAL({p},{s}))"
     )
 
 
-def is_unparsable_amount(text: Column) -> Column:
+def unparsable_amount_sql(x: str) -> str:
     """True when present, non-empty, not ``-`` text is not a number."""
-    dotted = F.translate(text, ",", ".")
-    return text.isNotNull() & ~text.isin("", "-") & ~dotted.rlike(NUMBER_TEXT)
+    return f"({x} IS NOT NULL AND {x} NOT IN ('', '-') AND NOT ({_is_number(x)}))"
 
 
-def installment_text(stripped: Column) -> Column:
+def installment_text_sql(x: str) -> str:
     """Instalment text; a missing value means a single payment."""
-    return F.coalesce(stripped, F.lit(DEFAULT_INSTALLMENT))
+    return f"coalesce({x}, {sql_string(DEFAULT_INSTALLMENT)})"
 
 
-def installment_parts(text: Column) -> tuple[Column, Column]:
-    """(number, plan length) of instalment text.
+def installment_part_sql(text: str, group: int) -> str:
+    """Number (group 1) or plan length (group 2) of instalment text.
 
     ``única`` in any case is (1, 1); ``x/y`` in ASCII digits is (x, y) with
-    no range check; anything else is (NULL, NULL).  A number beyond the int
-    range is NULL.
+    no range check; anything else is NULL.  A number beyond the int range
+    is NULL.
     """
-    single = F.lower(text) == F.lit("única")
-    numbered = text.rlike(INSTALLMENT_TEXT)
-    parts = []
-    for group in (1, 2):
-        parts.append(
-            F.when(single, F.lit(1)).when(
-                numbered, F.regexp_extract(text, INSTALLMENT_TEXT, group).try_cast("int")
-            )
-        )
-    return parts[0], parts[1]
+    pattern = sql_regex(INSTALLMENT_TEXT)
+    return (
+        f"CASE WHEN lower({text}) = 'única' THEN 1 "
+        f"WHEN {text} RLIKE {pattern} THEN try_cast(regexp_extract({text}, {pattern}, {group}) AS INT) END"
+    )

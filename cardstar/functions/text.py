@@ -1,4 +1,10 @@
-"""Text cleaning expressions."""
+"""Text cleaning expressions, as Spark SQL text.
+
+Cleaning is written as SQL expression text and applied with
+``selectExpr``: the whole rule set reaches the JVM in a few calls instead
+of one call per expression node, and Spark parses and optimizes it as one
+projection.
+"""
 
 from __future__ import annotations
 
@@ -11,19 +17,42 @@ from cardstar.schema import NULL_TOKENS
 # line, and every space, line and paragraph separator character (which
 # includes the no-break spaces).
 WHITESPACE = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
-_OUTER_WHITESPACE = rf"^{WHITESPACE}+|{WHITESPACE}+$"
+OUTER_WHITESPACE = rf"^{WHITESPACE}+|{WHITESPACE}+$"
+OUTER_QUOTES = r'^"+|"+$'
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_regex(pattern: str) -> str:
+    """A raw Spark SQL literal, so regex escapes reach Java unchanged."""
+    quote = "'" if "'" not in pattern else '"'
+    return f"r{quote}{pattern}{quote}"
+
 
+_TOKENS = ", ".join(sql_string(t) for t in NULL_TOKENS)
 
-def strip_text(col: Column) -> Column:
+
+def strip_sql(x: str) -> str:
     """Remove outer Unicode white space; inner runs and case are kept."""
-    return F.regexp_replace(col, _OUTER_WHITESPACE, "")
+    return f"regexp_replace({x}, {sql_regex(OUTER_WHITESPACE)}, '')"
 
 
-def null_if_token(col: Column) -> Column:
+def null_if_token_sql(x: str) -> str:
     """NULL when the whole untrimmed value is a missing-value marker."""
-    return F.when(~col.isin(*NULL_TOKENS), col)
+    return f"CASE WHEN {x} IN ({_TOKENS}) THEN NULL ELSE {x} END"
 
 
-def strip_quotes(col: Column) -> Column:
+def strip_quotes_sql(x: str) -> str:
     """Remove every leading and trailing double quote, and nothing else."""
-    return F.regexp_replace(col, r'^"+|"+$', "")
+    return f"regexp_replace({x}, {sql_regex(OUTER_QUOTES)}, '')"
+
+
+def strip_text(column: str) -> Column:
+    return F.expr(strip_sql(column))
+
+
+def null_if_token(column: str) -> Column:
+    return F.expr(null_if_token_sql(column))

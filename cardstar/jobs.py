@@ -25,7 +25,7 @@ from cardstar.operators import (
 )
 from cardstar.plans import full_load as full_load_plan
 from cardstar.plans import incremental
-from cardstar.schema import RAW_COLUMNS
+from cardstar.schema import LINES_SCHEMA, MANIFEST_SCHEMA, RAW_COLUMNS
 from cardstar.sources import landing
 from cardstar.session import shared_scratch
 from cardstar.streaming import deliveries as stream
@@ -33,8 +33,8 @@ from cardstar.sources.warehouse import Warehouse, read_table, read_warehouse, ta
 
 
 def statement_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    files = spark.read.parquet(table_path(root, "statement_files"))
-    lines = spark.read.parquet(table_path(root, "statement_lines"))
+    files = spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(root, "statement_files"))
+    lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(root, "statement_lines"))
     return files, lines
 
 

@@ -1,10 +1,11 @@
 """Cleaning of raw statement lines into the typed staging table.
 
-Every step is a column expression over the scanned lines, so the whole
+Every rule is a column expression over the scanned lines, so the whole
 cleaning is one narrow projection that Spark fuses into a single
 code-generated stage; the per-step functions only choose which columns
 to show.  Order of the rules: null tokens first, then trimming, then each
-field's defaults and parsing.
+field's defaults and parsing.  The rules are Spark SQL text applied with
+``selectExpr`` (see ``cardstar.functions``).
 """
 
 from __future__ import annotations
@@ -13,16 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardstar.functions import (
-    calendar_names,
-    calendar_parts,
-    installment_parts,
-    installment_text,
-    is_unparsable_amount,
-    null_if_token,
-    parse_amount,
-    parse_day_first_date,
-    strip_quotes,
-    strip_text,
+    amount_sql,
+    calendar_sql,
+    day_first_date_sql,
+    installment_part_sql,
+    installment_text_sql,
+    null_if_token_sql,
+    sql_string,
+    strip_quotes_sql,
+    strip_sql,
+    unparsable_amount_sql,
 )
 from cardstar.schema import (
     AMOUNT,
@@ -75,70 +76,68 @@ FLAG_RULES = [
 ]
 
 
+def _context(scan: DataFrame) -> list[str]:
+    return [f"`{c}`" for c in scan.columns if c not in RAW_COLUMNS]
+
+
 def with_null_tokens(scan: DataFrame) -> DataFrame:
     """Raw fields with missing-value markers turned into NULL."""
-    return scan.withColumns({c: null_if_token(F.col(c)) for c in RAW_COLUMNS})
+    return scan.selectExpr(
+        *_context(scan), *[f"{null_if_token_sql(c)} AS {c}" for c in RAW_COLUMNS]
+    )
 
 
-def with_trimmed_text(scan: DataFrame) -> DataFrame:
+def with_trimmed_text(scan: DataFrame, keep_raw_date: bool = False) -> DataFrame:
     """Raw fields after null tokens, with outer white space removed."""
-    return with_null_tokens(scan).withColumns({c: strip_text(F.col(c)) for c in RAW_COLUMNS})
-
-
-def _cleaned(scan: DataFrame) -> DataFrame:
-    """All cleaned and typed columns, plus the flags' inputs."""
-    base = scan.withColumn("_data_bruta", F.col("data_de_compra"))
-    trimmed = with_trimmed_text(base)
-    merchant_unquoted = strip_quotes(F.col("descricao"))
-    category = F.col("categoria")
-    date = parse_day_first_date(F.col("data_de_compra"))
-    parcela_texto = installment_text(F.col("parcela"))
-    num, total = installment_parts(parcela_texto)
-    cleaned = trimmed.select(
-        *[c for c in base.columns if c not in RAW_COLUMNS],
-        date.alias("data_compra"),
-        F.coalesce(F.col("nome_no_cartao"), F.lit(DEFAULT_HOLDER)).alias("nome_titular"),
-        F.col("nome_no_cartao").isNull().alias("_titular_ausente"),
-        F.coalesce(F.col("final_do_cartao"), F.lit(DEFAULT_CARD)).alias("final_cartao"),
-        F.col("final_do_cartao").isNull().alias("_cartao_ausente"),
-        F.when(category.isNull() | category.isin("", "-"), F.lit(DEFAULT_CATEGORY))
-        .otherwise(category)
-        .alias("nome_categoria"),
-        (category.isNull() | category.isin("", "-")).alias("_categoria_ausente"),
-        F.when(
-            merchant_unquoted.isNull() | merchant_unquoted.isin("", "-"), F.lit(DEFAULT_MERCHANT)
-        )
-        .otherwise(merchant_unquoted)
-        .alias("nome_estabelecimento"),
-        (merchant_unquoted.isNull() | merchant_unquoted.isin("", "-")).alias(
-            "_estabelecimento_ausente"
-        ),
-        parse_amount(F.col("valor_em_rs"), AMOUNT, "valor_em_rs").alias("valor_brl"),
-        parse_amount(F.col("valor_em_usd"), AMOUNT, "valor_em_usd").alias("valor_usd"),
-        parse_amount(F.col("cotacao_em_rs"), RATE, "cotacao_em_rs").alias("cotacao"),
-        is_unparsable_amount(F.col("valor_em_rs")).alias("_valor_invalido"),
-        parcela_texto.alias("parcela_texto"),
-        num.alias("num_parcela"),
-        total.alias("total_parcelas"),
+    raw_date = ["data_de_compra AS _data_bruta"] if keep_raw_date else []
+    return scan.selectExpr(
+        *_context(scan),
+        *raw_date,
+        *[f"{strip_sql(null_if_token_sql(c))} AS {c}" for c in RAW_COLUMNS],
     )
-    return cleaned
 
 
-def staging_with_calendar(cleaned: DataFrame) -> DataFrame:
-    date = F.col("data_compra")
-    return cleaned.withColumns({**calendar_parts(date), **calendar_names(date)})
+def _missing(x: str) -> str:
+    return f"({x} IS NULL OR {x} IN ('', '-'))"
 
 
 def clean_lines(scan: DataFrame) -> DataFrame:
     """Every scanned line, cleaned and typed, including those with invalid dates.
 
     Keeps the scan's identifying columns (``caminho``, ``nome_arquivo`` and
-    any manifest columns carried along) and adds ``arquivo_origem``.
+    any manifest columns carried along), adds ``arquivo_origem`` and the
+    raw date text ``_data_bruta``, and boolean ``_*`` inputs of the flags.
     """
-    cleaned = _cleaned(scan)
-    if "nome_arquivo" in cleaned.columns:
-        cleaned = cleaned.withColumn("arquivo_origem", F.col("nome_arquivo"))
-    return staging_with_calendar(cleaned)
+    trimmed = with_trimmed_text(scan, keep_raw_date=True)
+    context = [c for c in trimmed.columns if c not in RAW_COLUMNS]
+    lineage = ["nome_arquivo AS arquivo_origem"] if "nome_arquivo" in trimmed.columns else []
+    cleaned = trimmed.selectExpr(
+        *[f"`{c}`" for c in context],
+        *lineage,
+        f"{day_first_date_sql('data_de_compra')} AS data_compra",
+        f"coalesce(nome_no_cartao, {sql_string(DEFAULT_HOLDER)}) AS nome_titular",
+        "nome_no_cartao IS NULL AS _titular_ausente",
+        f"coalesce(final_do_cartao, {sql_string(DEFAULT_CARD)}) AS final_cartao",
+        "final_do_cartao IS NULL AS _cartao_ausente",
+        f"CASE WHEN {_missing('categoria')} THEN {sql_string(DEFAULT_CATEGORY)} ELSE categoria END"
+        " AS nome_categoria",
+        f"{_missing('categoria')} AS _categoria_ausente",
+        f"{strip_quotes_sql('descricao')} AS _sem_aspas",
+        f"{amount_sql('valor_em_rs', AMOUNT, 'valor_em_rs')} AS valor_brl",
+        f"{amount_sql('valor_em_usd', AMOUNT, 'valor_em_usd')} AS valor_usd",
+        f"{amount_sql('cotacao_em_rs', RATE, 'cotacao_em_rs')} AS cotacao",
+        f"{unparsable_amount_sql('valor_em_rs')} AS _valor_invalido",
+        f"{installment_text_sql('parcela')} AS parcela_texto",
+    )
+    return cleaned.selectExpr(
+        "*",
+        f"CASE WHEN {_missing('_sem_aspas')} THEN {sql_string(DEFAULT_MERCHANT)} ELSE _sem_aspas END"
+        " AS nome_estabelecimento",
+        f"{_missing('_sem_aspas')} AS _estabelecimento_ausente",
+        f"{installment_part_sql('parcela_texto', 1)} AS num_parcela",
+        f"{installment_part_sql('parcela_texto', 2)} AS total_parcelas",
+        *[f"{expr} AS {name}" for name, expr in calendar_sql("data_compra").items()],
+    )
 
 
 def staging(scan: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -155,41 +154,39 @@ def staging(scan: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def rejected_lines(scan: DataFrame) -> DataFrame:
-    """Lines without a valid purchase date, with their raw date text."""
+    """Lines without a valid purchase date, with their date text as stored."""
     return (
         clean_lines(scan)
         .where(F.col("data_compra").isNull())
-        .select(
-            *KEY,
-            "arquivo_origem",
-            F.col("_data_bruta").alias("data_de_compra"),
-        )
+        .select(*KEY, "arquivo_origem", F.col("_data_bruta").alias("data_de_compra"))
     )
 
 
+_FLAG_CHECKS = [
+    "data_compra IS NULL",
+    "_titular_ausente",
+    "_cartao_ausente",
+    "_categoria_ausente",
+    "_estabelecimento_ausente",
+    "_valor_invalido",
+    "num_parcela IS NULL",
+]
+
+
 def line_flags(scan: DataFrame) -> DataFrame:
     """Quarantine list: lines with at least one invalid or defaulted field."""
-    cleaned = clean_lines(scan)
-    checks = [
-        F.col("data_compra").isNull(),
-        F.col("_titular_ausente"),
-        F.col("_cartao_ausente"),
-        F.col("_categoria_ausente"),
-        F.col("_estabelecimento_ausente"),
-        F.col("_valor_invalido"),
-        F.col("num_parcela").isNull(),
-    ]
-    flags = F.filter(
-        F.array(*[F.when(check, F.lit(name)) for name, check in zip(FLAG_RULES, checks)]),
-        lambda f: f.isNotNull(),
+    flags = ", ".join(
+        f"CASE WHEN {check} THEN '{name}' END" for name, check in zip(FLAG_RULES, _FLAG_CHECKS)
     )
     return (
-        cleaned.select(*KEY, flags.alias("flags"))
+        clean_lines(scan)
+        .selectExpr(*KEY, f"filter(array({flags}), f -> f IS NOT NULL) AS flags")
         .where(F.size("flags") > 0)
     )
 
 
 def distinct_dates(scan: DataFrame) -> DataFrame:
     """Distinct valid purchase dates of the scanned lines."""
-    dates = _cleaned(scan).select("data_compra").where(F.col("data_compra").isNotNull())
-    return dates.distinct()
+    trimmed = with_trimmed_text(scan.select(*KEY, *RAW_COLUMNS))
+    dates = trimmed.selectExpr(f"{day_first_date_sql('data_de_compra')} AS data_compra")
+    return dates.where(F.col("data_compra").isNotNull()).distinct()

@@ -35,7 +35,7 @@ class LoadResult:
 
 def cleaned_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every current line cleaned, materialized once for all later steps."""
-    scan = landing.current_lines(files, lines)
+    scan = landing.current_lines(files, lines, check="eager")
     cleaned = cleaning.clean_lines(scan).select(
         *cleaning.STAGING_COLUMNS, *cleaning.LINE_CONTEXT
     )

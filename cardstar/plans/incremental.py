@@ -53,7 +53,7 @@ def _max_id(df: DataFrame, column: str) -> int:
 
 def merge(files: DataFrame, lines: DataFrame, stored: Warehouse, since: datetime | str) -> MergeResult:
     """New dimension rows and fact rows for deliveries received after ``since``."""
-    scan = landing.current_lines(new_deliveries(files, since), lines, check=False)
+    scan = landing.current_lines(new_deliveries(files, since), lines, check=None)
     staging = cleaning.staging(scan, keep=cleaning.LINE_CONTEXT)
     new_rows: dict[str, DataFrame] = {}
     lookups: dict[str, DataFrame] = {}

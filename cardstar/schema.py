@@ -44,6 +44,23 @@ FOREIGN_CURRENCY_COLUMNS = ["valor_em_usd", "cotacao_em_rs"]
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS])
 
+# Landing tables: the delivery manifest and the lines of delivered files.
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("id_entrega", T.LongType()),
+        T.StructField("caminho", T.StringType()),
+        T.StructField("nome_arquivo", T.StringType()),
+        T.StructField("conta", T.LongType()),
+        T.StructField("data_fatura", T.DateType()),
+        T.StructField("recebido_em", T.TimestampType()),
+        T.StructField("cabecalho", T.StringType()),
+    ]
+)
+LINES_SCHEMA = T.StructType(
+    [T.StructField("id_entrega", T.LongType()), T.StructField("linha", T.IntegerType())]
+    + list(RAW_SCHEMA.fields)
+)
+
 # Header layouts of a delivered file.
 LAYOUT_STANDARD = "padrao"
 LAYOUT_REORDERED = "reordenado"

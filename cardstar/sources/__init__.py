@@ -5,7 +5,7 @@ from cardstar.sources.landing import (
     NoStatementsError,
     current_deliveries,
     current_lines,
-    header_layout,
+    header_layout_sql,
     statement_scan,
     unique_deliveries,
 )
@@ -18,7 +18,7 @@ __all__ = [
     "Warehouse",
     "current_deliveries",
     "current_lines",
-    "header_layout",
+    "header_layout_sql",
     "read_statement_csv",
     "read_table",
     "read_warehouse",

@@ -8,9 +8,10 @@ replaces the earlier ones.  Lines are already bound to the header by name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardstar.functions.text import sql_string
 from cardstar.schema import (
     FOREIGN_CURRENCY_COLUMNS,
     FOREIGN_CURRENCY_HEADER,
@@ -31,22 +32,24 @@ class InvalidHeaderError(RuntimeError):
     """A current delivery has a header that cannot be bound to the raw schema."""
 
 
-def _names(values: list[str]) -> Column:
-    return F.array(*[F.lit(v) for v in values])
+def _names_sql(values: list[str]) -> str:
+    return "array(" + ", ".join(sql_string(v) for v in values) + ")"
 
 
-def header_layout(header: Column) -> tuple[Column, Column]:
-    """(layout, missing standard names) of a ``;``-separated header line."""
-    names = F.split(header, ";")
-    standard = _names(STANDARD_HEADER)
-    without_fx = _names([h for h in STANDARD_HEADER if h not in FOREIGN_CURRENCY_HEADER])
+_STANDARD = _names_sql(STANDARD_HEADER)
+_WITHOUT_FX = _names_sql([h for h in STANDARD_HEADER if h not in FOREIGN_CURRENCY_HEADER])
+
+
+def header_layout_sql(header: str) -> tuple[str, str]:
+    """SQL for (layout, missing standard names) of a ``;``-separated header line."""
+    names = f"split({header}, ';', -1)"
     layout = (
-        F.when(names == standard, F.lit(LAYOUT_STANDARD))
-        .when(F.array_sort(names) == F.array_sort(standard), F.lit(LAYOUT_REORDERED))
-        .when(F.array_sort(names) == F.array_sort(without_fx), F.lit(LAYOUT_NO_FOREIGN_CURRENCY))
-        .otherwise(F.lit(LAYOUT_INVALID))
+        f"CASE WHEN {names} = {_STANDARD} THEN '{LAYOUT_STANDARD}' "
+        f"WHEN array_sort({names}) = array_sort({_STANDARD}) THEN '{LAYOUT_REORDERED}' "
+        f"WHEN array_sort({names}) = array_sort({_WITHOUT_FX}) THEN '{LAYOUT_NO_FOREIGN_CURRENCY}' "
+        f"ELSE '{LAYOUT_INVALID}' END"
     )
-    missing = F.filter(standard, lambda name: ~F.array_contains(names, name))
+    missing = f"filter({_STANDARD}, n -> NOT array_contains({names}, n))"
     return layout, missing
 
 
@@ -57,34 +60,27 @@ def unique_deliveries(files: DataFrame) -> DataFrame:
 
 def header_layouts(files: DataFrame) -> DataFrame:
     """Layout and missing standard columns of each delivery's header."""
-    layout, missing = header_layout(F.col("cabecalho"))
-    return unique_deliveries(files).select(
-        "id_entrega", "caminho", layout.alias("layout"), missing.alias("colunas_ausentes")
+    layout, missing = header_layout_sql("cabecalho")
+    return unique_deliveries(files).selectExpr(
+        "id_entrega", "caminho", f"{layout} AS layout", f"{missing} AS colunas_ausentes"
     )
 
 
-def delivery_order() -> list[Column]:
-    """Arrival order of deliveries: time, then delivery id."""
-    return [F.col("recebido_em"), F.col("id_entrega")]
-
-
 def current_deliveries(files: DataFrame) -> DataFrame:
     """The latest delivery of each path, with its header layout.
 
     One window per path; a path has only a handful of deliveries, so no
-    window partition grows with the data.  Repeated listings of a delivery
-    fall in the same path and collapse here too.
+    window partition grows with the data, and Spark keeps only the first
+    row per path in each task before the shuffle.  Repeated listings of a
+    delivery fall in the same path and collapse here too.
     """
-    latest_first = Window.partitionBy("caminho").orderBy(
-        *[c.desc() for c in delivery_order()]
+    layout, missing = header_layout_sql("cabecalho")
+    ranked = files.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY caminho ORDER BY recebido_em DESC, id_entrega DESC) AS _rank",
     )
-    layout, missing = header_layout(F.col("cabecalho"))
-    return (
-        files.withColumn("_rank", F.row_number().over(latest_first))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-        .withColumn("layout", layout)
-        .withColumn("colunas_ausentes", missing)
+    return ranked.where("_rank = 1").selectExpr(
+        *[f"`{c}`" for c in files.columns], f"{layout} AS layout", f"{missing} AS colunas_ausentes"
     )
 
 
@@ -106,32 +102,38 @@ def check_deliveries(current: DataFrame) -> None:
         )
 
 
-def current_lines(files: DataFrame, lines: DataFrame, check: bool = True) -> DataFrame:
+def current_lines(files: DataFrame, lines: DataFrame, check: str | None = "lazy") -> DataFrame:
     """Raw lines of every current delivery, tagged with their file.
 
     Nothing is trimmed or parsed.  Files in the layout without the foreign
     currency columns get NULL there.  Lines of superseded deliveries, and
     lines whose delivery is not in the manifest, are left out.
+
+    ``check`` is ``"eager"`` to verify the manifest first (no delivery, or an
+    invalid header, raises at once), ``"lazy"`` to raise only when a line
+    of a delivery with an invalid header is read, or None.
     """
     current = current_deliveries(files)
-    if check:
+    if check == "eager":
         check_deliveries(current)
     tagged = lines.join(
         current.select("id_entrega", "caminho", "nome_arquivo", "conta", "data_fatura", "layout"),
         "id_entrega",
     )
-    no_fx = F.col("layout") == LAYOUT_NO_FOREIGN_CURRENCY
-    return tagged.select(
-        "id_entrega",
-        "caminho",
-        "nome_arquivo",
-        "conta",
-        "data_fatura",
-        "linha",
-        *[
-            (F.when(~no_fx, F.col(c)) if c in FOREIGN_CURRENCY_COLUMNS else F.col(c)).alias(c)
-            for c in RAW_COLUMNS
-        ],
+    guard = (
+        f"CASE WHEN layout = '{LAYOUT_INVALID}' "
+        "THEN raise_error(concat('invalid statement header in ', caminho)) ELSE true END"
+    )
+    if check:
+        tagged = tagged.where(guard)
+    raw = [
+        f"CASE WHEN layout = '{LAYOUT_NO_FOREIGN_CURRENCY}' THEN NULL ELSE {c} END AS {c}"
+        if c in FOREIGN_CURRENCY_COLUMNS
+        else c
+        for c in RAW_COLUMNS
+    ]
+    return tagged.selectExpr(
+        "id_entrega", "caminho", "nome_arquivo", "conta", "data_fatura", "linha", *raw
     )
 
 
@@ -140,7 +142,7 @@ SCAN_COLUMNS = ["id_entrega", "caminho", "nome_arquivo", "linha", *RAW_COLUMNS]
 
 def statement_scan(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Current lines with the fixed raw schema, bound by name, tagged with their file."""
-    return current_lines(files, lines).select(*SCAN_COLUMNS)
+    return current_lines(files, lines, check="eager").select(*SCAN_COLUMNS)
 
 
 def base_name(path: Column) -> Column:

@@ -46,9 +46,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored table with its declared column types."""
-    df = spark.read.parquet(table_path(root, name))
-    spec = TABLES[name]
-    return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
+    return spark.read.schema(TABLES[name].schema).parquet(table_path(root, name))
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
