@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardstar.operators import (
     analytics,
     cleaning,
+    extras,
     graph,
     inference,
     quality,
@@ -447,3 +448,30 @@ def stream_late_statement_detection(spark: SparkSession, root: str, output: str
     data, checkpoint = _stream_dirs(spark, "late", output)
     stream.run_late_detection(manifest_stream(spark, root), data, checkpoint)
     return stream.late_output(spark, data)
+
+
+# Open-ended analyses ------------------------------------------------------------
+
+
+def bill_payment_split(spark: SparkSession, root: str) -> DataFrame:
+    return extras.bill_payment_split(stored_warehouse(spark, root))
+
+
+def foreign_tax_pairing(spark: SparkSession, root: str) -> DataFrame:
+    return extras.foreign_tax_pairing(_cleaned_staging(spark, root))
+
+
+def merchant_alias_groups(spark: SparkSession, root: str) -> DataFrame:
+    return extras.merchant_alias_groups(read_table(spark, root, "dim_estabelecimento"))
+
+
+def spend_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    return extras.spend_anomaly_flags(stored_warehouse(spark, root))
+
+
+def spend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return extras.spend_forecast(stored_warehouse(spark, root))
+
+
+def card_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    return extras.card_segmentation(stored_warehouse(spark, root))
