@@ -34,10 +34,37 @@ def sql_regex(pattern: str) -> str:
 
 _TOKENS = ", ".join(sql_string(t) for t in NULL_TOKENS)
 
+# The code points of WHITESPACE one by one (tab to carriage return, the
+# information separators, space, next line, no-break space, ogham space,
+# the typographic spaces, line and paragraph separators, narrow no-break,
+# medium mathematical and ideographic spaces), for a hash lookup on the
+# first and last character before any regex runs.
+WHITESPACE_CODE_POINTS = [
+    *range(0x09, 0x0E),
+    *range(0x1C, 0x21),
+    0x85,
+    0xA0,
+    0x1680,
+    *range(0x2000, 0x200B),
+    0x2028,
+    0x2029,
+    0x202F,
+    0x205F,
+    0x3000,
+]
+_WS_SET = ", ".join(f"'\\u{c:04x}'" for c in WHITESPACE_CODE_POINTS)
+
 
 def strip_sql(x: str) -> str:
-    """Remove outer Unicode white space; inner runs and case are kept."""
-    return f"regexp_replace({x}, {sql_regex(OUTER_WHITESPACE)}, '')"
+    """Remove outer Unicode white space; inner runs and case are kept.
+
+    Most values have none, so the regex runs only when the first or last
+    character is white space.
+    """
+    return (
+        f"CASE WHEN substring({x}, 1, 1) IN ({_WS_SET}) OR substring({x}, -1, 1) IN ({_WS_SET}) "
+        f"THEN regexp_replace({x}, {sql_regex(OUTER_WHITESPACE)}, '') ELSE {x} END"
+    )
 
 
 def null_if_token_sql(x: str) -> str:

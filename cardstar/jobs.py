@@ -176,8 +176,14 @@ def drop_unresolved(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Fact of a full load built from the current deliveries, ids in file and line order."""
-    return full_load_plan.build_warehouse(staging(spark, root, keep=cleaning.LINE_CONTEXT)).fato_transacao
+    """Fact of a full load built from the current deliveries, ids in file and line order.
+
+    The cleaned lines are materialized once and feed the four dimensions and the fact.
+    """
+    files, lines = statement_tables(spark, root)
+    cleaned = full_load_plan.cleaned_lines(files, lines)
+    staged = cleaned.where(cleaned["data_compra"].isNotNull())
+    return full_load_plan.build_warehouse(staged).fato_transacao
 
 
 def warehouse_full_load(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:

@@ -74,7 +74,7 @@ def foreign_tax_pairing(staging: DataFrame) -> DataFrame:
         "valor_brl",
         "linha_iof",
         "valor_iof",
-        F.round(F.col("valor_iof") / F.col("valor_brl"), 4).cast("decimal(8,4)").alias("aliquota"),
+        F.round(F.try_divide(F.col("valor_iof"), F.col("valor_brl")), 4).cast("decimal(8,4)").alias("aliquota"),
     ).orderBy("caminho", "linha_compra")
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cardstar.functions.text import WHITESPACE
 from cardstar.schema import DEFAULT_CATEGORY
+from cardstar.session import reliable_checkpoint
 
 SMOOTHING = 1.0
 
@@ -109,7 +110,11 @@ def predict_keys(model: CategoryModel, keys: DataFrame) -> DataFrame:
 
 
 def category_inference(staging: DataFrame) -> DataFrame:
-    """Predicted category of every uncategorized staging row."""
+    """Predicted category of every uncategorized staging row.
+
+    The staging rows are checkpointed once: training reads them several times.
+    """
+    staging = reliable_checkpoint(staging.select("id_entrega", "linha", "nome_estabelecimento", "nome_categoria"))
     labelled = staging.where(F.col("nome_categoria") != DEFAULT_CATEGORY)
     model = train(labelled)
     targets = staging.where(F.col("nome_categoria") == DEFAULT_CATEGORY).withColumn(

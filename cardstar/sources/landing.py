@@ -102,6 +102,19 @@ def check_deliveries(current: DataFrame) -> None:
         )
 
 
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the input has fewer splits than cores.
+
+    Cleaning is CPU work per row; an input of one large row group would
+    otherwise clean in one task.  Large inputs already have many splits
+    and are left alone, so this never adds a shuffle at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def current_lines(files: DataFrame, lines: DataFrame, check: str | None = "lazy") -> DataFrame:
     """Raw lines of every current delivery, tagged with their file.
 
@@ -116,7 +129,7 @@ def current_lines(files: DataFrame, lines: DataFrame, check: str | None = "lazy"
     current = current_deliveries(files)
     if check == "eager":
         check_deliveries(current)
-    tagged = lines.join(
+    tagged = spread_rows(lines).join(
         current.select("id_entrega", "caminho", "nome_arquivo", "conta", "data_fatura", "layout"),
         "id_entrega",
     )

@@ -70,7 +70,7 @@ def ingest_batch(batch: DataFrame, lines: DataFrame, output: str, batch_id: int)
     """Clean the lines of a batch's deliveries and record them with the deliveries."""
     deliveries = _latest_in_batch(batch)
     scan = landing.current_lines(batch, lines, check=None)
-    cleaned = cleaning.clean_lines(scan)
+    cleaned = cleaning.clean_lines(scan).persist()
     valid = cleaned.where(F.col("data_compra").isNotNull())
     _write_batch(deliveries.select(*DELIVERY_COLUMNS), output, "entregas", batch_id)
     _write_batch(valid.select(*INGEST_COLUMNS), output, "linhas", batch_id)
@@ -91,6 +91,7 @@ def ingest_batch(batch: DataFrame, lines: DataFrame, output: str, batch_id: int)
         F.sum(F.when(F.col("valor_brl") < 0, F.col("valor_brl")).otherwise(0)).cast(TOTAL).alias("total_creditos"),
     )
     _write_batch(partials, output, "parciais", batch_id)
+    cleaned.unpersist()
 
 
 def run_ingest(
