@@ -45,8 +45,9 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored table with its declared column types."""
-    return spark.read.schema(TABLES[name].schema).parquet(table_path(root, name))
+    """Read a stored table with its declared columns and types (load partitions dropped)."""
+    spec = TABLES[name]
+    return spark.read.schema(spec.schema).parquet(table_path(root, name)).select(*spec.column_names)
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
