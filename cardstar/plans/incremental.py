@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from cardstar.operators import cleaning, star
 from cardstar.operators.numbering import dense_ids, number_rows
 from cardstar.schema import DIM_DATE, FACT, WAREHOUSE_TABLES
+from cardstar.session import reliable_checkpoint
 from cardstar.sources import landing
 from cardstar.sources.warehouse import LOAD_COLUMN, Warehouse, conform, write_table
 
@@ -52,9 +53,13 @@ def _max_id(df: DataFrame, column: str) -> int:
 
 
 def merge(files: DataFrame, lines: DataFrame, stored: Warehouse, since: datetime | str) -> MergeResult:
-    """New dimension rows and fact rows for deliveries received after ``since``."""
+    """New dimension rows and fact rows for deliveries received after ``since``.
+
+    The new lines are cleaned once and checkpointed; they feed four key
+    lookups and the fact.
+    """
     scan = landing.current_lines(new_deliveries(files, since), lines, check=None)
-    staging = cleaning.staging(scan, keep=cleaning.LINE_CONTEXT)
+    staging = reliable_checkpoint(cleaning.staging(scan, keep=cleaning.LINE_CONTEXT))
     new_rows: dict[str, DataFrame] = {}
     lookups: dict[str, DataFrame] = {}
     for table, keys in star.NATURAL_KEYS.items():
