@@ -198,7 +198,7 @@ def warehouse_full_load(spark: SparkSession, root: str, output_root: str | None
     return read_table(spark, output_root, "fato_transacao")
 
 
-# Every landed delivery is newer than a warehouse loaded before the epoch cutoff.
+# Default cutoff of the incremental merge: every landed delivery counts as new.
 DEFAULT_SINCE = "1970-01-01 00:00:00"
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstar.operators import cleaning, star
+from cardstar.operators.cleaning_sql import CURRENT_LINES_CTE
 from cardstar.operators.numbering import dense_ids, number_rows
 from cardstar.schema import DIM_DATE, FACT, WAREHOUSE_TABLES
 from cardstar.session import reliable_checkpoint
@@ -105,3 +106,47 @@ def merge_into(
         write_table(rows, root, name, load)
         counts[name] = spark.read.parquet(f"{root}/{name}").where(F.col(LOAD_COLUMN) == load).count()
     return counts
+
+
+def _merge_sql(since: str) -> str:
+    """DuckDB statement of the appended fact rows for deliveries after ``since``."""
+    cte = CURRENT_LINES_CTE.replace(
+        "FROM statement_files\n",
+        f"FROM statement_files WHERE recebido_em > TIMESTAMPTZ '{since}+00'\n",
+        1,
+    )
+    dims = []
+    for name, table, sk, keys in (
+        ("dd", "dim_data", "id_data", ["data_compra"]),
+        ("dt", "dim_titular", "id_titular", ["nome_titular", "final_cartao"]),
+        ("dc", "dim_categoria", "id_categoria", ["nome_categoria"]),
+        ("de", "dim_estabelecimento", "id_estabelecimento", ["nome_estabelecimento"]),
+    ):
+        cols = ", ".join(keys)
+        match = " AND ".join(f"d.{k} = s.{k}" for k in keys)
+        dims.append(
+            f"""{name} AS (
+  SELECT {cols}, min({sk}) AS id FROM {table} GROUP BY {cols}
+  UNION ALL
+  SELECT {cols}, (SELECT coalesce(max({sk}), 0) FROM {table}) + row_number() OVER (ORDER BY {cols}) AS id
+  FROM (SELECT DISTINCT {cols} FROM staging) s
+  WHERE NOT EXISTS (SELECT 1 FROM {table} d WHERE {match})
+)"""
+        )
+    return f"""WITH {cte}, {", ".join(dims)}
+SELECT (SELECT coalesce(max(id_transacao), 0) FROM fato_transacao)
+         + row_number() OVER (ORDER BY s.arquivo_origem, s.caminho, s.linha) AS id_transacao,
+       CAST(dd.id AS INTEGER) AS id_data, CAST(dt.id AS BIGINT) AS id_titular,
+       CAST(dc.id AS INTEGER) AS id_categoria, CAST(de.id AS BIGINT) AS id_estabelecimento,
+       s.valor_brl, s.valor_usd, s.cotacao, s.parcela_texto, s.num_parcela, s.total_parcelas,
+       s.arquivo_origem
+FROM staging s
+JOIN dd ON dd.data_compra = s.data_compra
+JOIN dt ON dt.nome_titular = s.nome_titular AND dt.final_cartao = s.final_cartao
+JOIN dc ON dc.nome_categoria = s.nome_categoria
+JOIN de ON de.nome_estabelecimento = s.nome_estabelecimento
+"""
+
+
+# Appended fact rows of a merge of every delivery after the epoch.
+WAREHOUSE_INCREMENTAL_MERGE_SQL = _merge_sql("1970-01-01 00:00:00")

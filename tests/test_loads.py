@@ -65,3 +65,12 @@ def test_full_load_fails_without_deliveries(spark, small_root):
     with pytest.raises(landing.NoStatementsError):
         full_load.full_load(files.where(F.lit(False)), lines, out)
     assert os.listdir(out) == []
+
+
+def test_merge_matches_sql(spark, mid_root):
+    from conftest import assert_same, duck_rows
+
+    from cardstar import jobs
+
+    actual = rows_of(jobs.warehouse_incremental_merge(spark, mid_root))
+    assert_same(actual, duck_rows(incremental.WAREHOUSE_INCREMENTAL_MERGE_SQL, mid_root))
