@@ -90,48 +90,59 @@ def _clean_columns(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 
 def parse_purchase_date(spark: SparkSession, root: str) -> DataFrame:
+    """Day-first purchase date of every current line; invalid text gives NULL."""
     return _clean_columns(spark, root, "data_compra")
 
 
 def reject_invalid_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines without a valid purchase date, with the date text as stored; the load skips them."""
     return cleaning.rejected_lines(current_lines(spark, root))
 
 
 def calendar_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Day, month, quarter, year and weekday of each distinct valid purchase date."""
     dates = cleaning.distinct_dates(current_lines(spark, root))
     return star.with_calendar(dates).select("data_compra", "dia", "mes", "trimestre", "ano", "dia_semana")
 
 
 def calendar_names(spark: SparkSession, root: str) -> DataFrame:
+    """Portuguese weekday and month names of each distinct valid purchase date."""
     dates = cleaning.distinct_dates(current_lines(spark, root))
     return star.with_calendar(dates).select("data_compra", "nome_dia", "nome_mes")
 
 
 def clean_holder(spark: SparkSession, root: str) -> DataFrame:
+    """Holder name of every current line, defaulted when missing and trimmed."""
     return _clean_columns(spark, root, "nome_titular")
 
 
 def clean_card(spark: SparkSession, root: str) -> DataFrame:
+    """Card suffix of every current line, defaulted when missing and trimmed, never padded."""
     return _clean_columns(spark, root, "final_cartao")
 
 
 def clean_category(spark: SparkSession, root: str) -> DataFrame:
+    """Category of every current line; missing, empty or '-' becomes the default category."""
     return _clean_columns(spark, root, "nome_categoria")
 
 
 def clean_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant of every current line, trimmed and unquoted; missing, empty or '-' becomes the default."""
     return _clean_columns(spark, root, "nome_estabelecimento")
 
 
 def parse_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """BRL amount, USD amount and rate of every current line as exact decimals."""
     return _clean_columns(spark, root, "valor_brl", "valor_usd", "cotacao")
 
 
 def default_installment(spark: SparkSession, root: str) -> DataFrame:
+    """Instalment text of every current line; a missing value reads as a single payment."""
     return _clean_columns(spark, root, "parcela_texto")
 
 
 def parse_installment(spark: SparkSession, root: str) -> DataFrame:
+    """Instalment number and plan length of every current line."""
     return _clean_columns(spark, root, "num_parcela", "total_parcelas")
 
 
@@ -141,6 +152,7 @@ def clean_statements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_quality_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine list: current lines with an invalid or defaulted field, and why."""
     return cleaning.line_flags(current_lines(spark, root))
 
 
@@ -148,30 +160,37 @@ def line_quality_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension of a new load: observed purchase dates with dense ids and calendar attributes."""
     return star.dim_date(staging(spark, root))
 
 
 def dim_card(spark: SparkSession, root: str) -> DataFrame:
+    """Card dimension of a new load: distinct holder name and suffix pairs with dense ids."""
     return star.dim_card(staging(spark, root))
 
 
 def dim_category(spark: SparkSession, root: str) -> DataFrame:
+    """Category dimension of a new load: distinct category names with dense ids."""
     return star.dim_category(staging(spark, root))
 
 
 def dim_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant dimension of a new load: distinct merchant names with dense ids."""
     return star.dim_merchant(staging(spark, root))
 
 
 def resolve_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows looked up in the stored dimensions; misses give NULL ids."""
     return star.resolve_foreign_keys(staging(spark, root), stored_warehouse(spark, root))
 
 
 def unresolved_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many staging rows miss each stored dimension, and any of them."""
     return star.unresolved_key_counts(resolve_foreign_keys(spark, root))
 
 
 def drop_unresolved(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows whose four keys all resolve in the stored dimensions."""
     return star.drop_unresolved(resolve_foreign_keys(spark, root))
 
 
@@ -212,30 +231,37 @@ def warehouse_incremental_merge(spark: SparkSession, root: str, since: str = DEF
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows stored in each of the five warehouse tables."""
     return quality.table_row_counts(stored_warehouse(spark, root))
 
 
 def control_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Net, debit and credit sums and the row count of the stored fact."""
     return quality.control_totals(read_table(spark, root, "fato_transacao"))
 
 
 def rows_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fact rows per source file name."""
     return quality.rows_per_file(read_table(spark, root, "fato_transacao"))
 
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Surrogate and natural key values stored more than once."""
     return quality.check_unique_keys(stored_warehouse(spark, root))
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fact rows whose dimension ids have no dimension row."""
     return quality.check_foreign_keys(stored_warehouse(spark, root))
 
 
 def check_column_rules(spark: SparkSession, root: str) -> DataFrame:
+    """NOT NULL and length violations per column of the stored tables."""
     return quality.check_column_rules(stored_warehouse(spark, root))
 
 
 def report_control_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether card, holder-month and monthly report totals add up to the control totals."""
     return quality.report_control_reconciliation(stored_warehouse(spark, root))
 
 
@@ -243,62 +269,77 @@ def report_control_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_by_card(spark: SparkSession, root: str) -> DataFrame:
+    """Net, debit and credit totals and mean per card."""
     return reports.spend_by_card(stored_warehouse(spark, root))
 
 
 def holder_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Net spend per holder name and purchase month."""
     return reports.holder_monthly_spend(stored_warehouse(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The ten categories with the largest debit totals."""
     return reports.top_categories(stored_warehouse(spark, root))
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Net, debit and credit totals per purchase month."""
     return reports.monthly_trend(stored_warehouse(spark, root))
 
 
 def holder_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Debit statistics per holder name, with the number of cards that have debits."""
     return reports.holder_comparison(stored_warehouse(spark, root))
 
 
 def top_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen merchants with the largest debit totals."""
     return reports.top_merchants(stored_warehouse(spark, root))
 
 
 def payment_type_split(spark: SparkSession, root: str) -> DataFrame:
+    """Debits split into single payments, instalment plans and unidentified."""
     return reports.payment_type_split(stored_warehouse(spark, root))
 
 
 def installment_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Debit counts and totals per plan length and instalment text."""
     return reports.installment_distribution(stored_warehouse(spark, root))
 
 
 def weekday_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Debit activity per weekday, busiest first."""
     return reports.weekday_activity(stored_warehouse(spark, root))
 
 
 def refunds_by_holder(spark: SparkSession, root: str) -> DataFrame:
+    """Credits per holder name, bill payments included."""
     return reports.refunds_by_holder(stored_warehouse(spark, root))
 
 
 def refunds_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Credits per category, bill payments included."""
     return reports.refunds_by_category(stored_warehouse(spark, root))
 
 
 def foreign_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every foreign-currency transaction with holder, month and merchant."""
     return reports.foreign_transactions(stored_warehouse(spark, root))
 
 
 def category_rank_by_holder(spark: SparkSession, root: str) -> DataFrame:
+    """Each holder's categories ranked by debit total; ties share a rank."""
     return reports.category_rank_by_holder(stored_warehouse(spark, root))
 
 
 def quarterly_category_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Debit totals per year, quarter and category."""
     return reports.quarterly_category_spend(stored_warehouse(spark, root))
 
 
 def warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the warehouse: counts, totals, mean debit and date range."""
     return reports.warehouse_summary(stored_warehouse(spark, root))
 
 
@@ -306,70 +347,87 @@ def warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statement_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per statement month, taken from the source file name."""
     return analytics.statement_month_totals(read_table(spark, root, "fato_transacao"))
 
 
 def merchant_category_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants that appear under more than one category."""
     return analytics.merchant_category_conflicts(stored_warehouse(spark, root))
 
 
 def card_rolling_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Per card and month: the month's debits and the three-month total."""
     return analytics.card_rolling_spend(stored_warehouse(spark, root))
 
 
 def category_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Debits per category and month beside the previous month's."""
     return analytics.category_month_over_month(stored_warehouse(spark, root))
 
 
 def top_merchants_per_holder(spark: SparkSession, root: str) -> DataFrame:
+    """Each holder's five merchants with the largest debit totals."""
     return analytics.top_merchants_per_holder(stored_warehouse(spark, root))
 
 
 def category_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's share of the month's debits."""
     return analytics.category_monthly_share(stored_warehouse(spark, root))
 
 
 def foreign_spend_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Foreign-currency spending per holder and purchase month."""
     return analytics.foreign_spend_monthly(stored_warehouse(spark, root))
 
 
 def monthly_fx_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Exchange-rate range and exact mean per purchase month."""
     return analytics.monthly_fx_rates(stored_warehouse(spark, root))
 
 
 def fx_amount_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Foreign rows whose BRL amount is more than five centavos off USD times the rate."""
     return analytics.fx_amount_mismatch(read_table(spark, root, "fato_transacao"))
 
 
 def installment_plan_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Instalments seen per plan and the balance still to be billed."""
     return analytics.installment_plan_progress(read_table(spark, root, "fato_transacao"))
 
 
 def recurring_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Likely subscriptions: the same charge in three or more consecutive months."""
     return analytics.recurring_charges(stored_warehouse(spark, root))
 
 
 def refund_purchase_match(spark: SparkSession, root: str) -> DataFrame:
+    """For each credit, the earlier debits on the same card and merchant with its amount."""
     return analytics.refund_purchase_match(stored_warehouse(spark, root))
 
 
 def new_merchants_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants first seen in each month, beside the merchants active then."""
     return analytics.new_merchants_by_month(stored_warehouse(spark, root))
 
 
 def card_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    """Per card: first and last purchase, statements and transactions."""
     return analytics.card_activity_span(stored_warehouse(spark, root))
 
 
 def approx_merchant_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct merchants and cards per purchase month."""
     return sketches.approx_merchant_counts(stored_warehouse(spark, root))
 
 
 def category_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of debits per category."""
     return sketches.category_amount_quantiles(stored_warehouse(spark, root))
 
 
 def frequent_merchants_sketch(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants holding at least 1% of debit rows, with their counts."""
     return sketches.frequent_merchants_sketch(stored_warehouse(spark, root))
 
 
@@ -382,36 +440,44 @@ def _cleaned_staging(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statement_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per current statement: lines read, rejected and loaded, and loaded totals."""
     files, lines = statement_tables(spark, root)
     return statements.statement_totals(statements.cleaned_current_lines(files, lines))
 
 
 def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Lines removed and added between consecutive deliveries of a path."""
     files, lines = statement_tables(spark, root)
     return statements.redelivery_changes(files, lines)
 
 
 def identical_line_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of identical cleaned lines within one statement file."""
     return statements.identical_line_groups(_cleaned_staging(spark, root))
 
 
 def cross_statement_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases of one account repeated across its statement files."""
     return statements.cross_statement_repeats(_cleaned_staging(spark, root))
 
 
 def late_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """Lines dated more than 400 days before their statement."""
     return statements.late_line_report(_cleaned_staging(spark, root))
 
 
 def statement_line_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A 1% sample of current lines, independent per line, for review."""
     return statements.statement_line_sample(current_lines(spark, root))
 
 
 def holder_card_components(spark: SparkSession, root: str) -> DataFrame:
+    """Holder names connected through shared cards of an account."""
     return graph.holder_card_components(_cleaned_staging(spark, root))
 
 
 def category_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted category of every uncategorized staging line."""
     return inference.category_inference(_cleaned_staging(spark, root))
 
 
@@ -460,24 +526,30 @@ def stream_late_statement_detection(spark: SparkSession, root: str, output: str
 
 
 def bill_payment_split(spark: SparkSession, root: str) -> DataFrame:
+    """Every credit labelled as a bill payment or a merchant refund."""
     return extras.bill_payment_split(stored_warehouse(spark, root))
 
 
 def foreign_tax_pairing(spark: SparkSession, root: str) -> DataFrame:
+    """Each foreign purchase paired with its tax line in the same statement."""
     return extras.foreign_tax_pairing(_cleaned_staging(spark, root))
 
 
 def merchant_alias_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Stored merchant names grouped into one merchant per normalized name."""
     return extras.merchant_alias_groups(read_table(spark, root, "dim_estabelecimento"))
 
 
 def spend_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Each debit scored by its distance from the card's usual amounts."""
     return extras.spend_anomaly_flags(stored_warehouse(spark, root))
 
 
 def spend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's debit total per category from its recent trend."""
     return extras.spend_forecast(stored_warehouse(spark, root))
 
 
 def card_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """Cards clustered by their category spending mix."""
     return extras.card_segmentation(stored_warehouse(spark, root))
