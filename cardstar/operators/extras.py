@@ -42,25 +42,26 @@ def foreign_tax_pairing(staging: DataFrame) -> DataFrame:
     Within one statement, card and purchase date, purchases and tax lines
     are each ranked by amount (larger first, then line) and paired by rank:
     a larger purchase carries the larger tax.  Unpaired purchases keep NULL.
+    Both kinds are ranked in one window pass over the cleaned lines.
     """
-    purchases = staging.where(F.col("valor_usd") > 0)
-    taxes = staging.where(
-        F.col("nome_estabelecimento").rlike(TAX_TEXT) & (F.col("valor_usd") == 0) & (F.col("valor_brl") > 0)
+    is_purchase = F.col("valor_usd") > 0
+    is_tax = F.col("nome_estabelecimento").rlike(TAX_TEXT) & (F.col("valor_usd") == 0) & (F.col("valor_brl") > 0)
+    by_amount = Window.partitionBy(*_PURCHASE_GROUP, "_compra").orderBy(F.desc("valor_brl"), "linha")
+    ranked = (
+        staging.where(is_purchase | is_tax)
+        .withColumn("_compra", is_purchase)
+        .withColumn("_r", F.row_number().over(by_amount))
     )
-    by_amount = Window.partitionBy(*_PURCHASE_GROUP).orderBy(F.desc("valor_brl"), "linha")
-    ranked_purchases = purchases.select(
+    ranked_purchases = ranked.where(F.col("_compra")).select(
         *_PURCHASE_GROUP,
         F.col("linha").alias("linha_compra"),
         "nome_estabelecimento",
         "valor_usd",
         "valor_brl",
-        F.row_number().over(by_amount).alias("_r"),
+        "_r",
     )
-    ranked_taxes = taxes.select(
-        *_PURCHASE_GROUP,
-        F.col("linha").alias("linha_iof"),
-        F.col("valor_brl").alias("valor_iof"),
-        F.row_number().over(by_amount).alias("_r"),
+    ranked_taxes = ranked.where(~F.col("_compra")).select(
+        *_PURCHASE_GROUP, F.col("linha").alias("linha_iof"), F.col("valor_brl").alias("valor_iof"), "_r"
     )
     paired = ranked_purchases.join(ranked_taxes, [*_PURCHASE_GROUP, "_r"], "left")
     return paired.select(
