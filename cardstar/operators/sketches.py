@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardstar.operators.reports import star
 from cardstar.schema import AMOUNT
+from cardstar.session import reliable_checkpoint
 from cardstar.sources.warehouse import Warehouse
 
 # Relative standard deviation of the distinct-count sketch.
@@ -58,11 +59,15 @@ def frequent_merchants_sketch(warehouse: Warehouse, share: float = HEAVY_HITTER_
 
     Per-merchant counts are combined in each task before the shuffle, so a
     merchant holding a large share of rows costs one row per task; the
-    counts are exact, which meets any approximate bound.
+    counts are exact, which meets any approximate bound.  The counts (one
+    row per merchant) are checkpointed, so the total comes from them and
+    the fact is read once.
     """
     debits = star(warehouse, "dim_estabelecimento").where(F.col("valor_brl") > 0)
-    counts = debits.groupBy("nome_estabelecimento").agg(F.count(F.lit(1)).alias("qtd_estimada"))
-    n = debits.count()
+    counts = reliable_checkpoint(
+        debits.groupBy("nome_estabelecimento").agg(F.count(F.lit(1)).alias("qtd_estimada"))
+    )
+    n = counts.agg(F.sum("qtd_estimada").alias("n")).first()["n"] or 0
     return (
         counts.where(F.col("qtd_estimada") >= F.lit(share * n))
         .select("nome_estabelecimento", "qtd_estimada")

@@ -18,7 +18,7 @@ from cardstar.operators import cleaning, quality, star
 from cardstar.schema import DIM_CARD, DIM_CATEGORY, DIM_DATE, DIM_MERCHANT
 from cardstar.session import reliable_checkpoint
 from cardstar.sources import landing
-from cardstar.sources.warehouse import Warehouse, replace_table
+from cardstar.sources.warehouse import Warehouse, read_warehouse, replace_table
 
 
 class IntegrityError(RuntimeError):
@@ -31,6 +31,9 @@ class LoadResult:
     lines_read: int
     lines_rejected: int
     violations: dict[str, int]
+    row_counts: DataFrame | None = None
+    control_totals: DataFrame | None = None
+    rows_per_file: DataFrame | None = None
 
 
 def cleaned_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -71,11 +74,17 @@ def full_load(files: DataFrame, lines: DataFrame, output_root: str, load_id: str
     """Replace the warehouse under ``output_root`` with a load of the current deliveries.
 
     Raises before writing anything when there is no delivery, a header is
-    invalid or a check finds a violation.
+    invalid or a check finds a violation.  The result carries the lines read
+    and rejected, and row counts, control totals and rows per file of the
+    tables as written.
     """
     result = load(files, lines)
     if any(result.violations.values()):
         raise IntegrityError(f"the new warehouse breaks its rules: {result.violations}")
     for name, table in result.warehouse.items():
         replace_table(table, output_root, name, load_id)
+    stored = read_warehouse(files.sparkSession, output_root)
+    result.row_counts = quality.table_row_counts(stored)
+    result.control_totals = quality.control_totals(stored.fato_transacao)
+    result.rows_per_file = quality.rows_per_file(stored.fato_transacao)
     return result

@@ -33,7 +33,12 @@ def test_full_load_then_merge(spark, small_root):
 
     before_cutoff = files.where(F.col("recebido_em") <= F.lit(cutoff))
     result = full_load.full_load(before_cutoff, lines, out)
-    assert result.lines_read == result.lines_rejected + result.warehouse.fato_transacao.count()
+    loaded = result.warehouse.fato_transacao.count()
+    assert result.lines_read == result.lines_rejected + loaded
+    counts = {r["tabela"]: r["qtd_registros"] for r in result.row_counts.collect()}
+    assert counts["fato_transacao"] == loaded
+    assert result.control_totals.first()["total_transacoes"] == loaded
+    assert sum(r["qtd"] for r in result.rows_per_file.collect()) == loaded
     stored = _snapshot(spark, out)
 
     counts = incremental.merge_into(spark, files, lines, out, cutoff)
