@@ -1,4 +1,4 @@
-"""Data contract of the card-statement warehouse.
+"""Data layout of the card-statement warehouse.
 
 Column names, Portuguese labels and table layouts are part of the stored
 data and are kept as the warehouse's users know them.  Python names are
