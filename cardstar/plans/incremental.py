@@ -59,7 +59,8 @@ def merge(files: DataFrame, lines: DataFrame, stored: Warehouse, since: datetime
     The new lines are cleaned once and checkpointed; they feed four key
     lookups and the fact.
     """
-    scan = landing.current_lines(new_deliveries(files, since), lines, check=None)
+    new = new_deliveries(files, since)
+    scan = landing.current_lines(new, landing.lines_of(new, lines), check=None)
     staging = reliable_checkpoint(cleaning.staging(scan, keep=cleaning.LINE_CONTEXT))
     new_rows: dict[str, DataFrame] = {}
     lookups: dict[str, DataFrame] = {}

@@ -102,6 +102,20 @@ def check_deliveries(current: DataFrame) -> None:
         )
 
 
+def lines_of(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines restricted to the id range of ``deliveries`` (one small aggregate).
+
+    Delivery ids grow with arrival, so a handful of new deliveries covers a
+    narrow id range; the range filter reaches the Parquet scan, which skips
+    row groups and files outside it instead of reading every line ever
+    landed.  The join that follows still decides which lines belong.
+    """
+    bounds = deliveries.agg(F.min("id_entrega").alias("lo"), F.max("id_entrega").alias("hi")).first()
+    if bounds["lo"] is None:
+        return lines.where(F.lit(False))
+    return lines.where(F.col("id_entrega").between(bounds["lo"], bounds["hi"]))
+
+
 def spread_rows(df: DataFrame) -> DataFrame:
     """Spread rows over every core when the input has fewer splits than cores.
 

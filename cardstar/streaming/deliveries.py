@@ -69,7 +69,7 @@ def _latest_in_batch(batch: DataFrame) -> DataFrame:
 def ingest_batch(batch: DataFrame, lines: DataFrame, output: str, batch_id: int) -> None:
     """Clean the lines of a batch's deliveries and record them with the deliveries."""
     deliveries = _latest_in_batch(batch)
-    scan = landing.current_lines(batch, lines, check=None)
+    scan = landing.current_lines(batch, landing.lines_of(batch, lines), check=None)
     cleaned = cleaning.clean_lines(scan).persist()
     valid = cleaned.where(F.col("data_compra").isNotNull())
     _write_batch(deliveries.select(*DELIVERY_COLUMNS), output, "entregas", batch_id)
