@@ -445,6 +445,11 @@ def statement_totals(spark: SparkSession, root: str) -> DataFrame:
     return statements.statement_totals(statements.cleaned_current_lines(files, lines))
 
 
+def statement_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per current statement: purchases, refunds, bill payments and the amount due."""
+    return statements.statement_balance(_cleaned_staging(spark, root))
+
+
 def redelivery_changes(spark: SparkSession, root: str) -> DataFrame:
     """Lines removed and added between consecutive deliveries of a path."""
     files, lines = statement_tables(spark, root)

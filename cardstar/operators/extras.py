@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from cardstar.functions import month_index, total
 from cardstar.functions.text import OUTER_QUOTES, WHITESPACE
 from cardstar.operators.reports import star
+from cardstar.operators.statements import PAYMENT_TEXT
 from cardstar.schema import AMOUNT, TOTAL
 from cardstar.sources.warehouse import Warehouse
 
-# A bill payment line names a payment received ("PAGTO RECEBIDO", "PAGAMENTO
-# EFETUADO", ...); any other credit is a refund from a merchant.
-PAYMENT_TEXT = r"(?i)^\W*PAG(TO|AMENTO)\b"
+# Any credit that is not a bill payment line is a refund from a merchant.
 PAYMENT = "pagamento_fatura"
 REFUND = "estorno"
 

@@ -222,6 +222,49 @@ FROM pairs p LEFT JOIN totals t ON t.pa = p.id_entrega_anterior AND t.pn = p.id_
 """
 
 
+# A bill payment line names a payment received ("PAGTO RECEBIDO", "PAGAMENTO ...").
+PAYMENT_TEXT = r"(?i)^\W*PAG(TO|AMENTO)\b"
+
+
+def statement_balance(cleaned: DataFrame) -> DataFrame:
+    """Per current statement: purchases, refunds, bill payments and the amount due.
+
+    ``valor_fatura`` is purchases plus refunds (the statement's amount due);
+    ``saldo_apos_pagamento`` adds the bill payments recorded on it.
+    """
+    v = F.col("valor_brl")
+    payment = (v < 0) & F.col("nome_estabelecimento").rlike(PAYMENT_TEXT)
+    refund = (v < 0) & ~F.col("nome_estabelecimento").rlike(PAYMENT_TEXT)
+    zero = F.lit(0)
+    out = cleaned.groupBy("caminho", "id_entrega", "conta", "data_fatura").agg(
+        F.count(F.lit(1)).alias("qtd_linhas"),
+        F.sum(F.when(v > 0, v).otherwise(zero)).cast("decimal(22,2)").alias("total_compras"),
+        F.sum(F.when(refund, v).otherwise(zero)).cast("decimal(22,2)").alias("total_estornos"),
+        F.sum(F.when(payment, v).otherwise(zero)).cast("decimal(22,2)").alias("total_pagamentos"),
+    )
+    return out.select(
+        "*",
+        (F.col("total_compras") + F.col("total_estornos")).cast("decimal(22,2)").alias("valor_fatura"),
+        (F.col("total_compras") + F.col("total_estornos") + F.col("total_pagamentos"))
+        .cast("decimal(22,2)")
+        .alias("saldo_apos_pagamento"),
+    ).orderBy("caminho")
+
+
+_PAYMENT_SQL = "regexp_matches(nome_estabelecimento, '^\\W*PAG(TO|AMENTO)\\b', 'i')"
+
+STATEMENT_BALANCE_SQL = over_current_lines(
+    f"""
+SELECT caminho, id_entrega, conta, data_fatura, count(*) AS qtd_linhas,
+       CAST(sum(CASE WHEN valor_brl > 0 THEN valor_brl ELSE 0 END) AS DECIMAL(22,2)) AS total_compras,
+       CAST(sum(CASE WHEN valor_brl < 0 AND NOT {_PAYMENT_SQL} THEN valor_brl ELSE 0 END) AS DECIMAL(22,2)) AS total_estornos,
+       CAST(sum(CASE WHEN valor_brl < 0 AND {_PAYMENT_SQL} THEN valor_brl ELSE 0 END) AS DECIMAL(22,2)) AS total_pagamentos,
+       CAST(sum(CASE WHEN valor_brl > 0 OR NOT {_PAYMENT_SQL} THEN valor_brl ELSE 0 END) AS DECIMAL(22,2)) AS valor_fatura,
+       CAST(sum(valor_brl) AS DECIMAL(22,2)) AS saldo_apos_pagamento
+FROM staging GROUP BY caminho, id_entrega, conta, data_fatura
+"""
+)
+
 SAMPLE_FRACTION = 0.01
 
 

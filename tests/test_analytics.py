@@ -29,6 +29,7 @@ CASES = [
     ("cross_statement_repeats", statements.CROSS_STATEMENT_REPEATS_SQL),
     ("late_line_report", statements.LATE_LINE_REPORT_SQL),
     ("statement_totals", statements.STATEMENT_TOTALS_SQL),
+    ("statement_balance", statements.STATEMENT_BALANCE_SQL),
     ("redelivery_changes", statements.REDELIVERY_CHANGES_SQL),
 ]
 
