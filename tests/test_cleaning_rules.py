@@ -1,4 +1,4 @@
-"""Cleaning rules on statement lines made up for the test, including odd values.
+"""Cleaning rules on statement lines made up for the test, including odd values."""
 
 from __future__ import annotations
 
