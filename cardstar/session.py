@@ -29,9 +29,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and
+    read it back, cutting its lineage.
+
+    Columnar files are smaller and faster to write and read than serialized
+    rows, and a lost executor rereads them instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    path = shared_scratch(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def shared_scratch(spark: SparkSession, name: str) -> str:
