@@ -1,11 +1,11 @@
-"""Connected components of the holder-name / card graph.
-
-Nodes are holder names and cards (account and suffix); each line links its
-name to its card.  Components are found by label propagation on the
-distinct edges: every name starts labelled with itself, a card takes the
-smallest label of its names, a name the smallest label of its cards, until
-nothing changes.  Each round is two aggregations over the edge list, and
-each round's labels are checkpointed so the plan never grows.
+"""Connected components, and the groups of holder names that share cards.
+
+Components are found by alternating two star operations on the edge list:
+every node's larger neighbours, then its smaller ones, are linked to the
+smallest node among them.  Paths shrink by a factor each time, so the number
+of steps grows with the logarithm of the longest path.  A node with very many
+neighbours is no bottleneck: the smallest neighbours are aggregated before
+the shuffle and stored, so adaptive execution can split the join on such a node.
 """
 
 from __future__ import annotations
@@ -13,46 +13,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardstar.session import reliable_checkpoint
+from cardstar.session import reliable_checkpoint, scratch_tables
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node of ``edges``; the component is its smallest node.
 
-MAX_ROUNDS = 200
+    Nodes may be of any type that has an order.  Edges with a null end are
+    ignored; an edge from a node to itself only names the node.
+    """
+    ends = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null")
+    with scratch_tables(edges.sparkSession) as keep:
+        ends = keep(ends.distinct())
+        links = ends.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        while True:
+            both = links.union(links.select("b", "a"))
+            smallest = keep(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")))
+            links = keep(both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+            smallest = keep(links.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high")))
+            roots = smallest.select(F.col("a").alias("low"))
+            if smallest.where("low <> high").isEmpty() and smallest.join(roots, "low", "left_semi").isEmpty():
+                break
+            moved = links.join(smallest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            links = keep(moved.union(smallest.select("a", F.col("low").alias("b"))).distinct())
+        nodes = ends.select("a").union(ends.select("b")).distinct()
+        found = nodes.join(links, "a", "left").select(F.col("a").alias("node"), F.coalesce("b", "a").alias("component"))
+        return reliable_checkpoint(found)
 
 
 def holder_card_components(cleaned: DataFrame) -> DataFrame:
     """One row per holder name: the smallest name of its group and the group's size."""
-    edges = reliable_checkpoint(
-        cleaned.select(
-            "nome_titular", F.struct("conta", "final_cartao").alias("cartao")
-        ).distinct()
-    )
-    labels = edges.select("nome_titular").distinct().withColumn("grupo", F.col("nome_titular"))
-    for _ in range(MAX_ROUNDS):
-        card_labels = edges.join(labels, "nome_titular").groupBy("cartao").agg(F.min("grupo").alias("grupo"))
-        new_labels = (
-            edges.join(card_labels, "cartao")
-            .groupBy("nome_titular")
-            .agg(F.min("grupo").alias("grupo"))
-        )
-        new_labels = reliable_checkpoint(new_labels)
-        changed = (
-            new_labels.join(labels.withColumnRenamed("grupo", "_old"), "nome_titular")
-            .where(F.col("grupo") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    sizes = (
-        edges.join(labels, "nome_titular")
-        .groupBy("grupo")
-        .agg(
-            F.count_distinct("nome_titular").alias("qtd_nomes"),
-            F.count_distinct("cartao").alias("qtd_cartoes"),
-        )
-    )
-    return labels.join(sizes, "grupo").select("nome_titular", "grupo", "qtd_nomes", "qtd_cartoes").orderBy(
-        "nome_titular"
-    )
+    # A name sorts before every card, so a component is called by its smallest name.
+    card = F.struct(F.lit(1).alias("tipo"), F.concat_ws("\x1f", F.col("conta").cast("string"), "final_cartao").alias("valor"))
+    name = F.struct(F.lit(0).alias("tipo"), F.col("nome_titular").alias("valor"))
+    groups = connected_components(cleaned.select(name.alias("nome"), card.alias("cartao")), "nome", "cartao")
+    members = groups.select("node.tipo", "node.valor", F.col("component.valor").alias("grupo"))
+    sizes = members.groupBy("grupo").agg(F.count_if(F.col("tipo") == 0).alias("qtd_nomes"), F.count_if(F.col("tipo") == 1).alias("qtd_cartoes"))
+    names = members.where("tipo = 0").select(F.col("valor").alias("nome_titular"), "grupo")
+    return names.join(sizes, "grupo").select("nome_titular", "grupo", "qtd_nomes", "qtd_cartoes")

@@ -1,31 +1,53 @@
-"""Session helpers: shared checkpoint folder and reliable lineage cuts."""
+"""Session helpers: the shared checkpoint folder and reliable lineage cuts."""
 
 from __future__ import annotations
 
+import atexit
 import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables.
 
-    Applies it to the SparkContext when the context has none yet.  Raises
-    when the session names no folder, because a machine-local fallback
-    would not survive the loss of an executor.
+    It is the one that ``spark.checkpoint.dir`` names, else the one set on the
+    context, else a folder in the session's warehouse.  None of them is local
+    to a machine on a cluster, so tables survive the loss of an executor.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    named = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    return named or spark.sparkContext.getCheckpointDir() or os.path.join(spark.conf.get(WAREHOUSE_CONF), "_checkpoints")
+
+
+def shared_scratch(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this module made."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    try:
+        _remove(spark, path)
+    except (Py4JError, OSError, AttributeError):  # the JVM has ended before this process
+        pass
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -34,14 +56,22 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
     Columnar files are smaller and faster to write and read than serialized
     rows, and a lost executor rereads them instead of recomputing the plan.
+    The table stays as long as this process, because results may read it.
     """
-    spark = df.sparkSession
-    path = shared_scratch(spark, "lineage")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    path = shared_scratch(df.sparkSession, "lineage")
+    atexit.register(_remove_at_exit, df.sparkSession, path)
+    return _stored(df, path)
 
 
-def shared_scratch(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder."""
-    base = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yields a function like ``reliable_checkpoint`` whose tables go when the block ends.
+
+    What the block returns must not read them.
+    """
+    folder = shared_scratch(spark, "scratch")
+    count = iter(range(1 << 62))
+    try:
+        yield lambda df: _stored(df, os.path.join(folder, str(next(count))))
+    finally:
+        _remove(spark, folder)
