@@ -8,7 +8,7 @@ join; in a text without white space, where that word may be huge, the window
 grows token by token from the join instead.
 
 The tokenizer must drop white space between words, which is checked when it is
-loaded.  Words repeat, so each worker remembers the ids of recent ones.
+loaded.  Words repeat, so each task remembers the ids of the first ones it meets.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +28,7 @@ LEAF_CHARS = 4096
 #: A word longer than this is itself encoded by halves.
 WORD_CHARS = 1024
 WINDOW_CHARS = 64
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 
 class Part(NamedTuple):
@@ -47,6 +46,7 @@ class WordEncoder:
     """Encodes and decodes texts exactly as the tokenizer in ``path`` does with whole texts."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -104,19 +104,17 @@ class WordEncoder:
         return Part(left.head, left.ids, right.tail)
 
     def _words(self, words: list[str]) -> list[bytes]:
-        known = self.known
-        found = list(map(known.get, words))
-        if None in found:
-            new = list({w for w, ids in zip(words, found) if ids is None})
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            short = [w for w in new if len(w) <= WORD_CHARS]
-            for word, one in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False), strict=True):
-                known[word] = np.array(one.ids, "<u4").tobytes()
-            long = {w: self.unsplit(w).tobytes() for w in new if len(w) > WORD_CHARS}
-            return [long[w] if w in long else known[w] for w in words]
-        return found
+        found = list(map(self.known.get, words))
+        if None not in found:
+            return found
+        new = list({w for w, ids in zip(words, found) if ids is None})
+        short = [w for w in new if len(w) <= WORD_CHARS]
+        encoded = self.tokenizer.encode_batch_fast(short, add_special_tokens=False)
+        fresh = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(short, encoded, strict=True)}
+        if len(self.known) < REMEMBERED_WORDS:  # frequent words come early
+            self.known |= fresh
+        fresh |= {w: self.unsplit(w).tobytes() for w in new if len(w) > WORD_CHARS}
+        return [fresh[w] if ids is None else ids for w, ids in zip(words, found)]
 
     def unsplit(self, word: str) -> np.ndarray:
         """Ids of one long run without white space, encoded by halves."""
@@ -158,12 +156,6 @@ class WordEncoder:
         return None if not runs else tuple(x + 1 for x in (runs[0] if last else runs[-1]))
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
-    return WordEncoder(path)
-
-
 def encode_documents(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text", decode: bool = False) -> DataFrame:
     """Columns ``keep`` of every row with ``ids`` (array<int>) of its whole text, and ``decoded`` on request.
 
@@ -175,7 +167,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, keep: list[str], text: str
 
     @F.pandas_udf(fields)
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words = encoder(tokenizer)
+        words = WordEncoder(tokenizer)
         for texts in batches:
             ids = [words.encode(t or "") for t in texts]
             yield pd.DataFrame({"ids": [x.astype(np.int32) for x in ids]} | ({"decoded": [words.decode(x) for x in ids]} if decode else {}))
@@ -188,7 +180,7 @@ def encoding_digests(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
 
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words = encoder(tokenizer)
+        words = WordEncoder(tokenizer)
         for texts in batches:
             rows = []
             for text in texts:

@@ -26,21 +26,30 @@ MARK = "\x01"
 BROADCAST_WINDOWS = 1_000_000
 
 
-def _words(text: Column) -> Column:
-    """Words of a text; numbers, names and units are marked with their type.
+#: What the words of each type look like.  A name is a capitalised word that does not start a sentence; a unit follows a number.
+#: Each pattern begins with the rarest character, which keeps the scan fast.
+UNIT = rf"(\d )({'|'.join(UNITS.split())})\b"
+NUMBER = r"\d(?<![\p{L}\p{N}]\d)"
+NAME = r"\p{Lu}(?<=[\p{Ll}\p{N},;:] \p{Lu})(?=\p{Ll})"
 
-    A name is a capitalised word that does not start a sentence; a unit is a
-    unit's name after a number.
-    """
-    marked = F.translate(text, MARK, " ")
-    marked = F.regexp_replace(marked, r"(?<=[\p{Ll}\p{N},;:] )(?=\p{Lu}\p{Ll})", MARK + "n")
-    marked = F.regexp_replace(marked, r"(?<![\p{L}\p{N}])(\d+)(?:[.,:](\d+))*", MARK + "d$1$2")
-    marked = F.regexp_replace(marked, rf"({MARK}d\d+ ?)({'|'.join(UNITS.split())})\b", f"$1 {MARK}u$2")
-    return F.regexp_extract_all(marked, F.lit(rf"[\p{{L}}\p{{N}}{MARK}]+"), F.lit(0))
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{MARK}]+"), "")
+
+
+def _words(text: Column) -> Column:
+    """Words of a text; each value begins with its mark and type."""
+    marked = F.regexp_replace(F.translate(text, MARK, " "), UNIT, f"$1{MARK}u$2")
+    marked = F.regexp_replace(marked, NUMBER, f"{MARK}d$0")
+    return _split(F.regexp_replace(marked, NAME, f"{MARK}n$0"))
 
 
-def _template(words: str) -> Column:
-    return F.expr(f"transform({words}, w -> if(startswith(w, '{MARK}'), left(w, 2), lower(w)))")
+def _template(text: Column) -> Column:
+    """The same words in lower case, with only the mark and type of each value."""
+    rest = r"[\p{L}\p{N}]*"
+    marked = F.regexp_replace(F.translate(text, MARK, " "), UNIT, f"$1{MARK}u")
+    marked = F.regexp_replace(marked, NUMBER + rest, f"{MARK}d")
+    return _split(F.lower(F.regexp_replace(marked, NAME + rest, f"{MARK}n")))
 
 
 def _windows(template: str, size: int) -> Column:
@@ -62,15 +71,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 8, l
     that repeat an id are read as one document.
     """
     with scratch_tables(docs.sparkSession) as keep:
-        items = keep(benchmark.where("item_id is not null and text is not null").select("item_id", _words(F.col("text")).alias("words")).distinct())
-        runs = items.withColumn("template", _template("words")).select(
-            "item_id", "template", F.size("words").alias("length"), F.posexplode(_windows("template", window)).alias("item_pos", "key")
+        items = keep(benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct())
+        runs = items.select("item_id", _template(F.col("text")).alias("template")).select(
+            "item_id", "template", F.size("template").alias("length"), F.posexplode(_windows("template", window)).alias("item_pos", "key")
         )
         literal = f"size(filter(slice(template, item_pos + 1, {window}), w -> NOT startswith(w, '{MARK}'))) * 2 >= {window}"
         runs = keep(runs.where(literal).select("item_id", "length", "item_pos", "key").distinct())
         known = F.broadcast(runs) if runs.count() <= BROADCAST_WINDOWS else runs
         texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-        scanned = texts.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", _template("words").alias("template"))
+        scanned = texts.select("doc_id", _template(F.col("text")).alias("template"))
         hits = scanned.select("doc_id", F.posexplode(_windows("template", window)).alias("pos", "key")).join(known, "key")
         passages = hits.groupBy("doc_id", "item_id", "length", (F.col("pos") - F.col("item_pos")).alias("shift")).agg(
             (F.count_distinct("item_pos") + window - 1).alias("n_words"), F.min("item_pos").alias("first"), F.max("item_pos").alias("last")
@@ -79,7 +88,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 8, l
 
         # Values are compared only where the item's passage has some.
         span = f"slice(words, first + 1, last - first + {window})"
-        asked = passages.join(items, "item_id").withColumn("asked", F.expr(span)).drop("words")
+        asked = passages.join(items.select("item_id", _words(F.col("text")).alias("words")), "item_id").withColumn("asked", F.expr(span)).drop("words")
         valued = F.expr(f"exists(asked, w -> startswith(w, '{MARK}'))")
         plain = asked.where(~valued).select("doc_id", "item_id", "n_words", F.lit(True).alias("exact"))
         open_ = keep(asked.where(valued))

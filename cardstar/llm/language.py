@@ -114,7 +114,7 @@ def train(labelled: DataFrame, per_language: int = 400, penalty: float = 1e-4, s
         families.setdefault(family_of(lang), []).append(lang)
     duels = [((a, b), families[a], families[b]) for a, b in combinations(sorted(families), 2)]
     duels += [((a, b), [a], [b]) for members in families.values() for a, b in combinations(members, 2)]
-    sides = np.array([np.isin(spoken, a) * 1.0 - np.isin(spoken, b) for _, a, b in duels]).reshape(len(duels), -1).T
+    sides = np.array([np.isin(spoken, a) * 1.0 - np.isin(spoken, b) for _, a, b in duels]).reshape(len(duels), -1).T.astype("f4")
     weights, offsets = support_vectors(table, sides, penalty, steps)
     return LanguageModel(languages, families, [pair for pair, _, _ in duels], weights, offsets)
 
