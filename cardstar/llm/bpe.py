@@ -15,20 +15,22 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 LEAF_CHARS = 4096
 #: A word longer than this is itself encoded by halves.
 WORD_CHARS = 1024
 WINDOW_CHARS = 64
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 200_000
+ROWS_AT_ONCE = 256
 
 
 class Part(NamedTuple):
@@ -156,37 +158,41 @@ class WordEncoder:
         return None if not runs else tuple(x + 1 for x in (runs[0] if last else runs[-1]))
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text", decode: bool = False) -> DataFrame:
-    """Columns ``keep`` of every row with ``ids`` (array<int>) of its whole text, and ``decoded`` on request.
+def _with_encoder(docs: DataFrame, tokenizer: str, keep: list[str], text: str, made: StructType, make: Callable[[WordEncoder, str], tuple]) -> DataFrame:
+    """Columns ``keep`` and those that ``make`` returns for each text; few rows at a time are held beside their ids."""
+    wanted = docs.select(*keep, text)
+    types = to_arrow_schema(made).types
 
-    ``tokenizer`` is the path of a tokenizer file that every worker can read.
-    A null text is encoded as an empty one: no ids and an empty decoded text.
-    Rows are independent: repeated rows give repeated results.
-    """
-    fields = "ids array<int>" + ", decoded string" * decode
-
-    @F.pandas_udf(fields)
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordEncoder(tokenizer)
-        for texts in batches:
-            ids = [words.encode(t or "") for t in texts]
-            yield pd.DataFrame({"ids": [x.astype(np.int32) for x in ids]} | ({"decoded": [words.decode(x) for x in ids]} if decode else {}))
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                results = zip(*(make(words, t.as_py() or "") for t in part.column(len(keep))), strict=True)
+                columns = [pa.array(c, t) for c, t in zip(results, types, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *columns], [*keep, *made.names])
+
+    return wanted.mapInArrow(encode, StructType([*wanted.schema.fields[: len(keep)], *made.fields]))
+
 
-    return docs.select(*keep, encoded(text).alias("_encoded")).select(*keep, "_encoded.*")
+def encode_documents(docs: DataFrame, tokenizer: str, keep: list[str], text: str = "text") -> DataFrame:
+    """Columns ``keep`` of every row with ``ids`` (array<int>) of its whole text.
+
+    ``tokenizer`` is the path of a tokenizer file that every worker can read.
+    A null text is encoded as an empty one, which has no ids.  Rows are
+    independent: repeated rows give repeated results.
+    """
+    made = StructType([StructField("ids", ArrayType(IntegerType()))])
+    return _with_encoder(docs, tokenizer, keep, text, made, lambda words, t: (words.encode(t).astype(np.int32),))
 
 
 def encoding_digests(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For every row: ``key``, the number of tokens, and digests of the ids and of the decoded text."""
+    """For every row: ``key``, the number of tokens, and SHA-256 digests of the ids and of the decoded text."""
 
-    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words = WordEncoder(tokenizer)
-        for texts in batches:
-            rows = []
-            for text in texts:
-                ids = words.encode(text or "")
-                decoded = words.decode(ids)
-                rows.append((len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded.encode("utf-8", "surrogatepass")).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return docs.select(key, digests(text).alias("_digests")).select(key, "_digests.*")
+    def digests(words: WordEncoder, text: str) -> tuple:
+        ids = words.encode(text)
+        decoded = words.decode(ids).encode("utf-8", "surrogatepass")
+        return len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded).hexdigest()
+
+    made = StructType().add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
+    return _with_encoder(docs, tokenizer, [key], text, made, digests)
