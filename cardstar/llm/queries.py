@@ -24,7 +24,13 @@ URL_RULES = [
 HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
 
 
+#: Rows that a Python worker gets at once; texts are much longer than the rows that Spark's default suits.
+TEXTS_AT_ONCE = 1000
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the folder.  Lowers the session's Arrow batches to 1,000 rows, which bounds the workers' memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
