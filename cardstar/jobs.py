@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardstar.operators import (
     analytics,
@@ -30,7 +31,7 @@ from cardstar.schema import LINES_SCHEMA, MANIFEST_SCHEMA, RAW_COLUMNS
 from cardstar.sources import landing
 from cardstar.session import shared_scratch
 from cardstar.streaming import deliveries as stream
-from cardstar.sources.warehouse import Warehouse, read_table, read_warehouse, table_path
+from cardstar.sources.warehouse import LOAD_COLUMN, Warehouse, conform, read_table, read_warehouse, table_path
 
 
 def statement_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -221,10 +222,18 @@ def warehouse_full_load(spark: SparkSession, root: str, output_root: str | None
 DEFAULT_SINCE = "1970-01-01 00:00:00"
 
 
-def warehouse_incremental_merge(spark: SparkSession, root: str, since: str = DEFAULT_SINCE) -> DataFrame:
-    """Fact rows that merging the deliveries received after ``since`` appends to the stored warehouse."""
+def warehouse_incremental_merge(spark: SparkSession, root: str, since: str = DEFAULT_SINCE, output_root: str | None = None) -> DataFrame:
+    """Merge the deliveries received after ``since`` and return the appended fact rows.
+
+    The new rows of every table are written under ``output_root``, by default a
+    new folder under the shared checkpoint folder, with their number in
+    ``cargas``.  Pass a warehouse's own folder as both roots to append in place.
+    """
     files, lines = statement_tables(spark, root)
-    return incremental.merge(files, lines, stored_warehouse(spark, root), since).fact
+    output_root = output_root or shared_scratch(spark, "merge")
+    incremental.merge_into(spark, files, lines, root, since, output_root)
+    fact = spark.read.parquet(f"{output_root}/fato_transacao").where(F.col(LOAD_COLUMN) == incremental.load_id(since))
+    return conform(fact, "fato_transacao")
 
 
 # Checks of the stored warehouse ---------------------------------------------

@@ -14,6 +14,7 @@ from cardstar.functions.text import OUTER_QUOTES, WHITESPACE
 from cardstar.operators.reports import star
 from cardstar.operators.statements import PAYMENT_TEXT
 from cardstar.schema import AMOUNT, TOTAL
+from cardstar.session import reliable_checkpoint
 from cardstar.sources.warehouse import Warehouse
 
 # Any credit that is not a bill payment line is a refund from a merchant.
@@ -35,47 +36,44 @@ TAX_TEXT = r"(?i)^IOF\b"
 _PURCHASE_GROUP = ["caminho", "nome_titular", "final_cartao", "data_compra"]
 
 
-def foreign_tax_pairing(staging: DataFrame) -> DataFrame:
+#: Share of a foreign purchase's BRL amount that its tax line charges.
+TAX_RATE = "0.0338"
+
+
+def foreign_tax_pairing(staging: DataFrame, rate: str = TAX_RATE) -> DataFrame:
     """Each foreign purchase with the tax line charged on it in the same statement.
 
-    Within one statement, card and purchase date, purchases and tax lines
-    are each ranked by amount (larger first, then line) and paired by rank:
-    a larger purchase carries the larger tax.  Unpaired purchases keep NULL.
-    Both kinds are ranked in one window pass over the cleaned lines.
+    A tax line belongs to a purchase of the same statement, card and date if
+    it is ``rate`` times the purchase's amount, give or take a centavo of
+    rounding.  Equal purchases are paired with equal tax lines in line order,
+    and no line is used twice.  Purchases without such a line keep NULL;
+    refunds and reversals are no purchases.
     """
-    is_purchase = F.col("valor_usd") > 0
+    is_purchase = (F.col("valor_usd") > 0) & (F.col("valor_brl") > 0)
     is_tax = F.col("nome_estabelecimento").rlike(TAX_TEXT) & (F.col("valor_usd") == 0) & (F.col("valor_brl") > 0)
-    by_amount = Window.partitionBy(*_PURCHASE_GROUP, "_compra").orderBy(F.desc("valor_brl"), "linha")
-    ranked = (
-        staging.where(is_purchase | is_tax)
-        .withColumn("_compra", is_purchase)
-        .withColumn("_r", F.row_number().over(by_amount))
-    )
-    ranked_purchases = ranked.where(F.col("_compra")).select(
-        *_PURCHASE_GROUP,
-        F.col("linha").alias("linha_compra"),
-        "nome_estabelecimento",
-        "valor_usd",
-        "valor_brl",
-        "_r",
-    )
-    ranked_taxes = ranked.where(~F.col("_compra")).select(
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_r", F.row_number().over(Window.partitionBy(*_PURCHASE_GROUP, "valor_brl").orderBy("linha")))
+
+    shown = ["nome_estabelecimento", "valor_usd", "valor_brl"]
+    purchases = in_order(staging.where(is_purchase)).select(*_PURCHASE_GROUP, F.col("linha").alias("linha_compra"), *shown, "_r")
+    taxes = in_order(staging.where(is_tax)).select(
         *_PURCHASE_GROUP, F.col("linha").alias("linha_iof"), F.col("valor_brl").alias("valor_iof"), "_r"
     )
-    paired = ranked_purchases.join(ranked_taxes, [*_PURCHASE_GROUP, "_r"], "left")
+    due = F.round(F.col("valor_brl") * F.lit(rate).cast("decimal(6,4)"), 2)
+    near = F.explode(F.array(*[(due + F.lit(c).cast("decimal(3,2)")).cast("decimal(12,2)") for c in ("-0.01", "0.00", "0.01")]))
+    fitting = purchases.withColumn("_due", due).withColumn("valor_iof", near).join(
+        taxes.withColumn("valor_iof", F.col("valor_iof").cast("decimal(12,2)")), [*_PURCHASE_GROUP, "valor_iof", "_r"]
+    )
+    off = F.abs(F.col("valor_iof") - F.col("_due"))
+    for line, other in (("linha_compra", "linha_iof"), ("linha_iof", "linha_compra")):
+        best = F.row_number().over(Window.partitionBy("caminho", line).orderBy(off, other))
+        fitting = fitting.withColumn("_best", best).where("_best = 1").drop("_best")
+    paired = purchases.join(fitting.select("caminho", "linha_compra", "linha_iof", "valor_iof"), ["caminho", "linha_compra"], "left")
     return paired.select(
-        "caminho",
-        "linha_compra",
-        "nome_titular",
-        "final_cartao",
-        "data_compra",
-        "nome_estabelecimento",
-        "valor_usd",
-        "valor_brl",
-        "linha_iof",
-        "valor_iof",
+        "caminho", "linha_compra", "nome_titular", "final_cartao", "data_compra", *shown, "linha_iof", "valor_iof",
         F.round(F.try_divide(F.col("valor_iof"), F.col("valor_brl")), 4).cast("decimal(8,4)").alias("aliquota"),
-    ).orderBy("caminho", "linha_compra")
+    )
 
 
 # Payment-facilitator prefix ("PGX*", "QPAY*") and trailing store code.
@@ -104,53 +102,34 @@ def merchant_alias_groups(merchants: DataFrame) -> DataFrame:
     ).orderBy("grupo", "nome_estabelecimento", "id_estabelecimento")
 
 
-# Robust z-score: distance from the card's median in units of its scaled
-# median absolute deviation; above the threshold a debit is flagged.
+# Robust z-score of the logarithm of the amount: distance from the card's
+# median in units of its scaled median absolute deviation.  The floor lets a
+# card with steady amounts flag an unusual one without flagging small changes.
 MAD_SCALE = 1.4826
-ANOMALY_THRESHOLD = 3.5
+LEAST_SPREAD = 0.1
+ANOMALY_THRESHOLD = 6.0
 _CARD = ["nome_titular", "final_cartao"]
 
 
 def spend_anomaly_flags(warehouse: Warehouse, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Score each debit by how far it lies from its card's usual amounts."""
-    debits = star(warehouse, "dim_titular").where(F.col("valor_brl") > 0).select(
-        "id_transacao", *_CARD, F.col("valor_brl")
-    )
-    medians = debits.groupBy(*_CARD).agg(
-        F.percentile_approx("valor_brl", 0.5, 10_000).alias("mediana"), F.count(F.lit(1)).alias("_n")
-    )
-    with_median = debits.join(medians, _CARD)
-    spreads = (
-        with_median.withColumn("_dev", F.abs(F.col("valor_brl") - F.col("mediana")))
-        .groupBy(*_CARD)
-        .agg(F.percentile_approx("_dev", 0.5, 10_000).alias("desvio"))
-    )
-    scale = F.col("desvio").cast("double") * F.lit(MAD_SCALE)
-    score = F.when(scale > 0, F.abs(F.col("valor_brl") - F.col("mediana")).cast("double") / scale).otherwise(
-        F.lit(0.0)
-    )
-    return (
-        with_median.join(spreads, _CARD)
-        .select(
-            "id_transacao",
-            *_CARD,
-            "valor_brl",
-            F.col("mediana").cast(AMOUNT).alias("mediana"),
-            F.col("desvio").cast(AMOUNT).alias("desvio"),
-            score.alias("pontuacao"),
-        )
-        .withColumn("suspeito", F.col("pontuacao") > F.lit(threshold))
-        .orderBy(F.desc("pontuacao"), "id_transacao")
-    )
+    """Score each debit by how far it lies above or below its card's usual amounts.
 
-
-HISTORY_MONTHS = 6
-
-
-def spend_forecast(warehouse: Warehouse, history: int = HISTORY_MONTHS) -> DataFrame:
-    """Next month's debit total per category: a least-squares trend over the
-    last ``history`` months that have debits, never below zero, beside the
-    mean of the last three months.
+    ``desvio`` is the spread of the card's logarithmic amounts.
+    """
+    debits = star(warehouse, "dim_titular").where(F.col("valor_brl") > 0).select("id_transacao", *_CARD, "valor_brl")
+    medians = reliable_checkpoint(debits.groupBy(*_CARD).agg(F.percentile_approx("valor_brl", 0.5, 10_000).alias("mediana")))
+    away = debits.join(medians, _CARD).withColumn("_away", F.abs(F.ln(F.col("valor_brl") / F.col("mediana"))))
+    spreads = reliable_checkpoint(away.groupBy(*_CARD).agg(F.percentile_approx("_away", 0.5, 10_000).alias("desvio")))
+    score = F.col("_away") / F.greatest(F.col("desvio") * MAD_SCALE, F.lit(LEAST_SPREAD))
+    return away.join(spreads, _CARD).select(
+        "id_transacao", *_CARD, "valor_brl", F.col("mediana").cast(AMOUNT).alias("mediana"), "desvio", score.alias("pontuacao")
+    ).withColumn("suspeito", F.col("pontuacao") > F.lit(threshold))
+
+
+def spend_forecast(warehouse: Warehouse) -> DataFrame:
+    """Next month's debit total per category: a least-squares trend over
+    all months since its first debit, never below zero, beside the mean of the
+    last three months.  A month without debits counts as zero.
     """
     monthly = (
         star(warehouse, "dim_categoria", "dim_data")
@@ -167,24 +146,23 @@ def spend_forecast(warehouse: Warehouse, history: int = HISTORY_MONTHS) -> DataF
             F.lit(None).cast(TOTAL).alias("media_3_meses"),
             F.lit(0).cast("bigint").alias("meses_historico"),
         )
-    recent = monthly.where(F.col("_m") > F.lit(last - history))
-    y = F.col("total_brl").cast("double")
-    x = F.col("_m").cast("double")
-    fitted = recent.groupBy("nome_categoria").agg(
-        F.regr_slope(y, x).alias("_slope"),
-        F.regr_intercept(y, x).alias("_intercept"),
-        F.avg(F.when(F.col("_m") > F.lit(last - 3), y)).alias("_mean3"),
-        F.avg(y).alias("_mean"),
-        F.count(F.lit(1)).alias("meses_historico"),
+    # The sums of a straight-line fit over every month from the first on; silent months add nothing to those with y.
+    y, x = F.col("total_brl").cast("double"), F.lit(last) - F.col("_m")
+    sums = monthly.groupBy("nome_categoria").agg(
+        (F.lit(last + 1) - F.min("_m")).alias("_n"), F.sum(y).alias("_y"), F.sum(x * y).alias("_xy"),
+        (F.sum(F.when(x < 3, y).otherwise(0.0)) / 3).alias("_mean3"), F.count(F.lit(1)).alias("meses_historico"),
     )
+    n, mean_x = F.col("_n"), (F.col("_n") - 1) / 2
+    slope = F.coalesce(F.try_divide(F.col("_xy") - mean_x * F.col("_y"), n * (n * n - 1) / 12), F.lit(0.0))
+    # x counts months backwards, so next month is -1.
+    fitted = sums.withColumn("_trend", F.col("_y") / n + slope * (F.lit(-1.0) - mean_x))
     target = last + 1
-    trend = F.coalesce(F.col("_intercept") + F.col("_slope") * F.lit(float(target)), F.col("_mean"))
     return fitted.select(
         "nome_categoria",
         F.lit(target // 12).cast("int").alias("ano"),
         F.lit(target % 12 + 1).cast("int").alias("mes"),
-        F.round(F.greatest(trend, F.lit(0.0)), 2).cast(TOTAL).alias("previsao_brl"),
-        F.round(F.coalesce(F.col("_mean3"), F.lit(0.0)), 2).cast(TOTAL).alias("media_3_meses"),
+        F.round(F.greatest(F.col("_trend"), F.lit(0.0)), 2).cast(TOTAL).alias("previsao_brl"),
+        F.round("_mean3", 2).cast(TOTAL).alias("media_3_meses"),
         "meses_historico",
     ).orderBy("nome_categoria")
 
@@ -201,7 +179,7 @@ def card_segmentation(warehouse: Warehouse, k: int = SEGMENTS, seed: int = 7) ->
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    spend = (
+    spend = reliable_checkpoint(
         star(warehouse, "dim_titular", "dim_categoria")
         .where(F.col("valor_brl") > 0)
         .groupBy(*_CARD, "nome_categoria")
@@ -216,8 +194,7 @@ def card_segmentation(warehouse: Warehouse, k: int = SEGMENTS, seed: int = 7) ->
     columns = [f"_c{i}" for i in range(len(categories))]
     wide = wide.toDF(*_CARD, *columns)
     features = VectorAssembler(inputCols=columns, outputCol="features").transform(wide)
-    clusters = min(k, max(1, features.count()))
-    model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="segmento").fit(features)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segmento").fit(features)
     top = Window.partitionBy(*_CARD).orderBy(F.desc("_total"), "nome_categoria")
     main = spend.withColumn("_r", F.row_number().over(top)).where("_r = 1").select(
         *_CARD, F.col("nome_categoria").alias("categoria_principal"),

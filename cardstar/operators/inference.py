@@ -36,9 +36,9 @@ def merchant_key(name: Column) -> Column:
 
 
 def merchant_words(key: Column) -> Column:
-    """Distinct words of two or more letters."""
+    """Distinct words."""
     words = F.split(key, r"[^\p{L}]+")
-    return F.array_distinct(F.filter(words, lambda w: F.length(w) >= 2))
+    return F.array_distinct(F.filter(words, lambda w: F.length(w) > 0))
 
 
 @dataclass

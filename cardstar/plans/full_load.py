@@ -76,7 +76,7 @@ def full_load(files: DataFrame, lines: DataFrame, output_root: str, load_id: str
     Raises before writing anything when there is no delivery, a header is
     invalid or a check finds a violation.  The result carries the lines read
     and rejected, and row counts, control totals and rows per file of the
-    tables as written.
+    tables as written; these three are also stored under ``relatorio``.
     """
     result = load(files, lines)
     if any(result.violations.values()):
@@ -87,4 +87,6 @@ def full_load(files: DataFrame, lines: DataFrame, output_root: str, load_id: str
     result.row_counts = quality.table_row_counts(stored)
     result.control_totals = quality.control_totals(stored.fato_transacao)
     result.rows_per_file = quality.rows_per_file(stored.fato_transacao)
+    for name in ("row_counts", "control_totals", "rows_per_file"):
+        getattr(result, name).write.mode("overwrite").parquet(f"{output_root}/relatorio/{name}")
     return result

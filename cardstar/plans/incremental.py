@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from cardstar.operators.numbering import dense_ids, number_rows
 from cardstar.schema import DIM_DATE, FACT, WAREHOUSE_TABLES
 from cardstar.session import reliable_checkpoint
 from cardstar.sources import landing
-from cardstar.sources.warehouse import LOAD_COLUMN, Warehouse, conform, write_table
+from cardstar.sources.warehouse import LOAD_COLUMN, Warehouse, conform, table_path, write_table
 
 
 @dataclass
@@ -60,7 +61,7 @@ def merge(files: DataFrame, lines: DataFrame, stored: Warehouse, since: datetime
     lookups and the fact.
     """
     new = new_deliveries(files, since)
-    scan = landing.current_lines(new, landing.lines_of(new, lines), check=None)
+    scan = landing.current_lines(new, landing.lines_of(new, lines), check="lazy")
     staging = reliable_checkpoint(cleaning.staging(scan, keep=cleaning.LINE_CONTEXT))
     new_rows: dict[str, DataFrame] = {}
     lookups: dict[str, DataFrame] = {}
@@ -85,7 +86,7 @@ def stored_without(spark: SparkSession, root: str, load: str) -> Warehouse:
     """The stored warehouse as it was before the load ``load``."""
     frames = []
     for name in WAREHOUSE_TABLES:
-        df = spark.read.parquet(f"{root}/{name}")
+        df = spark.read.parquet(table_path(root, name))
         if LOAD_COLUMN in df.columns:
             df = df.where(F.col(LOAD_COLUMN) != load)
         frames.append(conform(df, name))
@@ -93,19 +94,28 @@ def stored_without(spark: SparkSession, root: str, load: str) -> Warehouse:
 
 
 def merge_into(
-    spark: SparkSession, files: DataFrame, lines: DataFrame, root: str, since: datetime | str
+    spark: SparkSession, files: DataFrame, lines: DataFrame, root: str, since: datetime | str, output: str | None = None
 ) -> dict[str, int]:
     """Append the merge of deliveries after ``since`` to the warehouse at ``root``.
 
-    Writes the dimensions first and the fact last; returns new rows per table.
+    With ``output``, the new rows go to tables there and ``root`` is only read.
+    Dimensions are written first, the fact last, then the number of new rows
+    of each table as ``cargas``.  A merge that has got so far is not repeated,
+    because later merges may use its ids.  Returns the new rows per table.
     """
-    load = load_id(since)
+    load, target = load_id(since), output or root
+    report = f"{target}/cargas/{LOAD_COLUMN}={load}"
+    try:
+        return {r["tabela"]: r["qtd_novas"] for r in spark.read.parquet(report).collect()}
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
     result = merge(files, lines, stored_without(spark, root, load), since)
     counts = {}
     for name in WAREHOUSE_TABLES:
-        rows = result.new_rows[name]
-        write_table(rows, root, name, load)
-        counts[name] = spark.read.parquet(f"{root}/{name}").where(F.col(LOAD_COLUMN) == load).count()
+        write_table(result.new_rows[name], target, name, load)
+        counts[name] = spark.read.parquet(f"{target}/{name}").where(F.col(LOAD_COLUMN) == load).count()
+    spark.createDataFrame(list(counts.items()), "tabela string, qtd_novas long").coalesce(1).write.parquet(report)
     return counts
 
 

@@ -69,7 +69,7 @@ def _latest_in_batch(batch: DataFrame) -> DataFrame:
 def ingest_batch(batch: DataFrame, lines: DataFrame, output: str, batch_id: int) -> None:
     """Clean the lines of a batch's deliveries and record them with the deliveries."""
     deliveries = _latest_in_batch(batch)
-    scan = landing.current_lines(batch, landing.lines_of(batch, lines), check=None)
+    scan = landing.current_lines(batch, landing.lines_of(batch, lines), check="lazy")
     cleaned = cleaning.clean_lines(scan).persist()
     valid = cleaned.where(F.col("data_compra").isNotNull())
     _write_batch(deliveries.select(*DELIVERY_COLUMNS), output, "entregas", batch_id)
@@ -110,26 +110,25 @@ def run_ingest(
 
 
 def current_delivery_ids(spark: SparkSession, output: str) -> DataFrame:
-    """The latest recorded delivery of each path."""
-    recorded = spark.read.parquet(os.path.join(output, "entregas")).drop(BATCH)
-    latest = Window.partitionBy("caminho").orderBy(F.desc("recebido_em"), F.desc("id_entrega"))
-    return (
-        recorded.withColumn("_r", F.row_number().over(latest))
-        .where(F.col("_r") == 1)
-        .select("id_entrega")
-    )
+    """The latest recorded delivery of each path, and the batch that first recorded it.
+
+    A delivery may be listed again in a later batch; only its first record counts.
+    """
+    recorded = spark.read.parquet(os.path.join(output, "entregas"))
+    latest = Window.partitionBy("caminho").orderBy(F.desc("recebido_em"), F.desc("id_entrega"), BATCH)
+    return recorded.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select("id_entrega", BATCH)
 
 
 def ingested_lines(spark: SparkSession, output: str) -> DataFrame:
     """Cleaned lines of the latest delivery of every path."""
-    lines = spark.read.parquet(os.path.join(output, "linhas")).drop(BATCH)
-    return lines.join(current_delivery_ids(spark, output), "id_entrega", "left_semi").select(*INGEST_COLUMNS)
+    lines = spark.read.parquet(os.path.join(output, "linhas"))
+    return lines.join(current_delivery_ids(spark, output), ["id_entrega", BATCH], "left_semi").select(*INGEST_COLUMNS)
 
 
 def ingested_rejects(spark: SparkSession, output: str) -> DataFrame:
     """Lines with an invalid purchase date of the latest delivery of every path."""
-    rejects = spark.read.parquet(os.path.join(output, "rejeitadas")).drop(BATCH)
-    return rejects.join(current_delivery_ids(spark, output), "id_entrega", "left_semi")
+    rejects = spark.read.parquet(os.path.join(output, "rejeitadas"))
+    return rejects.join(current_delivery_ids(spark, output), ["id_entrega", BATCH], "left_semi").drop(BATCH)
 
 
 def card_month_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -138,8 +137,8 @@ def card_month_totals(spark: SparkSession, output: str) -> DataFrame:
     Sums the per-delivery partial totals written by each batch, so a
     replaced delivery's contribution simply drops out.
     """
-    partials = spark.read.parquet(os.path.join(output, "parciais")).drop(BATCH)
-    current = partials.join(current_delivery_ids(spark, output), "id_entrega", "left_semi")
+    partials = spark.read.parquet(os.path.join(output, "parciais"))
+    current = partials.join(current_delivery_ids(spark, output), ["id_entrega", BATCH], "left_semi")
     return (
         current.groupBy("nome_titular", "final_cartao", "ano", "mes")
         .agg(
@@ -158,9 +157,9 @@ LATE_AFTER_DAYS = 30
 _MICROS = "_us"
 
 
-def mark_deliveries(deliveries: DataFrame, prior_mark=None) -> DataFrame:
+def mark_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each delivery with ``marca``: the largest statement date among deliveries
-    that arrived strictly earlier (and ``prior_mark``, from earlier batches).
+    that arrived strictly earlier.
 
     Two levels keep every window small: arrivals are bucketed by hour; a
     running maximum over the hourly maxima (one row per hour) gives what
@@ -182,7 +181,6 @@ def mark_deliveries(deliveries: DataFrame, prior_mark=None) -> DataFrame:
         F.greatest(
             F.col("_antes_hora"),
             F.max("data_fatura").over(earlier_in_hour),
-            F.lit(prior_mark).cast("date"),
         ),
     )
     return marked.drop("_hora", "_antes_hora", _MICROS)
@@ -199,16 +197,18 @@ def late_deliveries(marked: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame
 def detect_late_batch(batch: DataFrame, output: str, batch_id: int) -> None:
     """Route a batch's deliveries to the late or on-time output.
 
-    The mark carried from earlier batches is the largest statement date
-    they recorded; it is read from their own folders, so a replayed batch
-    sees exactly what it saw the first time.
+    Earlier batches recorded when their deliveries arrived, so the mark
+    depends on arrival times alone, and a delivery listed again is skipped.
+    A replayed batch reads the same earlier records as the first time.
     """
     spark = batch.sparkSession
-    prior = None
+    columns = ["id_entrega", "caminho", "data_fatura", "recebido_em"]
+    new = seen = landing.unique_deliveries(batch).select(*columns)
     if batch_id > 0:
-        earlier = spark.read.parquet(os.path.join(output, "marcas")).where(F.col(BATCH) < batch_id)
-        prior = earlier.agg(F.max("data_fatura").alias("m")).first()["m"]
-    marked = mark_deliveries(batch, prior)
+        earlier = spark.read.parquet(os.path.join(output, "marcas")).where(F.col(BATCH) < batch_id).select(*columns)
+        new = new.join(earlier, "id_entrega", "left_anti")
+        seen = earlier.unionByName(new)
+    marked = mark_deliveries(seen).join(new.select("id_entrega"), "id_entrega", "left_semi")
     late = late_deliveries(marked)
     _write_batch(late, output, "atrasadas", batch_id)
     _write_batch(
@@ -219,7 +219,7 @@ def detect_late_batch(batch: DataFrame, output: str, batch_id: int) -> None:
         "no_prazo",
         batch_id,
     )
-    _write_batch(batch.agg(F.max("data_fatura").alias("data_fatura")), output, "marcas", batch_id)
+    _write_batch(new.select(*columns), output, "marcas", batch_id)
 
 
 def run_late_detection(deliveries: DataFrame, output: str, checkpoint: str) -> None:

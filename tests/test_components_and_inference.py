@@ -80,3 +80,11 @@ def test_category_model_on_unseen_merchants(spark):
     assert got["PADARIA NOVA 0001"] == "Padarias"
     assert got["FARMACIA VIDA"] == "Farmácias"
     assert got["XYZ"] == "Padarias"
+
+
+def test_components_of_a_long_chain(spark):
+    from cardstar.operators.graph import connected_components
+
+    edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1000), (2000, 1999), (5, None)], "a long, b long")
+    got = {r["node"]: r["component"] for r in connected_components(edges, "a", "b").collect()}
+    assert got == {i: 0 for i in range(301)} | {1000: 1000, 2000: 1999, 1999: 1999}

@@ -76,14 +76,31 @@ def test_forecast_follows_a_linear_trend(spark):
     assert row["media_3_meses"] == Decimal("200.00")
 
 
-def test_tax_pairing_uses_each_line_once(spark, mid_root):
-    rows = jobs.foreign_tax_pairing(spark, mid_root).collect()
-    assert rows
-    purchases = [(r["caminho"], r["linha_compra"]) for r in rows]
-    taxes = [(r["caminho"], r["linha_iof"]) for r in rows if r["linha_iof"] is not None]
-    assert len(purchases) == len(set(purchases))
-    assert len(taxes) == len(set(taxes))
-    assert any(r["linha_iof"] is not None for r in rows)
+def test_tax_pairing_fits_the_rate_and_uses_each_line_once(spark):
+    day = dt.date(2025, 5, 2)
+
+    def line(n, name, usd, brl, path="a"):
+        return (path, n, "ANA", "1234", day, name, Decimal(usd), Decimal(brl))
+
+    rows = [
+        line(1, "HOTEL", "10.00", "100.00"), line(2, "HOTEL", "10.00", "100.00"), line(3, "IOF", "0.00", "3.38"), line(4, "IOF", "0.00", "3.39"),
+        line(5, "BOOKS", "20.00", "200.00"), line(6, "IOF", "0.00", "5.00"), line(7, "BACK", "20.00", "-200.00"), line(8, "IOF", "0.00", "6.76", "b"),
+    ]
+    staging = spark.createDataFrame(
+        rows, "caminho string, linha int, nome_titular string, final_cartao string, data_compra date, nome_estabelecimento string, "
+        "valor_usd decimal(12,2), valor_brl decimal(12,2)",
+    )
+    got = {r["linha_compra"]: r["linha_iof"] for r in extras.foreign_tax_pairing(staging).collect()}
+    assert got[5] is None and 7 not in got and got[1] == 3
+
+
+def test_forecast_keeps_silent_categories(spark):
+    dates = [(i, dt.date(2024 + i // 12, i % 12 + 1, 5)) for i in range(15)]
+    facts = [(0, 1, 1, 1, "120.00")] + [(i, 1, 2, 1, "50.00") for i in range(15)]
+    wh = _warehouse(spark, facts, [(1, "ANA", "1")], [(1, "X")], [(1, "Antiga"), (2, "Fixa")], dates)
+    got = {r["nome_categoria"]: r for r in extras.spend_forecast(wh).collect()}
+    assert got["Antiga"]["previsao_brl"] == 0 and got["Fixa"]["previsao_brl"] == 50
+    assert (got["Fixa"]["ano"], got["Fixa"]["mes"]) == (2025, 4)
 
 
 def test_card_segments(spark, small_root):

@@ -7,7 +7,9 @@ import tempfile
 
 import pyarrow.parquet as pq
 from conftest import assert_same, duck_rows, rows_of
+from pyspark.sql import functions as F
 
+from cardstar.session import shared_scratch
 from cardstar.streaming import deliveries as stream
 
 
@@ -77,3 +79,18 @@ def test_late_detection_matches_brute_force(spark, mid_root):
     on_time = spark.read.parquet(os.path.join(data, "no_prazo")).count()
     deliveries = spark.read.parquet(os.path.join(mid_root, "statement_files.parquet")).select("id_entrega").distinct().count()
     assert on_time + sum(expected.values()) == deliveries
+
+
+def test_a_delivery_listed_again_counts_once(spark, small_root):
+    files, lines = (spark.read.parquet(f"{small_root}/{t}.parquet") for t in ("statement_files", "statement_lines"))
+    ids = [r[0] for r in files.select("id_entrega").distinct().orderBy("id_entrega").limit(6).collect()]
+    first, again = files.where(F.col("id_entrega").isin(ids[:4])), files.where(F.col("id_entrega").isin(ids[2:]))
+    results = []
+    for batches in ([first.union(again)], [first, again]):
+        output = shared_scratch(spark, "stream-test")
+        for i, batch in enumerate(batches):
+            stream.ingest_batch(batch, lines, output, i)
+            stream.detect_late_batch(batch, output, i)
+        late = stream.late_output(spark, output).select("id_entrega", "marca")
+        results.append([sorted(map(tuple, d.collect())) for d in (stream.card_month_totals(spark, output), stream.ingested_lines(spark, output).select("id_entrega", "linha"), late)])
+    assert results[0] == results[1]
