@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardstar.operators import (
     analytics,
@@ -31,7 +30,7 @@ from cardstar.schema import LINES_SCHEMA, MANIFEST_SCHEMA, RAW_COLUMNS
 from cardstar.sources import landing
 from cardstar.session import shared_scratch
 from cardstar.streaming import deliveries as stream
-from cardstar.sources.warehouse import LOAD_COLUMN, Warehouse, conform, read_table, read_warehouse, table_path
+from cardstar.sources.warehouse import Warehouse, read_table, read_warehouse, table_path
 
 
 def statement_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -232,8 +231,7 @@ def warehouse_incremental_merge(spark: SparkSession, root: str, since: str = DEF
     files, lines = statement_tables(spark, root)
     output_root = output_root or shared_scratch(spark, "merge")
     incremental.merge_into(spark, files, lines, root, since, output_root)
-    fact = spark.read.parquet(f"{output_root}/fato_transacao").where(F.col(LOAD_COLUMN) == incremental.load_id(since))
-    return conform(fact, "fato_transacao")
+    return incremental.merged_rows(spark, output_root, "fato_transacao", since)
 
 
 # Checks of the stored warehouse ---------------------------------------------

@@ -20,11 +20,12 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardstar.operators import cleaning, star
 from cardstar.operators.cleaning_sql import CURRENT_LINES_CTE
 from cardstar.operators.numbering import dense_ids, number_rows
-from cardstar.schema import DIM_DATE, FACT, WAREHOUSE_TABLES
+from cardstar.schema import DIM_DATE, FACT, TABLES, WAREHOUSE_TABLES
 from cardstar.session import reliable_checkpoint
 from cardstar.sources import landing
 from cardstar.sources.warehouse import LOAD_COLUMN, Warehouse, conform, table_path, write_table
@@ -93,6 +94,13 @@ def stored_without(spark: SparkSession, root: str, load: str) -> Warehouse:
     return Warehouse(*frames)
 
 
+def merged_rows(spark: SparkSession, root: str, name: str, since: datetime | str) -> DataFrame:
+    """Rows of one table that the merge of deliveries after ``since`` has written; there may be none."""
+    schema = StructType([*TABLES[name].schema.fields, StructField(LOAD_COLUMN, StringType())])
+    stored = spark.read.schema(schema).parquet(f"{root}/{name}")
+    return conform(stored.where(F.col(LOAD_COLUMN) == load_id(since)), name)
+
+
 def merge_into(
     spark: SparkSession, files: DataFrame, lines: DataFrame, root: str, since: datetime | str, output: str | None = None
 ) -> dict[str, int]:
@@ -114,7 +122,7 @@ def merge_into(
     counts = {}
     for name in WAREHOUSE_TABLES:
         write_table(result.new_rows[name], target, name, load)
-        counts[name] = spark.read.parquet(f"{target}/{name}").where(F.col(LOAD_COLUMN) == load).count()
+        counts[name] = merged_rows(spark, target, name, since).count()
     spark.createDataFrame(list(counts.items()), "tabela string, qtd_novas long").coalesce(1).write.parquet(report)
     return counts
 
