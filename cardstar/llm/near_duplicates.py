@@ -10,8 +10,10 @@ similarity when no shingle repeats.
 Registers are banded into buckets.  A bucket does not give all its pairs but
 the spanning tree of its most similar ones, which connects whatever links
 connect; the tree's edges are then compared exactly, shingle by shingle.
-Copies are collapsed before all this.  A very large bucket is dealt out in
-blocks that share its most copied document, so no task holds a whole group.
+Estimates can mislead a tree, so buckets that still hold several classes are
+searched once more, for every link between two classes.  Copies are collapsed
+before all this.  A very large bucket is dealt out in blocks, so no task holds
+a whole group.
 """
 
 from __future__ import annotations
@@ -124,12 +126,15 @@ def signature(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.n
 
 def probability_jaccard(a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarray) -> float:
     """Exact probability Jaccard similarity of sorted elements ``a``, ``b`` with weights ``x``, ``y``."""
+    if not len(a) or not len(b):
+        return 0.0
+    if x.max() == 1 and y.max() == 1:
+        shared = len(np.intersect1d(a, b, assume_unique=True))
+        return shared / (len(a) + len(b) - shared)
     common, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     if not len(common):
         return 0.0
     x, y = x.astype(float), y.astype(float)
-    if x.max() == 1 and y.max() == 1:
-        return len(common) / (len(a) + len(b) - len(common))
     u, v = x[i], y[j]
     order = np.argsort(u / v, kind="stable")
     u, v = u[order], v[order]
@@ -193,13 +198,26 @@ def _spanning_pairs(registers: np.ndarray, least: float) -> Iterator[tuple[int,
             yield now, int(near[now])
 
 
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Sorted batches cut anew so that no group of equal ``keys`` is split, each with the places where its groups start."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if len(batch):
+            starts = np.flatnonzero((batch[keys] != batch[keys].shift()).any(axis=1))
+            rest = batch[starts[-1] :]  # its group may go on in the next batch
+            if len(starts) > 1:
+                yield batch[: starts[-1]], starts[:-1]
+    if rest is not None and len(rest):
+        yield rest.reset_index(drop=True), np.zeros(1, np.int64)
+
+
 def _likely_pairs(members: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) worth an exact comparison, from rows (bucket, block, doc_id, registers)."""
 
-    def pairs_of(frame: pd.DataFrame) -> pd.DataFrame:
+    def pairs_of(frame: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
         ids = frame["doc_id"].to_numpy()
         registers = np.frombuffer(b"".join(frame["registers"]), np.uint8).reshape(len(frame), -1)
-        starts = np.flatnonzero(np.append(True, (frame["bucket"].diff() != 0) | (frame["block"].diff() != 0))[1:])
         sizes = np.diff(starts, append=len(frame))
         two = starts[sizes == 2]
         two = two[(registers[two] == registers[two + 1]).mean(axis=1) >= least]
@@ -211,21 +229,61 @@ def _likely_pairs(members: DataFrame, least: float) -> DataFrame:
         return pd.DataFrame({"a": ends[:, 0], "b": ends[:, 1]}).drop_duplicates()
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            if len(batch):
-                last = (batch["bucket"] == batch["bucket"].iloc[-1]) & (batch["block"] == batch["block"].iloc[-1])
-                rest = batch[last]  # its group may go on in the next batch
-                if not last.all():
-                    yield pairs_of(batch[~last])
-        if rest is not None and len(rest):
-            yield pairs_of(rest.reset_index(drop=True))
+        for frame, starts in _whole_groups(batches, ["bucket", "block"]):
+            yield pairs_of(frame, starts)
 
     dealt = members.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "doc_id")
     return dealt.mapInPandas(pairs, "a long, b long").where("a <> b").distinct()
 
 
+def _cells(members: DataFrame, block: int) -> DataFrame:
+    """Rows (bucket, x, y, band, doc_id, class_id): any two documents of a bucket and of different classes meet in a cell (x, y).
+
+    Only buckets with several classes are dealt out.  The largest class of a
+    bucket needs no comparison within itself, so its blocks meet only those of
+    the other classes, which are few as a rule.
+    """
+    counts = members.groupBy("bucket", "class_id").agg(F.count("*").alias("n"))
+    sizes = counts.groupBy("bucket").agg(F.max(F.struct("n", "class_id")).alias("top"), F.sum("n").alias("n")).where("n > top.n")
+    blocks = [F.ceil(n * 2 / block).alias(name) for n, name in ((F.col("top.n"), "most"), (F.col("n") - F.col("top.n"), "others"))]
+    sizes = reliable_checkpoint(sizes.select("bucket", F.col("top.class_id").alias("largest"), *blocks))
+    dealt = members.join(sizes, "bucket").withColumn("inside", F.expr("class_id = largest"))
+    dealt = dealt.withColumn("part", F.expr("pmod(xxhash64(doc_id), if(inside, most, others))"))
+    met = F.expr("""
+        if(inside, transform(sequence(0L, others - 1), o -> struct(part AS x, o AS y)),
+            concat(transform(sequence(0L, most - 1), m -> struct(m AS x, part AS y)),
+                   transform(filter(sequence(0L, others - 1), o -> o <> part), o -> struct(-1 - least(o, part) AS x, greatest(o, part) AS y))))
+    """)
+    return dealt.select("bucket", "band", "doc_id", "class_id", F.inline(met))
+
+
+def _links_between_classes(cells: DataFrame, similarity: float, least: float) -> DataFrame:
+    """Pairs (a, b) of classes that a link connects, from cells with the sketches of their documents.
+
+    Documents that share several buckets are compared in the first of them.
+    """
+
+    def links_of(cell: pd.DataFrame) -> Iterator[tuple[int, int]]:
+        registers = np.frombuffer(b"".join(cell["registers"]), np.uint8).reshape(len(cell), -1)
+        bands, named, packed = np.stack(cell["bands"].to_list()), cell["class_id"].to_numpy(), cell["shingles"].to_list()
+        now, band = named.copy(), cell["band"].iloc[0]
+        for i in range(len(cell) - 1):
+            likely = (now[i + 1 :] != now[i]) & ((registers[i + 1 :] == registers[i]).mean(axis=1) >= least)
+            others = np.flatnonzero(likely) + i + 1
+            for j in others[(bands[others] == bands[i]).argmax(axis=1) == band]:
+                if now[i] != now[j] and probability_jaccard(*_unpacked(packed[i]), *_unpacked(packed[j])) >= similarity:
+                    yield named[i], named[j]
+                    now[now == now[j]] = now[i]
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, starts in _whole_groups(batches, ["bucket", "x", "y"]):
+            found = [link for a, b in zip(starts, [*starts[1:], len(frame)]) for link in links_of(frame[a:b])]
+            yield pd.DataFrame(found, columns=["a", "b"])
+
+    dealt = cells.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
+    return dealt.mapInPandas(links, "a long, b long").distinct()
+
+
 def near_duplicates(
     docs: DataFrame, similarity: float = 0.8, bands: int = 24, rows: int = 4, size: int = 5, block: int = 2048
 ) -> DataFrame:
@@ -246,10 +304,10 @@ def near_duplicates(
         sources = firsts.groupBy(F.col("first").alias("doc_id")).agg(F.max("copies").alias("copies"))
         distinct = sketches.where("bands is not null").join(sources, "doc_id")
         buckets = distinct.select("doc_id", "copies", F.posexplode("bands").alias("band", "key"))
-        buckets = buckets.select("doc_id", "copies", F.xxhash64("band", "key").alias("bucket"))
+        buckets = buckets.select("doc_id", "copies", "band", F.xxhash64("band", "key").alias("bucket"))
         sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.max_by("doc_id", "copies").alias("source")).where("n > 1")
         blocks = F.ceil(F.col("n") / block)
-        members = keep(buckets.join(sizes, "bucket").select("bucket", "doc_id", "source", blocks.alias("blocks")))
+        members = keep(buckets.join(sizes, "bucket").select("bucket", "band", "doc_id", "source", blocks.alias("blocks")))
         spread = members.select("bucket", "doc_id", F.pmod(F.xxhash64("doc_id", "bucket"), "blocks").alias("block"))
         shared = members.where("blocks > 1 and doc_id = source").select(
             "bucket", "doc_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
@@ -257,13 +315,18 @@ def near_duplicates(
         placed = spread.union(shared).distinct()
         # Estimates from the registers err by 0.04 at the threshold: four times that is left as a margin.
         margin = 4 * np.sqrt(similarity * (1 - similarity) / (bands * rows))
-        pairs = keep(_likely_pairs(placed.join(sketches.select("doc_id", "registers"), "doc_id"), similarity - margin))
+        least = similarity - margin
+        pairs = keep(_likely_pairs(placed.join(sketches.select("doc_id", "registers"), "doc_id"), least))
         ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         packed = keep(sketches.join(ends, "doc_id", "left_semi").select("doc_id", "shingles"))
         compared = pairs.join(packed.toDF("a", "left"), "a").join(packed.toDF("b", "right"), "b")
         links = keep(compared.select("a", "b", _similarity("left", "right").alias("similarity")).where(F.col("similarity") >= similarity))
-        labels = connected_components(links, "a", "b").toDF("first", "label")
-        classes = reliable_checkpoint(firsts.join(labels, "first", "left").select("content", F.coalesce("label", "first").alias("class_id")))
+        labels = connected_components(links, "a", "b").toDF("doc_id", "label")
+        classed = members.join(labels, "doc_id", "left").select("bucket", "band", "doc_id", F.coalesce("label", "doc_id").alias("class_id"))
+        cells = _cells(classed, block).join(sketches.select("doc_id", "bands", "registers", "shingles"), "doc_id")
+        merged = connected_components(keep(_links_between_classes(cells, similarity, least)), "a", "b").toDF("class_id", "merged")
+        classes = firsts.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select("content", F.coalesce("label", "first").alias("class_id"))
+        classes = reliable_checkpoint(classes.join(merged, "class_id", "left").select("content", F.coalesce("merged", "class_id").alias("class_id")))
     return copies.join(classes, "content").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
 
