@@ -9,6 +9,7 @@ each, as ``<root>/<name>.parquet`` or ``<root>/<name>/``.  Every job takes
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -408,6 +409,12 @@ def recurring_charges(spark: SparkSession, root: str) -> DataFrame:
     return analytics.recurring_charges(stored_warehouse(spark, root))
 
 
+def subscription_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriptions whose monthly price changed, with both prices and the first month of the new one."""
+    international = spark.read.parquet(table_path(root, "fato_internacional"))
+    return analytics.subscription_price_changes(replace(stored_warehouse(spark, root), fato_transacao=international))
+
+
 def refund_purchase_match(spark: SparkSession, root: str) -> DataFrame:
     """For each credit, the earlier debits on the same card and merchant with its amount."""
     return analytics.refund_purchase_match(stored_warehouse(spark, root))
@@ -452,6 +459,12 @@ def statement_totals(spark: SparkSession, root: str) -> DataFrame:
     return statements.statement_totals(statements.cleaned_current_lines(files, lines))
 
 
+def installment_commitments(spark: SparkSession, root: str) -> DataFrame:
+    """Instalments still to be billed: per account and coming month, how many and how much."""
+    files, _ = statement_tables(spark, root)
+    return statements.installment_commitments(files, _cleaned_staging(spark, root))
+
+
 def statement_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per current statement: purchases, refunds, bill payments and the amount due."""
     return statements.statement_balance(_cleaned_staging(spark, root))

@@ -410,6 +410,44 @@ SELECT nome_titular, final_cartao, nome_estabelecimento, valor_brl, CAST(len AS
 FROM ranked WHERE r = 1 AND len >= 3
 """
 
+SUBSCRIPTION = ["nome_titular", "final_cartao", "nome_estabelecimento", "moeda"]
+
+
+def subscription_price_changes(warehouse: Warehouse, min_run: int = 3) -> DataFrame:
+    """Subscriptions whose monthly price changed from one month to the next.
+
+    A price counts when it is charged in ``min_run`` or more consecutive
+    months.  Charges in dollars are compared in dollars, so a new exchange
+    rate is no new price.
+    """
+    foreign = F.coalesce(F.col("valor_usd") > 0, F.lit(False))
+    months = (
+        star(warehouse, "dim_titular", "dim_estabelecimento", "dim_data")
+        .where((F.col("valor_brl") > 0) & (F.col("total_parcelas") == 1))
+        .withColumn("moeda", F.when(foreign, "USD").otherwise("BRL"))
+        .withColumn("preco", F.when(foreign, F.col("valor_usd")).otherwise(F.col("valor_brl")).cast("decimal(12,2)"))
+        .select(*SUBSCRIPTION, "preco", month_index(F.col("ano"), F.col("mes")).alias("_m"))
+        .distinct()
+    )
+    in_order = Window.partitionBy(*SUBSCRIPTION, "preco").orderBy("_m")
+    runs = (
+        months.withColumn("_island", F.col("_m") - F.row_number().over(in_order))
+        .groupBy(*SUBSCRIPTION, "preco", "_island")
+        .agg(F.min("_m").alias("_start"), F.max("_m").alias("_end"))
+        .where(F.col("_end") - F.col("_start") + 1 >= min_run)
+    )
+    before = runs.select(*SUBSCRIPTION, F.col("preco").alias("preco_anterior"), (F.col("_end") + 1).alias("_start"))
+    after = runs.select(*SUBSCRIPTION, F.col("preco").alias("preco_novo"), "_start")
+    return before.join(after, [*SUBSCRIPTION, "_start"]).select(
+        *SUBSCRIPTION,
+        "preco_anterior",
+        "preco_novo",
+        F.floor(F.col("_start") / 12).cast("int").alias("ano"),
+        (F.col("_start") % 12 + 1).cast("int").alias("mes"),
+        (F.col("preco_novo") - F.col("preco_anterior")).cast("decimal(13,2)").alias("diferenca"),
+    )
+
+
 _MATCH_KEY = ["id_titular", "id_estabelecimento", "_valor"]
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardstar.functions import credit_total, debit_total
+from cardstar.functions import credit_total, debit_total, month_index
 from cardstar.operators import cleaning
 from cardstar.operators.cleaning_sql import over_current_lines
 from cardstar.schema import RAW_COLUMNS
@@ -223,6 +223,47 @@ FROM pairs p LEFT JOIN totals t ON t.pa = p.id_entrega_anterior AND t.pn = p.id_
 
 
 # A bill payment line names a payment received ("PAGTO RECEBIDO", "PAGAMENTO ...").
+def installment_commitments(files: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Amount already committed by running instalment plans, per account and coming month.
+
+    Every running plan has a line in the account's latest statement, so only
+    that one counts.  Plans of equal remaining length are summed before they
+    are spread over their months.
+    """
+    latest = landing.current_deliveries(files).groupBy("conta").agg(F.max("data_fatura").alias("data_fatura"))
+    running = cleaned.where("valor_brl > 0 AND num_parcela >= 1 AND num_parcela < total_parcelas")
+    plans = running.groupBy("conta", "data_fatura", (F.col("total_parcelas") - F.col("num_parcela")).alias("restantes")).agg(
+        F.count(F.lit(1)).alias("qtd"), F.sum("valor_brl").alias("valor")
+    )
+    billed = month_index(F.year("data_fatura"), F.month("data_fatura"))
+    due = plans.join(latest, ["conta", "data_fatura"]).select(
+        "conta", "qtd", "valor", F.explode(F.sequence(billed + 1, billed + F.col("restantes"))).alias("mes_devido")
+    )
+    return due.groupBy("conta", "mes_devido").agg(F.sum("qtd").alias("qtd_parcelas"), F.sum("valor").alias("total")).select(
+        "conta",
+        F.floor(F.col("mes_devido") / 12).cast("int").alias("ano"),
+        (F.col("mes_devido") % 12 + 1).cast("int").alias("mes"),
+        "qtd_parcelas",
+        F.col("total").cast("decimal(22,2)").alias("total_brl"),
+    )
+
+
+INSTALLMENT_COMMITMENTS_SQL = over_current_lines(
+    """
+, due AS (
+  SELECT c.conta, c.valor_brl,
+         date_trunc('month', c.data_fatura) + to_months(CAST(unnest(range(1, c.total_parcelas - c.num_parcela + 1)) AS INTEGER)) AS m
+  FROM cleaned c
+  WHERE c.data_compra IS NOT NULL AND c.valor_brl > 0 AND c.num_parcela >= 1 AND c.num_parcela < c.total_parcelas
+    AND c.data_fatura = (SELECT max(f.data_fatura) FROM current_files f WHERE f.conta = c.conta)
+)
+SELECT conta, CAST(year(m) AS INTEGER) AS ano, CAST(month(m) AS INTEGER) AS mes, count(*) AS qtd_parcelas,
+       CAST(sum(valor_brl) AS DECIMAL(22,2)) AS total_brl
+FROM due GROUP BY ALL
+"""
+)
+
+
 PAYMENT_TEXT = r"(?i)^\W*PAG(TO|AMENTO)\b"
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from conftest import assert_same, duck_rows, rows_of
 
 from cardstar import jobs
 from cardstar.operators import analytics, statements
+from cardstar.sources.warehouse import Warehouse
 
 CASES = [
     ("statement_month_totals", analytics.STATEMENT_MONTH_TOTALS_SQL),
@@ -30,6 +33,7 @@ CASES = [
     ("late_line_report", statements.LATE_LINE_REPORT_SQL),
     ("statement_totals", statements.STATEMENT_TOTALS_SQL),
     ("statement_balance", statements.STATEMENT_BALANCE_SQL),
+    ("installment_commitments", statements.INSTALLMENT_COMMITMENTS_SQL),
     ("redelivery_changes", statements.REDELIVERY_CHANGES_SQL),
 ]
 
@@ -49,6 +53,36 @@ def test_analysis_matches_sql(spark, mid_root, name, sql):
     assert_same(actual, expected)
 
 
+def test_subscriptions_and_their_price_changes(spark):
+    """Charges made up for the test: months are counted from January 2023, prices are (BRL, USD)."""
+    charges = [("video", m, "10.00", None) for m in (10, 11, 12, 12)] + [("video", m, "12.00", None) for m in (13, 14, 15)]
+    charges += [("cloud", m, f"{25 + m}.00", "5.00") for m in range(3)] + [("cloud", m, "40.00", "4.00") for m in range(3, 6)]
+    charges += [("music", m, "7.00", None) for m in (0, 1, 2)] + [("music", m, "8.00", None) for m in (4, 5, 6)]  # a month without a charge
+    charges += [("press", m, "3.00", None) for m in (0, 1, 2)] + [("press", m, "4.00", None) for m in (3, 4)]  # too short a run
+    names = sorted({c[0] for c in charges})
+    fact = spark.createDataFrame(
+        [(1, names.index(n), m, brl, usd, 1) for n, m, brl, usd in charges],
+        "id_titular long, id_estabelecimento long, id_data int, valor_brl string, valor_usd string, total_parcelas int",
+    )
+    warehouse = Warehouse(
+        dim_data=spark.createDataFrame([(m, 2023 + m // 12, m % 12 + 1) for m in range(24)], "id_data int, ano int, mes int"),
+        dim_titular=spark.createDataFrame([(1, "Ana", "1111")], "id_titular long, nome_titular string, final_cartao string"),
+        dim_categoria=None,
+        dim_estabelecimento=spark.createDataFrame(list(enumerate(names)), "id_estabelecimento long, nome_estabelecimento string"),
+        fato_transacao=fact.withColumns({c: fact[c].cast("decimal(12,2)") for c in ("valor_brl", "valor_usd")}),
+    )
+    changes = {tuple(r)[2:] for r in analytics.subscription_price_changes(warehouse).collect()}
+    assert changes == {
+        ("video", "BRL", Decimal("10.00"), Decimal("12.00"), 2024, 2, Decimal("2.00")),
+        ("cloud", "USD", Decimal("5.00"), Decimal("4.00"), 2023, 4, Decimal("-1.00")),
+    }
+    recurring = {(r[2], str(r[3]), r[4], r[5], r[6]) for r in analytics.recurring_charges(warehouse).collect()}
+    assert recurring == {
+        ("video", "10.00", 3, date(2023, 11, 1), 3), ("video", "12.00", 3, date(2024, 2, 1), 3), ("cloud", "40.00", 3, date(2023, 4, 1), 3),
+        ("music", "7.00", 3, date(2023, 1, 1), 3), ("music", "8.00", 3, date(2023, 5, 1), 3), ("press", "3.00", 3, date(2023, 1, 1), 3),
+    }
+
+
 def test_approx_counts_within_five_percent(spark, mid_root):
     exact = duck_rows(
         """SELECT d.ano, d.mes, count(DISTINCT f.id_estabelecimento), count(DISTINCT f.id_titular)
