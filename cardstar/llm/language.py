@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Families of closely related languages; any other language is a family of its own.
@@ -77,18 +77,16 @@ def _counted(keys: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, per_language: int = 400, penalty: float = 1e-4, steps: int = 150) -> LanguageModel:
     """Fit the machines on ``text`` and ``lang`` of ``labelled``.
 
-    At most ``per_language`` distinct texts of each language are used, those
-    with the smallest hashes, so the sample spreads over all rows and does not
-    depend on their order.  Rows without a text, a letter or a language teach
-    nothing; without any usable row the model answers ``und`` for every text.
+    About ``per_language`` distinct texts of each language are used, or all if
+    it has fewer: those whose hash lies under a limit set by the language's
+    number of texts.  So the sample spreads over all rows, does not depend on
+    their order, and no task gathers a language.  Rows without a text, a letter
+    or a language teach nothing; without any usable row the model answers
+    ``und`` for every text.
     """
     rows = labelled.select("text", "lang", F.xxhash64("text").alias("key")).where("text is not null and lang is not null")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = (
-        rows.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= per_language)
-        .groupBy("lang").agg(F.max("key").alias("last"))
-    )
-    last = {r["lang"]: r["last"] for r in chosen.collect()}
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts")).collect()
+    last = {r["lang"]: -(1 << 63) + ((1 << 64) - 1) * min(per_language, r["texts"]) // r["texts"] for r in texts}
     if not last:
         return LanguageModel([], {}, [], np.zeros((BUCKETS, 0)), np.zeros(0))
     within = F.lit(False)
