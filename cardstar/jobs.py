@@ -218,6 +218,15 @@ def warehouse_full_load(spark: SparkSession, root: str, output_root: str | None
     return read_table(spark, output_root, "fato_transacao")
 
 
+def statement_folder_load(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Load the statement CSV files below ``folder`` into a warehouse and return the report of the load.
+
+    Writes as ``warehouse_full_load`` does.
+    """
+    output_root = output_root or shared_scratch(spark, "warehouse")
+    return full_load_plan.load_report(full_load_plan.folder_load(spark, folder, output_root))
+
+
 # Default cutoff of the incremental merge: every landed delivery counts as new.
 DEFAULT_SINCE = "1970-01-01 00:00:00"
 

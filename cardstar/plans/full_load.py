@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardstar.operators import cleaning, quality, star
 from cardstar.schema import DIM_CARD, DIM_CATEGORY, DIM_DATE, DIM_MERCHANT
 from cardstar.session import reliable_checkpoint
-from cardstar.sources import landing
+from cardstar.sources import landing, read_statement_csv
 from cardstar.sources.warehouse import Warehouse, read_warehouse, replace_table
 
 
@@ -57,9 +57,8 @@ def build_warehouse(staging: DataFrame) -> Warehouse:
     return Warehouse(dims[DIM_DATE], dims[DIM_CARD], dims[DIM_CATEGORY], dims[DIM_MERCHANT], fact)
 
 
-def load(files: DataFrame, lines: DataFrame) -> LoadResult:
-    """Build and check a new warehouse, without writing it."""
-    cleaned = cleaned_lines(files, lines)
+def load(cleaned: DataFrame) -> LoadResult:
+    """Build and check a new warehouse from cleaned lines, without writing it."""
     counts = cleaned.agg(
         F.count(F.lit(1)).alias("read"),
         F.count_if(F.col("data_compra").isNull()).alias("rejected"),
@@ -78,15 +77,44 @@ def full_load(files: DataFrame, lines: DataFrame, output_root: str, load_id: str
     and rejected, and row counts, control totals and rows per file of the
     tables as written; these three are also stored under ``relatorio``.
     """
-    result = load(files, lines)
+    return _replace_warehouse(cleaned_lines(files, lines), output_root, load_id)
+
+
+def folder_load(spark: SparkSession, folder: str, output_root: str, load_id: str = "full") -> LoadResult:
+    """Replace the warehouse under ``output_root`` with the statement CSV files below ``folder``.
+
+    Every file counts, also those of equal names in different folders.  Raises
+    before writing, and reports, as ``full_load`` does.
+    """
+    cleaned = cleaning.clean_lines(read_statement_csv(spark, folder))
+    return _replace_warehouse(reliable_checkpoint(cleaned.select(*cleaning.STAGING_COLUMNS, *cleaning.LINE_CONTEXT)), output_root, load_id)
+
+
+def _replace_warehouse(cleaned: DataFrame, output_root: str, load_id: str) -> LoadResult:
+    result = load(cleaned)
     if any(result.violations.values()):
         raise IntegrityError(f"the new warehouse breaks its rules: {result.violations}")
     for name, table in result.warehouse.items():
         replace_table(table, output_root, name, load_id)
-    stored = read_warehouse(files.sparkSession, output_root)
+    stored = read_warehouse(cleaned.sparkSession, output_root)
     result.row_counts = quality.table_row_counts(stored)
     result.control_totals = quality.control_totals(stored.fato_transacao)
     result.rows_per_file = quality.rows_per_file(stored.fato_transacao)
     for name in ("row_counts", "control_totals", "rows_per_file"):
         getattr(result, name).write.mode("overwrite").parquet(f"{output_root}/relatorio/{name}")
     return result
+
+
+def load_report(result: LoadResult) -> DataFrame:
+    """The figures of a finished load in one table: section, item and value."""
+    parts = [
+        result.row_counts.selectExpr("'tabela' AS secao", "tabela AS item", "qtd_registros AS valor"),
+        result.control_totals.selectExpr(
+            "'controle' AS secao",
+            "stack(4, 'total_brl', total_brl, 'total_debitos', total_debitos, 'total_creditos', total_creditos, "
+            "'total_transacoes', CAST(total_transacoes AS DECIMAL(22,2))) AS (item, valor)",
+        ),
+        result.rows_per_file.selectExpr("'arquivo' AS secao", "arquivo_origem AS item", "qtd AS valor"),
+    ]
+    typed = [part.withColumn("valor", F.col("valor").cast("decimal(22,2)")) for part in parts]
+    return typed[0].union(typed[1]).union(typed[2])

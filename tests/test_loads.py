@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardstar.operators import quality
 from cardstar.plans import full_load, incremental
-from cardstar.schema import WAREHOUSE_TABLES
+from cardstar.schema import STANDARD_HEADER, WAREHOUSE_TABLES
 from cardstar.sources import landing
 from cardstar.sources.warehouse import LOAD_COLUMN, read_warehouse
 
@@ -79,3 +79,38 @@ def test_merge_matches_sql(spark, mid_root):
 
     actual = rows_of(jobs.warehouse_incremental_merge(spark, mid_root))
     assert_same(actual, duck_rows(incremental.WAREHOUSE_INCREMENTAL_MERGE_SQL, mid_root))
+
+
+def test_folder_of_statements(spark):
+    # Statement files made up for the test: two layouts, quoted fields, an invalid date, equal names in two folders.
+    folder, out = tempfile.mkdtemp(prefix="cardstar-csv-"), tempfile.mkdtemp(prefix="cardstar-wh-")
+    with pytest.raises(landing.NoStatementsError):
+        full_load.folder_load(spark, folder, out)
+    standard = ";".join(STANDARD_HEADER)
+    texts = {
+        "conta=1/Fatura_2025-03-20.csv": f'{standard}\r\n03/03/2025;ANA;0042;Mercado;"Loja; ""Azul"" Sul";1/3;0;0;10.50\r\n31/02/2025;ANA;0042;-;X;Única;0;0;1\r\n',
+        "conta=2/Fatura_2025-03-20.csv": f'{standard}\n04/03/2025;BIA;0001;-;"Duas\nlinhas";Única;0;0;-4.00',
+        "conta=2/Fatura_2025-04-20.csv": "Descrição;Data de Compra;Nome no Cartão;Final do Cartão;Categoria;Parcela;Valor (em R$)\nCafé;05/04/2025;BIA;0001;Bar;Única;2.25\n",
+        "conta=2/outro.csv": "not a statement",
+    }
+    for path, text in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, path)), exist_ok=True)
+        with open(os.path.join(folder, path), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    result = full_load.folder_load(spark, folder, out)
+    assert (result.lines_read, result.lines_rejected) == (4, 1)
+    report = {(r["secao"], r["item"]): float(r["valor"]) for r in full_load.load_report(result).collect()}
+    assert report == {
+        ("tabela", "dim_data"): 3, ("tabela", "dim_titular"): 2, ("tabela", "dim_categoria"): 3,
+        ("tabela", "dim_estabelecimento"): 3, ("tabela", "fato_transacao"): 3,
+        ("controle", "total_brl"): 8.75, ("controle", "total_debitos"): 12.75, ("controle", "total_creditos"): -4,
+        ("controle", "total_transacoes"): 3, ("arquivo", "Fatura_2025-03-20.csv"): 2, ("arquivo", "Fatura_2025-04-20.csv"): 1,
+    }
+    names = {r[0] for r in read_warehouse(spark, out).dim_estabelecimento.select("nome_estabelecimento").collect()}
+    assert names == {'Loja; "Azul" Sul', "Duas\nlinhas", "Café"}
+
+    with open(os.path.join(folder, "Fatura_2025-05-20.csv"), "w", encoding="utf-8") as file:
+        file.write("Data;Valor\n01/05/2025;1\n")
+    with pytest.raises(Exception, match="invalid statement header"):
+        full_load.folder_load(spark, folder, out)
+    assert read_warehouse(spark, out).fato_transacao.count() == 3
