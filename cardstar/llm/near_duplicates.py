@@ -317,13 +317,14 @@ def near_duplicates(
         margin = 4 * np.sqrt(similarity * (1 - similarity) / (bands * rows))
         least = similarity - margin
         pairs = keep(_likely_pairs(placed.join(sketches.select("doc_id", "registers"), "doc_id"), least))
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        # Stored first, so that Spark knows its size and shuffles the wide sketches only if it must.
+        ends = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
         packed = keep(sketches.join(ends, "doc_id", "left_semi").select("doc_id", "shingles"))
         compared = pairs.join(packed.toDF("a", "left"), "a").join(packed.toDF("b", "right"), "b")
         links = keep(compared.select("a", "b", _similarity("left", "right").alias("similarity")).where(F.col("similarity") >= similarity))
         labels = connected_components(links, "a", "b").toDF("doc_id", "label")
         classed = members.join(labels, "doc_id", "left").select("bucket", "band", "doc_id", F.coalesce("label", "doc_id").alias("class_id"))
-        cells = _cells(classed, block).join(sketches.select("doc_id", "bands", "registers", "shingles"), "doc_id")
+        cells = keep(_cells(classed, block)).join(sketches.select("doc_id", "bands", "registers", "shingles"), "doc_id")
         merged = connected_components(keep(_links_between_classes(cells, similarity, least)), "a", "b").toDF("class_id", "merged")
         classes = firsts.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select("content", F.coalesce("label", "first").alias("class_id"))
         classes = reliable_checkpoint(classes.join(merged, "class_id", "left").select("content", F.coalesce("merged", "class_id").alias("class_id")))
