@@ -155,9 +155,9 @@ def varying(page: list, other: list | None, path: str, sums: Counter) -> int:
 
 
 def main_text(page: str | None, wrapper: str | None) -> str:
-    """Text of the element at ``wrapper``, else of the page's article, main part or body."""
+    """Text of all elements at ``wrapper`` in page order, else of the page's article, main part or body."""
     root = parse(page or "")
-    found = [n for n in [_at(root, wrapper.split("/")[1:])] if n] if wrapper else []
+    found = _at(root, wrapper.split("/")[1:]) if wrapper else []
     for tag in ("article", "main"):
         found = found or _all(root, tag)
     out: list[str] = []
@@ -167,12 +167,12 @@ def main_text(page: str | None, wrapper: str | None) -> str:
     return " ".join("".join(out).split())
 
 
-def _at(node: Node, path: list[str]) -> Node | None:
+def _at(node: Node, path: list[str]) -> list[Node]:
+    """All elements at a path of labels; a text may be split over several with the same labels."""
+    found = [node]
     for label in path:
-        node = next((x for x in node.items if isinstance(x, Node) and x.label == label and not x.skipped), None)
-        if node is None:
-            return None
-    return node
+        found = [x for n in found for x in n.items if isinstance(x, Node) and x.label == label and not x.skipped]
+    return found
 
 
 def _all(node: Node, tag: str) -> list[Node]:

@@ -50,6 +50,13 @@ def test_extraction_keeps_the_article_only(spark):
     assert got == {i: f"Head {i} One & {i} two three" for i in range(4)} | {4: "", 5: "", 6: "only deep"}
 
 
+def test_extraction_joins_a_text_split_over_siblings(spark):
+    parts = ["<div class=entry><p>first {0}</div><div class=entry><p>second {0}</div>", "<section>one {0}</section><section>two {0}</section><section>three {0}</section>"]
+    rows = [(10 * k + i, f"http://h{k}.b/", f"<html><body><nav>menu</nav>{part.format(i)}</body></html>") for k, part in enumerate(parts) for i in range(3)]
+    got = {r["page_id"]: r["text"] for r in extraction.extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"first {i} second {i}" for i in range(3)} | {10 + i: f"one {i} two {i} three {i}" for i in range(3)}
+
+
 def test_secrets_are_found_and_replaced(spark):
     # Made-up credentials.
     key, secret = "AKIA" + "Q7XW2N5RT4KD6LPM", "9f3b61c0d7e24a58bb"
