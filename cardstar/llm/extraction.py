@@ -32,6 +32,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 CONTAINERS = set("html body main article section div table tbody tr td center".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 RAW = set("script style noscript template iframe textarea title svg".split())
+ALWAYS_READ = set("html body main article".split())
 SKIPPED = RAW | set("head nav footer aside form button select dialog menu".split())
 NOISE = set(
     "ad ads advert adverts advertisement banner promo promotion sponsor sponsored sidebar menu nav navbar navigation breadcrumb breadcrumbs "
@@ -41,6 +42,12 @@ CLOSED_BY = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th
 DEEPEST = 200
 
 
+def _is_noise(name: str) -> bool:
+    """Whether a whole class name says so: cookie-banner and ad-2 do, no-sidebar and has-comments do not."""
+    words = [w for w in re.split(r"[^a-z]+", name) if w]
+    return bool(words) and all(w in NOISE for w in words)
+
+
 class Node:
     """An element: its tag, a label with its first class, and its texts and elements in order."""
 
@@ -51,7 +58,7 @@ class Node:
         words = [w for n in names for w in re.split(r"[^a-z]+", n.lower()) if w]
         self.tag, self.items = tag, []
         self.label = f"{tag}.{words[0]}" if words else tag
-        self.skipped = tag in SKIPPED or any(w in NOISE for w in words)
+        self.skipped = tag in SKIPPED or tag not in ALWAYS_READ and any(_is_noise(n) for value in names for n in value.lower().split())
 
 
 def parse(page: str) -> Node:

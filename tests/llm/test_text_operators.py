@@ -57,6 +57,16 @@ def test_extraction_joins_a_text_split_over_siblings(spark):
     assert got == {i: f"first {i} second {i}" for i in range(3)} | {10 + i: f"one {i} two {i} three {i}" for i in range(3)}
 
 
+def test_extraction_skips_noise_by_whole_class_names():
+    page = (
+        "<html class=no-ads><body class='single no-sidebar'><div class='wrap with-sidebar'><article class='post has-comments'>kept"
+        "<div class='cookie-banner'>a</div><div id=comment-12>b</div><div class='box Related'>c</div></article></div></body></html>"
+    )
+    assert extraction.main_text(page, None) == "kept"
+    assert extraction.main_text(page.replace("article", "main").replace("post has-comments", "menu"), None) == "kept"
+    assert extraction.main_text(page.replace("article", "div"), None) == "kept"
+
+
 def test_secrets_are_found_and_replaced(spark):
     # Made-up credentials.
     key, secret = "AKIA" + "Q7XW2N5RT4KD6LPM", "9f3b61c0d7e24a58bb"
