@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders, so a question and its copy
 with other values share one template.  Every window of template words of the
 corpus is joined by its hash with the windows of the benchmark; matches on one
 diagonal are one passage.  A passage with placeholders counts only if each
-value of the question is replaced by the same value throughout.
+name of the question is replaced by the same name throughout.  Runs of the
+question's own words and values are looked for besides.
 
 Everything is a DataFrame operation.  Only hits leave the scan when the
 benchmark's windows are few enough to be broadcast, which is counted first.
@@ -12,7 +13,10 @@ benchmark's windows are few enough to be broadcast, which is counted first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardstar.session import reliable_checkpoint, scratch_tables
@@ -37,6 +41,11 @@ def _split(text: Column) -> Column:
     return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{MARK}]+"), "")
 
 
+def _plain_words(text: Column) -> Column:
+    """The words and values themselves."""
+    return _split(F.translate(text, MARK, " "))
+
+
 def _words(text: Column) -> Column:
     """Words of a text; each value begins with its mark and type."""
     marked = F.regexp_replace(F.translate(text, MARK, " "), UNIT, f"$1{MARK}u$2")
@@ -52,21 +61,50 @@ def _template(text: Column) -> Column:
     return _split(F.lower(F.regexp_replace(marked, NAME + rest, f"{MARK}n")))
 
 
-def _windows(template: str, size: int) -> Column:
-    """Hash of every run of ``size`` template words, in order."""
+def _windows(words: str, size: int | str, step: int = 1) -> Column:
+    """Hash of the run of ``size`` words (a number or column) at every ``step``-th word, in order."""
     return F.expr(
-        f"if(size({template}) >= {size}, transform(sequence(0, size({template}) - {size}), "
-        f"i -> xxhash64(slice({template}, i + 1, {size}))), array())"
+        f"if(size({words}) >= {size}, transform(sequence(0, size({words}) - {size}, {step}), "
+        f"i -> xxhash64(slice({words}, i + 1, {size}))), array())"
     )
 
 
+def _repeated_runs(texts: DataFrame, items: DataFrame, window: int, least_words: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(doc_id, item_id, n_words): runs of an item's own words and values that are long enough.
+
+    Every run of n words holds a window that starts at a multiple of n - window + 1.
+    Only texts in which one of those is known are read window by window.
+    """
+    length = F.size("words")
+    needed = F.when(length < window, length).otherwise(F.greatest(F.lit(window), F.least(F.lit(least_words), length - 1)))
+    asked = items.select("item_id", _plain_words(F.col("text")).alias("words")).where(length >= window).withColumn("needed", needed)
+    asked = keep(asked.withColumn("width", F.least(F.lit(window), F.col("needed"))))
+    steps = {r["width"]: r["step"] for r in asked.groupBy("width").agg(F.min(F.expr("needed - width + 1")).alias("step")).collect()} or {window: 1}
+    runs = keep(asked.select("item_id", "needed", "width", F.posexplode(_windows("words", "width")).alias("item_pos", "key")))
+    few = runs.count() <= BROADCAST_WINDOWS
+    known, keys = (F.broadcast(t) if few else t for t in (runs, runs.select("key").distinct()))
+
+    scanned = texts.select("doc_id", _plain_words(F.col("text")).alias("words"))
+    sparse = F.concat(*[_windows("words", width, step) for width, step in steps.items()])
+    near = keep(scanned.select("doc_id", F.explode(sparse).alias("key")).join(keys, "key", "left_semi").select("doc_id").distinct())
+    close = texts.join(near, "doc_id", "left_semi").select("doc_id", _plain_words(F.col("text")).alias("words"))
+    places = [close.select("doc_id", F.lit(width).alias("width"), F.posexplode(_windows("words", width)).alias("pos", "key")) for width in steps]
+    hits = reduce(DataFrame.union, places).join(known, ["width", "key"])
+    diagonal = ["doc_id", "item_id", "needed", "width", "shift"]
+    hits = hits.withColumn("shift", F.col("pos") - F.col("item_pos")).select(*diagonal, "item_pos").distinct()
+    # Neighbouring windows have the same distance from their rank.
+    rank = F.row_number().over(Window.partitionBy(*diagonal).orderBy("item_pos"))
+    found = hits.withColumn("run", F.col("item_pos") - rank).groupBy(*diagonal, "run").agg((F.count("*") + F.col("width") - 1).alias("n_words"))
+    return found.where("n_words >= needed").select("doc_id", "item_id", "n_words")
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_words: int = 13) -> DataFrame:
     """(doc_id, item_id, n_words, exact): benchmark items whose text a document repeats.
 
     A passage is at least ``least_words`` words long, or the item's own length
-    less one if that is shorter.  ``exact`` is false if it has other values
-    than the item.  Items under ``window`` words, and runs in which
-    placeholders outnumber words, are too unspecific to be looked for.  Null
+    less one if that is shorter.  ``exact`` is false if all passages have other values than the item.
+    Items under ``window`` words are not looked for; runs in which placeholders
+    outnumber words are found only with their own values.  Null
     and empty texts match nothing; rows without an id are ignored, and rows
     that repeat an id are read as one document.
     """
@@ -96,9 +134,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 8, l
         found = found.withColumn("given", F.expr(f"slice(words, first + shift + 1, last - first + {window})"))
         swaps = F.expr(f"array_distinct(filter(arrays_zip(asked, given), p -> startswith(p.asked, '{MARK}')))")
         found = found.select("doc_id", "item_id", "n_words", swaps.alias("swaps"))
-        found = found.where("size(swaps) = size(array_distinct(swaps.asked))")
+        # Equal numbers may stand for different things, so each may be replaced on its own.
+        found = found.withColumn("names", F.expr(f"filter(swaps.asked, w -> startswith(w, '{MARK}n'))")).where("size(names) = size(array_distinct(names))")
         found = found.select("doc_id", "item_id", "n_words", F.expr("forall(swaps, p -> p.asked = p.given)").alias("exact"))
-        return reliable_checkpoint(plain.union(found).groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("exact").alias("exact")))
+        repeated = _repeated_runs(texts, items, window, least_words, keep).withColumn("exact", F.lit(True))
+        return reliable_checkpoint(plain.union(found).union(repeated).groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("exact").alias("exact")))
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -115,8 +115,20 @@ def test_benchmark_copies_with_other_values_are_found(spark):
     docs = _docs(spark, [(1, f"{prose} {item} {prose}"), (2, f"{prose} {other}"), (3, f"{prose} {mixed}"), (4, prose), (5, None), (6, ""), (None, item), (1, prose)])
     benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short"), (7, item)], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"], r["exact"]) for r in decontamination.benchmark_passages(docs, benchmark).collect()}
-    assert got == {(1, 7, True), (2, 7, False)}
-    assert sorted(r["doc_id"] or 0 for r in decontamination.without_benchmark_passages(docs, benchmark).collect()) == [0, 3, 4, 5, 6]
+    assert got == {(1, 7, True), (2, 7, False), (3, 7, True)}  # document 3 repeats the first 15 words
+    assert sorted(r["doc_id"] or 0 for r in decontamination.without_benchmark_passages(docs, benchmark).collect()) == [0, 4, 5, 6]
+
+
+def _leaks(spark, texts, items):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"], r["exact"]) for r in decontamination.benchmark_passages(_docs(spark, list(enumerate(texts))), benchmark).collect()}
+
+
+def test_benchmark_copies_may_replace_equal_numbers_differently(spark):
+    item = "yesterday Anna put 3 boxes on the table and then she laid 3 apples into each of them before lunch"
+    other = item.replace("3 boxes", "4 boxes").replace("3 apples", "7 apples").replace("Anna", "Berta")
+    names = "when Anna came home with 3 eggs the dog saw Anna and ate 4 of them"
+    assert _leaks(spark, [other, names.replace("3", "5").replace("saw Anna", "saw Clara")], [item, names]) == {(0, 0, False)}
 
 
 @pytest.fixture(scope="module")
