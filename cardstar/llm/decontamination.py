@@ -5,7 +5,7 @@ with other values share one template.  Every window of template words of the
 corpus is joined by its hash with the windows of the benchmark; matches on one
 diagonal are one passage.  A passage with placeholders counts only if each
 name of the question is replaced by the same name throughout.  Runs of the
-question's own words and values are looked for besides.
+question's own words and values are looked for besides, whatever their case.
 
 Everything is a DataFrame operation.  Only hits leave the scan when the
 benchmark's windows are few enough to be broadcast, which is counted first.
@@ -41,14 +41,19 @@ def _split(text: Column) -> Column:
     return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{N}}{MARK}]+"), "")
 
 
+def _spaced(text: Column) -> Column:
+    """The text without marks and with one blank for all white space between words, so that line breaks hide no value."""
+    return F.regexp_replace(F.translate(text, f"{MARK}\t\n\v\f\r\xa0", " " * 7), "  +", " ")
+
+
 def _plain_words(text: Column) -> Column:
-    """The words and values themselves."""
-    return _split(F.translate(text, MARK, " "))
+    """The words and values themselves in lower case."""
+    return _split(F.lower(F.translate(text, MARK, " ")))
 
 
 def _words(text: Column) -> Column:
     """Words of a text; each value begins with its mark and type."""
-    marked = F.regexp_replace(F.translate(text, MARK, " "), UNIT, f"$1{MARK}u$2")
+    marked = F.regexp_replace(_spaced(text), UNIT, f"$1{MARK}u$2")
     marked = F.regexp_replace(marked, NUMBER, f"{MARK}d$0")
     return _split(F.regexp_replace(marked, NAME, f"{MARK}n$0"))
 
@@ -56,7 +61,7 @@ def _words(text: Column) -> Column:
 def _template(text: Column) -> Column:
     """The same words in lower case, with only the mark and type of each value."""
     rest = r"[\p{L}\p{N}]*"
-    marked = F.regexp_replace(F.translate(text, MARK, " "), UNIT, f"$1{MARK}u")
+    marked = F.regexp_replace(_spaced(text), UNIT, f"$1{MARK}u")
     marked = F.regexp_replace(marked, NUMBER + rest, f"{MARK}d")
     return _split(F.lower(F.regexp_replace(marked, NAME + rest, f"{MARK}n")))
 

@@ -131,6 +131,12 @@ def test_benchmark_copies_may_replace_equal_numbers_differently(spark):
     assert _leaks(spark, [other, names.replace("3", "5").replace("saw Anna", "saw Clara")], [item, names]) == {(0, 0, False)}
 
 
+def test_benchmark_copies_are_found_in_any_case_and_wrapping(spark):
+    item = "today Anna met Berta and Clara near Dover while Emil read a long book about the sea and slept for hours"
+    wrapped = item.replace(" Berta", "\n  Dora").replace(" Emil", "\r\n\tPaul")
+    assert _leaks(spark, [item.lower(), item.upper(), wrapped], [item]) == {(0, 0, True), (1, 0, True), (2, 0, False)}
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
