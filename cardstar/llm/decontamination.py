@@ -82,7 +82,7 @@ def _repeated_runs(texts: DataFrame, items: DataFrame, window: int, least_words:
     """
     length = F.size("words")
     needed = F.when(length < window, length).otherwise(F.greatest(F.lit(window), F.least(F.lit(least_words), length - 1)))
-    asked = items.select("item_id", _plain_words(F.col("text")).alias("words")).where(length >= window).withColumn("needed", needed)
+    asked = items.select("item_id", _plain_words(F.col("text")).alias("words")).where(length > 0).withColumn("needed", needed)
     asked = keep(asked.withColumn("width", F.least(F.lit(window), F.col("needed"))))
     steps = {r["width"]: r["step"] for r in asked.groupBy("width").agg(F.min(F.expr("needed - width + 1")).alias("step")).collect()} or {window: 1}
     runs = keep(asked.select("item_id", "needed", "width", F.posexplode(_windows("words", "width")).alias("item_pos", "key")))
@@ -107,9 +107,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 8, l
     """(doc_id, item_id, n_words, exact): benchmark items whose text a document repeats.
 
     A passage is at least ``least_words`` words long, or the item's own length
-    less one if that is shorter.  ``exact`` is false if all passages have other values than the item.
-    Items under ``window`` words are not looked for; runs in which placeholders
-    outnumber words are found only with their own values.  Null
+    less one if that is shorter; items under ``window`` words must be repeated
+    whole.  ``exact`` is false if all passages have other values than the item.
+    Items under ``window`` words, and runs in which placeholders outnumber
+    words, are found only with their own values, but in any case.  Null
     and empty texts match nothing; rows without an id are ignored, and rows
     that repeat an id are read as one document.
     """

@@ -137,6 +137,13 @@ def test_benchmark_copies_are_found_in_any_case_and_wrapping(spark):
     assert _leaks(spark, [item.lower(), item.upper(), wrapped], [item]) == {(0, 0, True), (1, 0, True), (2, 0, False)}
 
 
+def test_short_and_numeric_benchmark_items_are_found(spark):
+    prose = " ".join(_words(1, 50))
+    items = ["Compute 12 + 7 * 3 - 45 / 9", "Who wrote Faust?", "Add 1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16", "one two three four five six seven eight nine ten"]
+    texts = [f"{prose} {x} {prose}" for x in [*items, "Compute 12 + 7 * 3 - 45 / 8", "who wrote it", "two three four five six seven eight nine ten"]]
+    assert _leaks(spark, texts, items) == {(0, 0, True), (1, 1, True), (2, 2, True), (3, 3, True), (6, 3, True)}
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
