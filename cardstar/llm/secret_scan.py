@@ -1,7 +1,8 @@
-"""Secret scan: long tokens as candidates, a random forest against false positives.
+"""Secret scan: long tokens and named values as candidates, a random forest against false positives.
 
 A candidate is a run of at least 16 letters, digits and token symbols that is
-more than a word in one case.  The forest judges its length, the transitions
+more than a word in one case, or the whole value that follows the name of a
+credential and = or :, however short and with any symbols.  The forest judges its length, the transitions
 between its characters, how much of it dictionary words cover, its path and the
 words beside it, and is trained from labelled findings.
 """
@@ -29,29 +30,43 @@ DICTIONARY = (
     "und der die das que les des para con une los message request response error version build release default public private local"
 ).split()
 WORDS = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
-NAMED = re.compile(r"pass(word|wd)?|pwd|secret|token|api_?key|bearer|credential|private_?key", re.I)
+NAMED = re.compile(r"pass(?:word|wd|phrase)?|pwd|secret|token|api_?key|bearer|credential|private_?key", re.I)
+#: Groups 1 and 2 are values in quotes; group 3 runs up to white space, with the punctuation after the value.
+ASSIGNED = re.compile(
+    rf"""(?:{NAMED.pattern})[\w\-]{{0,40}}["']?[^\S\n]*(?::=|=>|[=:])[^\S\n]*"""
+    r"""(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|["']?([^\s"']\S*))""",
+    re.I,
+)
 HARMLESS = re.compile(r"commit|sha\d*|md5|checksum|digest|uuid|etag|revision|build|order|number", re.I)
 ASIDE = re.compile(r"test|fixture|example|docs?/|lock|vendor|\.min\.", re.I)
 ISSUED = re.compile(r"AKIA|ASIA|gh[pousr]_|sk_live_|xox[abprs]-|AIza|eyJ")
 REMOVED = "[removed]"
 
 
-def candidates_in(text: str) -> Iterator[re.Match]:
+def candidates_in(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate, in order; a token may lie within a named value."""
+    spans = set()
+    for m in ASSIGNED.finditer(text):
+        value = m[m.lastindex].rstrip(",;.") if m.lastindex == 3 else m[m.lastindex]
+        if value:
+            spans.add((m.start(m.lastindex), m.start(m.lastindex) + len(value)))
     for found in CANDIDATE.finditer(text):
         value = found.group()
         if not (value.isalpha() and (value.islower() or value.isupper() or value.istitle())):
-            yield found
+            spans.add(found.span())
+    return sorted(spans)
 
 
 def features(before: str, value: str, after: str, path: str) -> list[float]:
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in value]
     n, counts = len(value), Counter(value)
+    steps = max(n - 1, 1)
     moves = Counter(zip(kinds, kinds[1:]))
     return [
         float(n),
         -sum(k / n * math.log2(k / n) for k in counts.values()),
-        sum(k for (a, b), k in moves.items() if a != b) / (n - 1),
-        moves["l", "d"] / (n - 1), moves["d", "l"] / (n - 1), moves["u", "d"] / (n - 1), moves["l", "u"] / (n - 1),
+        sum(k for (a, b), k in moves.items() if a != b) / steps,
+        moves["l", "d"] / steps, moves["d", "l"] / steps, moves["u", "d"] / steps, moves["l", "u"] / steps,
         kinds.count("d") / n, kinds.count("u") / n, kinds.count("s") / n,
         float(all(c in "0123456789abcdefABCDEF" for c in value)),
         sum(len(w.group()) for w in WORDS.finditer(value.lower())) / n,
@@ -80,9 +95,9 @@ def secrets(docs: DataFrame, forest: RandomForestClassificationModel, path: str
         for batch in batches:
             found = []
             for key, text, place in zip(batch["doc_id"].astype(object), batch["text"], batch["path"]):
-                for m in candidates_in(text or ""):
-                    near = text[max(0, m.start() - 30) : m.start()], m.group(), text[m.end() : m.end() + 10]
-                    found.append((None if pd.isna(key) else int(key), m.start(), m.group(), features(*near, place or "")))
+                for start, end in candidates_in(text or ""):
+                    near = text[max(0, start - 30) : start], text[start:end], text[end : end + 10]
+                    found.append((None if pd.isna(key) else int(key), start, text[start:end], features(*near, place or "")))
             yield pd.DataFrame(found, columns=["doc_id", "start", "secret", "f"])
 
     place = F.col(path).cast("string") if path else F.lit("")
