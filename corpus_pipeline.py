@@ -16,11 +16,16 @@ from cardstar.llm import bpe, decontamination, language, near_duplicates, querie
 from cardstar.session import reliable_checkpoint
 
 
+#: From this score on, the language found in the text replaces the given one.
+SURE_LANGUAGE = 0.8
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language; fill in the language where it is missing."""
+    """Drop documents without any language; correct the language where the text is clear, and fill it in where it is missing."""
     model = queries.trained_languages(queries.table(spark, sf_dir, "documents"))
-    found = docs.withColumn("_found", language.language_of(model)["lang_pred"]).where(F.col("_found") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
+    found = docs.withColumn("_found", language.language_of(model)).where(F.col("_found.lang_pred") != language.UNDETERMINED)
+    clear = F.when(F.col("_found.score") >= SURE_LANGUAGE, F.col("_found.lang_pred"))
+    return found.withColumn("lang", F.coalesce(clear, "lang", "_found.lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cardstar.llm import bpe, chat, decontamination, extraction, fingerprints, language, near_duplicates, secret_findings, secret_scan, url_rules, warc
 from cardstar.session import shared_scratch
 
@@ -200,6 +201,21 @@ def test_languages_are_told_apart(spark):
     assert language.predict(nothing, "abc") == ("und", 0.0)
 
 
+def test_wrong_language_labels_are_corrected_where_the_text_is_clear(spark, tmp_path):
+    letters = {"en": "etaoinsh", "de": "bcdfgjkü", "fr": "lmpqrvwé"}
+
+    def text(alphabet, seed):
+        rng = random.Random(f"{alphabet}{seed}")
+        return " ".join("".join(rng.choices(alphabet, k=rng.randint(2, 7))) for _ in range(80))
+
+    rows = [(text(letters[lang], i), lang) for lang in letters for i in range(60)]
+    rows += [(text(letters["en"], 99), "de"), (text("".join(letters.values()), 1), "fr"), (text(letters["de"], 99), None), ("12 !", "en")]
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate(rows)], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect()}
+    assert got == {i: lang for i, (_, lang) in enumerate(rows[:180])} | {180: "en", 181: "fr", 182: "de"}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, texts = random.Random(5), []
     for group in range(6):
