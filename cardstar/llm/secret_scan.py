@@ -108,12 +108,14 @@ def secrets(docs: DataFrame, forest: RandomForestClassificationModel, path: str
 
 def without_secrets(docs: DataFrame, forest: RandomForestClassificationModel, **options) -> DataFrame:
     """All rows of ``docs``, with every secret in ``text`` replaced and ``n_chars`` counted anew."""
-    found = secrets(docs.where("doc_id is not null"), forest, **options)
+    # The key is the row's own content, so rows without an id are cleaned too.
+    key = F.xxhash64("doc_id", "text")
+    found = secrets(docs.withColumn("doc_id", key), forest, **options).withColumnRenamed("doc_id", "_row")
     # A secret that holds another is replaced first.
     longest = F.expr("array_sort(collect_set(secret), (a, b) -> if(length(a) = length(b), if(a < b, -1, if(a > b, 1, 0)), length(b) - length(a)))")
-    found = reliable_checkpoint(found.groupBy("doc_id").agg(longest.alias("_secrets")))
+    found = reliable_checkpoint(found.groupBy("_row").agg(longest.alias("_secrets")))
     cleaned = F.expr(f"aggregate(_secrets, text, (t, s) -> replace(t, s, '{REMOVED}'))")
-    joined = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(cleaned))
+    joined = docs.withColumn("_row", key).join(found, "_row", "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(cleaned))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return joined.select(*docs.columns)

@@ -71,13 +71,13 @@ def test_extraction_skips_noise_by_whole_class_names():
 def test_secrets_are_found_and_replaced(spark):
     # Made-up credentials.
     key, secret = "AKIA" + "Q7XW2N5RT4KD6LPM", "9f3b61c0d7e24a58bb"
-    docs = _docs(spark, [(1, f"use {key} now"), (2, f"then password={secret} and {secret}"), (3, "commit 4785380592391139 is an ordinary number"), (4, None), (5, ""), (None, "a")])
+    docs = _docs(spark, [(1, f"use {key} now"), (2, f"then password={secret} and {secret}"), (3, "commit 4785380592391139 is an ordinary number"), (4, None), (5, ""), (None, f"a {key}")])
     forest = secret_scan.train(spark, secret_findings.labelled_findings(1000))
     assert {(r["doc_id"], r["secret"]) for r in secret_scan.secrets(docs, forest).collect()} >= {(1, key), (2, secret)}
     cleaned = secret_scan.without_secrets(docs, forest)
     assert cleaned.columns == docs.columns
     texts = {r["doc_id"]: r["text"] for r in cleaned.collect()}
-    assert texts == {1: "use [removed] now", 2: "then password=[removed] and [removed]", 3: "commit 4785380592391139 is an ordinary number", 4: None, 5: "", None: "a"}
+    assert texts == {1: "use [removed] now", 2: "then password=[removed] and [removed]", 3: "commit 4785380592391139 is an ordinary number", 4: None, 5: "", None: "a [removed]"}
 
 
 def test_short_passwords_with_symbols_are_found(spark):
