@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstar.llm import bpe, decontamination, extraction, language, near_duplicates, secret_findings, secret_scan, url_rules, warc
+from cardstar.llm import bpe, decontamination, extraction, language, near_duplicates, quality, secret_findings, secret_scan, url_rules, warc
 from cardstar.session import shared_scratch
 
 URL_RULES = [
@@ -22,6 +22,10 @@ URL_RULES = [
 ]
 #: Documents whose hash leaves this remainder are held out from training.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
+#: The same for the labels of quality.
+QUALITY_HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
+#: Texts with at least this chance of being good are kept.
+GOOD_ENOUGH = 0.3
 
 
 #: Rows that a Python worker gets at once; texts are much longer than the rows that Spark's default suits.
@@ -83,3 +87,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near-duplicates of every document."""
     return near_duplicates.near_duplicates(table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each document is good, learned from labelled ones; held-out documents measure the accuracy."""
+    documents, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    learned = documents.select("doc_id", "text").where(f"NOT {QUALITY_HELD_OUT}").join(labels.select("doc_id", "quality"), "doc_id")
+    score = quality.quality_of(quality.train(learned)).alias("score")
+    scored = documents.select("doc_id", F.expr(QUALITY_HELD_OUT).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))
