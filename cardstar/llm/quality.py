@@ -3,7 +3,7 @@
 A text is the set of its n-grams: one to three characters as written, and words
 said three times or more in a row.  Each n-gram is scaled by the logarithm of how
 much more often it occurs in good texts than in bad ones, counted over all
-labelled texts.  A linear machine with hinge loss is then fitted on a bounded
+texts given for training.  A linear machine with hinge loss is then fitted on a bounded
 sample by dual coordinate descent, and its margins are turned into probabilities
 on a part of the sample that it has not seen.
 """
@@ -54,6 +54,21 @@ def ngrams(text: str | None) -> np.ndarray:
     return np.flatnonzero(seen)
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, per_label: int = 10_000) -> DataFrame:
+    """(text, quality) of about ``per_label`` documents of each label, or of all if there are fewer.
+
+    They are those whose id has a hash under a limit.  They are chosen among the
+    labels, which are small, and sent to the documents; so no text is shuffled.
+    """
+    rows = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
+    sizes = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    chosen = F.lit(False)
+    for label, size in sizes.items():
+        chosen |= (F.col("quality") == label) & (part < min(1 << 30, (per_label << 30) // size))
+    return documents.select("doc_id", "text").join(F.broadcast(rows.where(chosen)), "doc_id").select("text", "quality")
+
+
 def _ratios(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Log-count ratio of each n-gram, and the number of texts with label 0 and 1; all rows count."""
 

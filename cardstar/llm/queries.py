@@ -92,7 +92,7 @@ def duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Chance that each document is good, learned from labelled ones; held-out documents measure the accuracy."""
     documents, labels = table(spark, root, "documents"), table(spark, root, "labels")
-    learned = documents.select("doc_id", "text").where(f"NOT {QUALITY_HELD_OUT}").join(labels.select("doc_id", "quality"), "doc_id")
+    learned = quality.labelled_texts(documents, labels.where(f"NOT {QUALITY_HELD_OUT}"))
     score = quality.quality_of(quality.train(learned)).alias("score")
     scored = documents.select("doc_id", F.expr(QUALITY_HELD_OUT).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= GOOD_ENOUGH).cast("int"))

@@ -95,6 +95,16 @@ def test_quality_of_texts_not_seen(spark):
         assert len(alike) == 1 and 0 < alike.pop() < 1
 
 
+def test_labelled_texts_are_a_bounded_sample(spark):
+    documents = spark.range(4000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "1 AS quality")
+    labels = spark.range(3000).selectExpr("id AS doc_id", "cast(if(id % 10 = 0, 0, if(id % 10 = 1, NULL, 1)) AS int) AS quality", "id AS text")
+    whole = {(r["text"], r["quality"]) for r in quality.labelled_texts(documents, labels).collect()}
+    assert whole == {(f"text {i}", int(i % 10 > 0)) for i in range(3000) if i % 10 != 1}
+    some = quality.labelled_texts(documents, labels, per_label=200).groupBy("quality").count().collect()
+    assert all(130 < r["count"] < 270 for r in some) and len(some) == 2
+    assert quality.labelled_texts(documents, labels.limit(0)).count() == 0
+
+
 def _plain_negatives(rows, anchors, least):
     found = set()
     for a, label, vector in rows:
