@@ -14,29 +14,34 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cardstar.operators import (
+    activity,
     analytics,
     cleaning,
     extras,
+    formats,
     graph,
     inference,
+    installments,
     quality,
     reports,
+    sharing,
     sketches,
     star,
     statements,
 )
 from cardstar.plans import full_load as full_load_plan
-from cardstar.plans import incremental
+from cardstar.plans import incremental, repair
 from cardstar.schema import LINES_SCHEMA, MANIFEST_SCHEMA, RAW_COLUMNS
-from cardstar.sources import landing
 from cardstar.session import shared_scratch
+from cardstar.sources import landing, store, versions
 from cardstar.streaming import deliveries as stream
-from cardstar.sources.warehouse import Warehouse, read_table, read_warehouse, table_path
+from cardstar.sources.warehouse import Warehouse, read_table, read_warehouse
+from cardstar.sources.versions import table_path
 
 
 def statement_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    files = spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(root, "statement_files"))
-    lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(root, "statement_lines"))
+    files = spark.read.schema(MANIFEST_SCHEMA).parquet(table_path(spark, root, "statement_files"))
+    lines = spark.read.schema(LINES_SCHEMA).parquet(table_path(spark, root, "statement_lines"))
     return files, lines
 
 
@@ -209,8 +214,9 @@ def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_full_load(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Reload the warehouse from the current deliveries and return the new fact.
 
-    Writes the five tables under ``output_root``, by default a new folder
-    under the session's shared checkpoint folder.
+    Publishes the five tables as a new version of the warehouse under
+    ``output_root``, by default a new folder under the session's shared
+    checkpoint folder.
     """
     files, lines = statement_tables(spark, root)
     output_root = output_root or shared_scratch(spark, "warehouse")
@@ -234,14 +240,40 @@ DEFAULT_SINCE = "1970-01-01 00:00:00"
 def warehouse_incremental_merge(spark: SparkSession, root: str, since: str = DEFAULT_SINCE, output_root: str | None = None) -> DataFrame:
     """Merge the deliveries received after ``since`` and return the appended fact rows.
 
-    The new rows of every table are written under ``output_root``, by default a
-    new folder under the shared checkpoint folder, with their number in
-    ``cargas``.  Pass a warehouse's own folder as both roots to append in place.
+    They become part of a new version of the warehouse under ``output_root``, by
+    default a new folder under the shared checkpoint folder.  Pass a warehouse's
+    own folder as both roots to append in place.
     """
     files, lines = statement_tables(spark, root)
     output_root = output_root or shared_scratch(spark, "merge")
-    incremental.merge_into(spark, files, lines, root, since, output_root)
-    return incremental.merged_rows(spark, output_root, "fato_transacao", since)
+    return incremental.merge_into(spark, files, lines, root, since, output_root).fato_transacao
+
+
+def warehouse_versions(spark: SparkSession, root: str, output_root: str | None = None, return_to: int | None = None) -> DataFrame:
+    """Publish a full load beside the stored warehouse and compare the versions.
+
+    Version 1 is the warehouse at ``root``, version 2 the load.  ``return_to``
+    makes one of them current afterwards.  The versions are kept under
+    ``output_root``, by default a new folder under the shared checkpoint folder.
+    """
+    output_root = output_root or shared_scratch(spark, "versions")
+    if output_root != root and versions.read_version(spark, output_root) is None:
+        versions.publish(spark, output_root, versions.begin(spark, output_root), versions.stored_tables(spark, root))
+    full_load_plan.full_load(*statement_tables(spark, root), output_root)
+    if return_to:
+        versions.make_current(spark, output_root, return_to)
+    return quality.version_totals(spark, output_root)
+
+
+def warehouse_repair(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Merge dimension rows stored twice, repoint the fact, and put orphaned fact rows in quarantine; returns the repaired fact.
+
+    The repaired warehouse is a new version under ``output_root``, by default a
+    new folder under the shared checkpoint folder.
+    """
+    output_root = output_root or shared_scratch(spark, "repair")
+    repair.repair_warehouse(spark, root, None if output_root == root else output_root)
+    return read_table(spark, output_root, "fato_transacao")
 
 
 # Checks of the stored warehouse ---------------------------------------------
@@ -420,7 +452,7 @@ def recurring_charges(spark: SparkSession, root: str) -> DataFrame:
 
 def subscription_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Subscriptions whose monthly price changed, with both prices and the first month of the new one."""
-    international = spark.read.parquet(table_path(root, "fato_internacional"))
+    international = spark.read.parquet(table_path(spark, root, "fato_internacional"))
     return analytics.subscription_price_changes(replace(stored_warehouse(spark, root), fato_transacao=international))
 
 
@@ -444,6 +476,18 @@ def approx_merchant_counts(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_merchant_counts(stored_warehouse(spark, root))
 
 
+def active_cards_by_range(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Approximate active and returning cards for every range of purchase months.
+
+    Stores monthly summaries of the fact in ``folder``, by default a new one under
+    the shared checkpoint folder, and answers from these.
+    """
+    folder = folder or shared_scratch(spark, "activity")
+    warehouse = stored_warehouse(spark, root)
+    activity.store_month_summaries(warehouse.fato_transacao, warehouse.dim_data, folder)
+    return activity.active_cards_by_range(spark, folder)
+
+
 def category_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of debits per category."""
     return sketches.category_amount_quantiles(stored_warehouse(spark, root))
@@ -471,7 +515,22 @@ def statement_totals(spark: SparkSession, root: str) -> DataFrame:
 def installment_commitments(spark: SparkSession, root: str) -> DataFrame:
     """Instalments still to be billed: per account and coming month, how many and how much."""
     files, _ = statement_tables(spark, root)
-    return statements.installment_commitments(files, _cleaned_staging(spark, root))
+    return installments.installment_commitments(files, _cleaned_staging(spark, root))
+
+
+def installment_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Each instalment line with its plan, the instalment before it and how many were skipped."""
+    return installments.installment_chains(_cleaned_staging(spark, root))
+
+
+def field_formats(spark: SparkSession, root: str) -> DataFrame:
+    """Text formats of each raw statement field, with an example, to find those that the cleaning rules don't know."""
+    return formats.field_formats(current_lines(spark, root))
+
+
+def anonymized_statements(spark: SparkSession, root: str, key: str = "chave-de-teste") -> DataFrame:
+    """Cleaned statement lines with holders and cards under pseudonyms; use a secret ``key`` of your own."""
+    return sharing.anonymized_statements(staging(spark, root), key)
 
 
 def statement_balance(spark: SparkSession, root: str) -> DataFrame:
@@ -520,8 +579,8 @@ def category_inference(spark: SparkSession, root: str) -> DataFrame:
 
 def manifest_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The delivery manifest under ``root`` read as a stream."""
-    path = table_path(root, "statement_files")
-    if path.endswith(".parquet") and os.path.isfile(path):
+    path = table_path(spark, root, "statement_files")
+    if store.is_file(spark, path):
         folder, pattern = os.path.split(path)
     else:
         folder, pattern = path, "*.parquet"

@@ -3,8 +3,8 @@
 Order of work, chosen so that a failure leaves the stored warehouse as it
 was: read and check the deliveries; clean every line once and checkpoint
 the result (it feeds four dimensions, the fact and the counts); build the
-dimensions and the fact; run the integrity checks on the new tables; only
-then replace the dimensions, and the fact last.
+dimensions and the fact as a new version; run the integrity checks on the
+tables as stored; only then make that version current, all tables at once.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from cardstar.operators import cleaning, quality, star
 from cardstar.schema import DIM_CARD, DIM_CATEGORY, DIM_DATE, DIM_MERCHANT
 from cardstar.session import reliable_checkpoint
-from cardstar.sources import landing, read_statement_csv
-from cardstar.sources.warehouse import Warehouse, read_warehouse, replace_table
+from cardstar.sources import landing, read_statement_csv, versions
+from cardstar.sources.warehouse import Warehouse, write_warehouse
 
 
 class IntegrityError(RuntimeError):
@@ -30,6 +30,7 @@ class LoadResult:
     warehouse: Warehouse
     lines_read: int
     lines_rejected: int
+    version: int
     violations: dict[str, int]
     row_counts: DataFrame | None = None
     control_totals: DataFrame | None = None
@@ -57,51 +58,43 @@ def build_warehouse(staging: DataFrame) -> Warehouse:
     return Warehouse(dims[DIM_DATE], dims[DIM_CARD], dims[DIM_CATEGORY], dims[DIM_MERCHANT], fact)
 
 
-def load(cleaned: DataFrame) -> LoadResult:
-    """Build and check a new warehouse from cleaned lines, without writing it."""
-    counts = cleaned.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(F.col("data_compra").isNull()).alias("rejected"),
-    ).first()
-    staging = cleaned.where(F.col("data_compra").isNotNull())
-    warehouse = build_warehouse(staging)
-    violations = quality.violation_total(warehouse)
-    return LoadResult(warehouse, counts["read"], counts["rejected"], violations)
+def full_load(files: DataFrame, lines: DataFrame, output_root: str) -> LoadResult:
+    """Publish a load of the current deliveries as a new version of the warehouse under ``output_root``.
 
-
-def full_load(files: DataFrame, lines: DataFrame, output_root: str, load_id: str = "full") -> LoadResult:
-    """Replace the warehouse under ``output_root`` with a load of the current deliveries.
-
-    Raises before writing anything when there is no delivery, a header is
-    invalid or a check finds a violation.  The result carries the lines read
-    and rejected, and row counts, control totals and rows per file of the
-    tables as written; these three are also stored under ``relatorio``.
+    Raises before writing anything when there is no delivery or a header is
+    invalid.  When a check finds a violation it raises too, and the earlier
+    version stays current.  The result carries the lines read and rejected, and
+    row counts, control totals and rows per file of the tables as written; these
+    three are also stored under ``relatorio`` in the version's folder.
     """
-    return _replace_warehouse(cleaned_lines(files, lines), output_root, load_id)
+    return _new_version(cleaned_lines(files, lines), output_root)
 
 
-def folder_load(spark: SparkSession, folder: str, output_root: str, load_id: str = "full") -> LoadResult:
-    """Replace the warehouse under ``output_root`` with the statement CSV files below ``folder``.
+def folder_load(spark: SparkSession, folder: str, output_root: str) -> LoadResult:
+    """Publish a load of the statement CSV files below ``folder`` as ``full_load`` does.
 
-    Every file counts, also those of equal names in different folders.  Raises
-    before writing, and reports, as ``full_load`` does.
+    Every file counts, also those of equal names in different folders.
     """
     cleaned = cleaning.clean_lines(read_statement_csv(spark, folder))
-    return _replace_warehouse(reliable_checkpoint(cleaned.select(*cleaning.STAGING_COLUMNS, *cleaning.LINE_CONTEXT)), output_root, load_id)
-
-
-def _replace_warehouse(cleaned: DataFrame, output_root: str, load_id: str) -> LoadResult:
-    result = load(cleaned)
-    if any(result.violations.values()):
-        raise IntegrityError(f"the new warehouse breaks its rules: {result.violations}")
-    for name, table in result.warehouse.items():
-        replace_table(table, output_root, name, load_id)
-    stored = read_warehouse(cleaned.sparkSession, output_root)
+    return _new_version(reliable_checkpoint(cleaned.select(*cleaning.STAGING_COLUMNS, *cleaning.LINE_CONTEXT)), output_root)
+
+
+def _new_version(cleaned: DataFrame, output_root: str) -> LoadResult:
+    spark = cleaned.sparkSession
+    counts = cleaned.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("data_compra").isNull()).alias("rejected")).first()
+    warehouse = build_warehouse(cleaned.where(F.col("data_compra").isNotNull()))
+    number = versions.begin(spark, output_root)
+    paths, stored = write_warehouse(warehouse, output_root, number)
+    violations = quality.violation_total(stored)
+    if any(violations.values()):
+        raise IntegrityError(f"the new warehouse breaks its rules: {violations}")
+    result = LoadResult(stored, counts["read"], counts["rejected"], number, violations)
     result.row_counts = quality.table_row_counts(stored)
     result.control_totals = quality.control_totals(stored.fato_transacao)
     result.rows_per_file = quality.rows_per_file(stored.fato_transacao)
     for name in ("row_counts", "control_totals", "rows_per_file"):
-        getattr(result, name).write.mode("overwrite").parquet(f"{output_root}/relatorio/{name}")
+        getattr(result, name).write.parquet(f"{versions.folder_of(output_root, number)}/relatorio/{name}")
+    versions.publish(spark, output_root, number, paths)
     return result
 
 

@@ -6,10 +6,10 @@ twice); unseen keys are numbered after the stored maximum in key order;
 fact rows continue the stored fact ids in file and line order.  Stored rows
 are never changed.
 
-Each merge writes into its own ``carga`` partition, named after the
-cutoff, and computes against the stored tables *without* that partition.
-A rerun after a stop therefore sees exactly what the first attempt saw and
-overwrites the same partition with the same rows.
+A merge writes only its new rows, and publishes a version of the warehouse that
+consists of the stored folders and the new one.  After a stop before that, the
+stored version is current and a rerun gives the same rows; after it, the version
+names the merge, which is not repeated.
 """
 
 from __future__ import annotations
@@ -17,18 +17,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cardstar.operators import cleaning, star
 from cardstar.operators.cleaning_sql import CURRENT_LINES_CTE
 from cardstar.operators.numbering import dense_ids, number_rows
-from cardstar.schema import DIM_DATE, FACT, TABLES, WAREHOUSE_TABLES
+from cardstar.schema import DIM_DATE, FACT, WAREHOUSE_TABLES
 from cardstar.session import reliable_checkpoint
-from cardstar.sources import landing
-from cardstar.sources.warehouse import LOAD_COLUMN, Warehouse, conform, table_path, write_table
+from cardstar.sources import landing, versions
+from cardstar.sources.warehouse import Warehouse, conform, read_folder, read_warehouse, write_warehouse
 
 
 @dataclass
@@ -41,7 +39,7 @@ class MergeResult:
 
 
 def load_id(since: datetime | str) -> str:
-    """Partition name of the merge of deliveries after ``since``."""
+    """Name of the merge of deliveries after ``since``."""
     text = since.isoformat() if isinstance(since, datetime) else str(since)
     return "desde-" + "".join(ch if ch.isalnum() else "-" for ch in text)
 
@@ -78,53 +76,32 @@ def merge(files: DataFrame, lines: DataFrame, stored: Warehouse, since: datetime
         lookups[table] = lookup.unionByName(added.select(sk, *keys))
     keyed = star.attach_keys(staging, lookups, "inner")
     start = _max_id(stored.fato_transacao, "id_transacao") + 1
-    numbered = number_rows(keyed, star.FACT_ORDER, "id_transacao", start=start)
+    numbered = number_rows(keyed.select(*star.FACT_PARTS), star.FACT_ORDER, "id_transacao", start=start)
     new_rows[FACT] = conform(numbered, FACT)
     return MergeResult(new_rows)
 
 
-def stored_without(spark: SparkSession, root: str, load: str) -> Warehouse:
-    """The stored warehouse as it was before the load ``load``."""
-    frames = []
-    for name in WAREHOUSE_TABLES:
-        df = spark.read.parquet(table_path(root, name))
-        if LOAD_COLUMN in df.columns:
-            df = df.where(F.col(LOAD_COLUMN) != load)
-        frames.append(conform(df, name))
-    return Warehouse(*frames)
-
-
-def merged_rows(spark: SparkSession, root: str, name: str, since: datetime | str) -> DataFrame:
-    """Rows of one table that the merge of deliveries after ``since`` has written; there may be none."""
-    schema = StructType([*TABLES[name].schema.fields, StructField(LOAD_COLUMN, StringType())])
-    stored = spark.read.schema(schema).parquet(f"{root}/{name}")
-    return conform(stored.where(F.col(LOAD_COLUMN) == load_id(since)), name)
-
-
 def merge_into(
     spark: SparkSession, files: DataFrame, lines: DataFrame, root: str, since: datetime | str, output: str | None = None
-) -> dict[str, int]:
-    """Append the merge of deliveries after ``since`` to the warehouse at ``root``.
+) -> Warehouse:
+    """Append the merge of deliveries after ``since`` to the warehouse at ``root``, and return its new rows as stored.
 
-    With ``output``, the new rows go to tables there and ``root`` is only read.
-    Dimensions are written first, the fact last, then the number of new rows
-    of each table as ``cargas``.  A merge that has got so far is not repeated,
-    because later merges may use its ids.  Returns the new rows per table.
+    With ``output``, the new rows and the new version go there and ``root`` is
+    only read.  A merge that the current version contains is not repeated,
+    because later merges may use its ids.
     """
     load, target = load_id(since), output or root
-    report = f"{target}/cargas/{LOAD_COLUMN}={load}"
-    try:
-        return {r["tabela"]: r["qtd_novas"] for r in spark.read.parquet(report).collect()}
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-    result = merge(files, lines, stored_without(spark, root, load), since)
-    counts = {}
-    for name in WAREHOUSE_TABLES:
-        write_table(result.new_rows[name], target, name, load)
-        counts[name] = merged_rows(spark, target, name, since).count()
-    spark.createDataFrame(list(counts.items()), "tabela string, qtd_novas long").coalesce(1).write.parquet(report)
-    return counts
+    current = versions.read_version(spark, target)
+    if current is None or load not in current.loads:
+        result = merge(files, lines, read_warehouse(spark, root), since)
+        number = versions.begin(spark, target)
+        before = versions.read_version(spark, root)
+        paths, added = write_warehouse(Warehouse(*[result.new_rows[name] for name in WAREHOUSE_TABLES]), target, number)
+        tables = {name: [*earlier, *paths[name]] for name, earlier in versions.stored_tables(spark, root).items()}
+        loads = {load: {"versao": number, "linhas": {name: rows.count() for name, rows in added.items()}}}
+        versions.publish(spark, target, number, tables, (before.loads if before else {}) | loads)
+        return added
+    return read_folder(spark, versions.folder_of(target, current.loads[load]["versao"]))
 
 
 def _merge_sql(since: str) -> str:

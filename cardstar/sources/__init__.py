@@ -10,7 +10,7 @@ from cardstar.sources.landing import (
     unique_deliveries,
 )
 from cardstar.sources.statement_csv import read_statement_csv
-from cardstar.sources.warehouse import Warehouse, read_table, read_warehouse, replace_table, write_table
+from cardstar.sources.warehouse import Warehouse, read_table, read_warehouse, write_warehouse
 
 __all__ = [
     "InvalidHeaderError",
@@ -22,8 +22,7 @@ __all__ = [
     "read_statement_csv",
     "read_table",
     "read_warehouse",
-    "replace_table",
     "statement_scan",
     "unique_deliveries",
-    "write_table",
+    "write_warehouse",
 ]

@@ -1,9 +1,6 @@
-"""Stored warehouse tables: one Parquet directory per table under a root.
+"""Stored warehouse tables: Parquet folders, read and written as whole versions.
 
-A full load overwrites every table.  An incremental merge appends into a
-``carga=<load id>`` partition; rerunning the same load overwrites only its
-own partition, which makes a retried merge leave the same tables as one
-uninterrupted run.
+See ``cardstar.sources.versions`` for how they are stored.
 """
 
 from __future__ import annotations
@@ -14,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardstar.schema import DIM_CARD, DIM_CATEGORY, DIM_DATE, DIM_MERCHANT, FACT, TABLES
-
-LOAD_COLUMN = "carga"
+from cardstar.schema import TABLES, WAREHOUSE_TABLES
+from cardstar.sources import versions
 
 
 @dataclass
@@ -33,25 +29,23 @@ class Warehouse:
         return getattr(self, name)
 
     def items(self):
-        return [(name, self.table(name)) for name in (DIM_DATE, DIM_CARD, DIM_CATEGORY, DIM_MERCHANT, FACT)]
+        return [(name, self.table(name)) for name in WAREHOUSE_TABLES]
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a table: ``<root>/<name>.parquet`` when it exists, else ``<root>/<name>``."""
-    file_form = os.path.join(root, f"{name}.parquet")
-    if "://" not in root and not os.path.exists(file_form):
-        return os.path.join(root, name)
-    return file_form
+def _read(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    spec = TABLES[name]
+    return spark.read.schema(spec.schema).parquet(*paths).select(*spec.column_names)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored table with its declared columns and types (load partitions dropped)."""
-    spec = TABLES[name]
-    return spark.read.schema(spec.schema).parquet(table_path(root, name)).select(*spec.column_names)
+    """One table of the current version with its declared columns and types."""
+    return _read(spark, name, versions.stored_tables(spark, root)[name])
 
 
-def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(*[read_table(spark, root, name) for name in (DIM_DATE, DIM_CARD, DIM_CATEGORY, DIM_MERCHANT, FACT)])
+def read_warehouse(spark: SparkSession, root: str, version: int | None = None) -> Warehouse:
+    """All tables of one version, by default the current one; loads that end later don't change what it reads."""
+    paths = versions.stored_tables(spark, root, version)
+    return Warehouse(*[_read(spark, name, paths[name]) for name in WAREHOUSE_TABLES])
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -59,27 +53,18 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in TABLES[name].columns])
 
 
-def write_table(df: DataFrame, root: str, name: str, load_id: str, mode: str = "overwrite") -> None:
-    """Write one table into its ``carga=<load_id>`` partition.
-
-    ``overwrite`` with dynamic partition overwrite replaces only that
-    load's partition, so other loads stay as they are.
-    """
-    out = conform(df, name).withColumn(LOAD_COLUMN, F.lit(load_id))
-    (
-        out.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(os.path.join(root, name))
-    )
+def write_warehouse(warehouse: Warehouse, root: str, number: int) -> tuple[dict[str, list[str]], Warehouse]:
+    """Write the tables of version ``number``, which is not current yet, and return their folders and the tables as stored."""
+    spark, paths = warehouse.fato_transacao.sparkSession, {}
+    for name, table in warehouse.items():
+        paths[name] = [os.path.join(versions.folder_of(root, number), name)]
+        conform(table, name).write.parquet(paths[name][0])
+    return paths, read_folder(spark, versions.folder_of(root, number))
 
 
-def replace_table(df: DataFrame, root: str, name: str, load_id: str) -> None:
-    """Replace a table's whole contents with one load."""
-    out = conform(df, name).withColumn(LOAD_COLUMN, F.lit(load_id))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        LOAD_COLUMN
-    ).parquet(os.path.join(root, name))
+def read_folder(spark: SparkSession, folder: str) -> Warehouse:
+    """The tables that one load has written into ``folder``."""
+    return Warehouse(*[_read(spark, name, [os.path.join(folder, name)]) for name in WAREHOUSE_TABLES])
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict, mode: str = "append") -> None:

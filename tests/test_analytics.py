@@ -10,7 +10,7 @@ import pytest
 from conftest import assert_same, duck_rows, rows_of
 
 from cardstar import jobs
-from cardstar.operators import analytics, statements
+from cardstar.operators import analytics, installments, statements
 from cardstar.sources.warehouse import Warehouse
 
 CASES = [
@@ -33,7 +33,8 @@ CASES = [
     ("late_line_report", statements.LATE_LINE_REPORT_SQL),
     ("statement_totals", statements.STATEMENT_TOTALS_SQL),
     ("statement_balance", statements.STATEMENT_BALANCE_SQL),
-    ("installment_commitments", statements.INSTALLMENT_COMMITMENTS_SQL),
+    ("installment_commitments", installments.INSTALLMENT_COMMITMENTS_SQL),
+    ("installment_chains", installments.INSTALLMENT_CHAINS_SQL),
     ("redelivery_changes", statements.REDELIVERY_CHANGES_SQL),
 ]
 

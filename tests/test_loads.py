@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from cardstar.operators import quality
 from cardstar.plans import full_load, incremental
 from cardstar.schema import STANDARD_HEADER, WAREHOUSE_TABLES
-from cardstar.sources import landing
-from cardstar.sources.warehouse import LOAD_COLUMN, read_warehouse
+from cardstar.sources import landing, versions
+from cardstar.sources.warehouse import read_warehouse
 
 
 def _tables(spark, root):
@@ -23,13 +23,14 @@ def _tables(spark, root):
 
 
 def _snapshot(spark, root):
-    return {name: rows_of(spark.read.parquet(os.path.join(root, name))) for name in WAREHOUSE_TABLES}
+    return {name: rows_of(table) for name, table in read_warehouse(spark, root).items()}
 
 
-def test_full_load_then_merge(spark, small_root):
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_full_load_then_merge(spark, small_root, scheme):
     files, lines = _tables(spark, small_root)
     cutoff = files.agg(F.percentile_approx("recebido_em", 0.5).alias("t")).first()["t"]
-    out = tempfile.mkdtemp(prefix="cardstar-wh-")
+    out = scheme + tempfile.mkdtemp(prefix="cardstar-wh-")
 
     before_cutoff = files.where(F.col("recebido_em") <= F.lit(cutoff))
     result = full_load.full_load(before_cutoff, lines, out)
@@ -41,12 +42,11 @@ def test_full_load_then_merge(spark, small_root):
     assert sum(r["qtd"] for r in result.rows_per_file.collect()) == loaded
     stored = _snapshot(spark, out)
 
-    counts = incremental.merge_into(spark, files, lines, out, cutoff)
+    added = {name: rows_of(table) for name, table in incremental.merge_into(spark, files, lines, out, cutoff).items()}
     after = _snapshot(spark, out)
     for name in WAREHOUSE_TABLES:
-        kept = spark.read.parquet(os.path.join(out, name)).where(F.col(LOAD_COLUMN) == "full")
-        assert rows_of(kept) == stored[name], f"{name} changed"
-        assert sum(after[name].values()) == sum(stored[name].values()) + counts[name]
+        assert after[name] == stored[name] + added[name]
+    assert {name: rows_of(table) for name, table in read_warehouse(spark, out, 1).items()} == stored
 
     wh = read_warehouse(spark, out)
     assert quality.check_unique_keys(wh).count() == 0
@@ -58,10 +58,11 @@ def test_full_load_then_merge(spark, small_root):
     expected_new = landing.current_lines(new, lines, check=False).where(
         F.col("data_de_compra").isNotNull()
     )
-    assert counts["fato_transacao"] <= expected_new.count()
+    assert 0 < sum(added["fato_transacao"].values()) <= expected_new.count()
 
-    incremental.merge_into(spark, files, lines, out, cutoff)
+    again = incremental.merge_into(spark, files, lines, out, cutoff)
     assert _snapshot(spark, out) == after
+    assert {name: rows_of(table) for name, table in again.items()} == added
 
 
 def test_full_load_fails_without_deliveries(spark, small_root):
@@ -114,3 +115,130 @@ def test_folder_of_statements(spark):
     with pytest.raises(Exception, match="invalid statement header"):
         full_load.folder_load(spark, folder, out)
     assert read_warehouse(spark, out).fato_transacao.count() == 3
+
+
+def _stored_plainly(spark, small_root):
+    """A writable copy of the sample warehouse, with tables stored as ``<name>.parquet``."""
+    root = tempfile.mkdtemp(prefix="cardstar-plain-")
+    for name, table in read_warehouse(spark, small_root).items():
+        table.coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("step", ["write_warehouse", "violations", "report", "publish"])
+def test_a_stopped_load_leaves_the_old_warehouse(spark, small_root, monkeypatch, step):
+    files, lines = _tables(spark, small_root)
+    root = _stored_plainly(spark, small_root)
+    old = _snapshot(spark, root)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        if step == "write_warehouse":
+            written = []
+
+            def stop_at_third(df, name):
+                written.append(name)
+                return stop() if len(written) == 3 else df
+
+            patch.setattr("cardstar.sources.warehouse.conform", stop_at_third)
+        elif step == "violations":
+            patch.setattr(quality, "violation_total", lambda _: {"unique_keys": 1})
+        elif step == "report":
+            patch.setattr(quality, "rows_per_file", stop)
+        else:
+            # The first call registers the old tables.
+            publish, calls = versions.publish, []
+            patch.setattr(versions, "publish", lambda *args: publish(*args) if not calls and not calls.append(1) else stop())
+        with pytest.raises((RuntimeError, full_load.IntegrityError)):
+            full_load.full_load(files, lines, root)
+    assert _snapshot(spark, root) == old
+
+    version = full_load.full_load(files, lines, root).version
+    new = _snapshot(spark, root)
+    assert new != old and versions.numbers(spark, root) == [1, version]
+    versions.make_current(spark, root, 1)
+    assert _snapshot(spark, root) == old
+    versions.make_current(spark, root, version)
+    assert _snapshot(spark, root) == new
+    with pytest.raises(ValueError):
+        versions.make_current(spark, root, version + 7)
+
+
+def test_merge_into_tables_stored_as_files(spark, small_root):
+    files, lines = _tables(spark, small_root)
+    root = _stored_plainly(spark, small_root)
+    old = _snapshot(spark, root)
+    added = incremental.merge_into(spark, files, lines, root, "1970-01-01 00:00:00")
+    assert _snapshot(spark, root) == {name: old[name] + rows_of(rows) for name, rows in added.items()}
+
+
+def test_versions_of_the_sample(spark, small_root):
+    from cardstar import jobs
+
+    out = tempfile.mkdtemp(prefix="cardstar-versions-")
+    rows = {(r["versao"], r["tabela"]): r for r in jobs.warehouse_versions(spark, small_root, out, return_to=1).collect()}
+    assert len(rows) == 10 and all(r["atual"] == (number == 1) for (number, _), r in rows.items())
+    for number, warehouse in ((1, read_warehouse(spark, small_root)), (2, read_warehouse(spark, out, 2))):
+        for name, table in warehouse.items():
+            total = table.agg(F.sum("valor_brl")).first()[0] if name == "fato_transacao" else None
+            assert (rows[number, name]["qtd_linhas"], rows[number, name]["total_brl"]) == (table.count(), total)
+
+
+def _small_warehouse(spark, root):
+    """Tables made up for the repair: names stored twice, an unused row, and orphans, one beyond the int range."""
+    day, amounts = "CAST('2024-03-05' AS DATE)", "CAST(10.5 AS DECIMAL(12,2)), CAST(0 AS DECIMAL(12,2)), CAST(0 AS DECIMAL(8,4)), 'Única', 1, 1, 'Fatura_2024-04-20.csv'"
+    rows = {
+        "dim_data": f"(4, {day}, 5, 3, 1, 2024, 1, 'Terça-feira', 'Março'), (2, {day}, 5, 3, 1, 2024, 1, 'Terça-feira', 'Março')",
+        "dim_titular": "(10, 'ANA', '0001'), (11, 'ANA', '0002'), (12, 'ANA', '0001'), (13, 'ana', '0001')",
+        "dim_categoria": "(1, 'Bar'), (2, 'Mercado')",
+        "dim_estabelecimento": "(7, 'X'), (5, 'X'), (6, 'X'), (8, 'unused')",
+        "fato_transacao": ", ".join(
+            f"({i}, {date}, {card}, {category}, {merchant}, {amounts})"
+            for i, date, card, category, merchant in
+            [(1, 4, 12, 1, 7), (2, 4, 12, 1, 7), (3, 2, 13, 2, 5), (4, 9, 10, 1, 5_000_000_000), (5, 2, 11, 3, 6)]
+        ),
+    }
+    for name, values in rows.items():
+        columns = ", ".join(_columns(name))
+        spark.sql(f"SELECT * FROM VALUES {values} AS t({columns})").write.parquet(os.path.join(root, name))
+
+
+def _columns(name):
+    from cardstar.schema import TABLES
+
+    return TABLES[name].column_names
+
+
+def test_repair(spark):
+    from cardstar.plans.repair import repair_warehouse
+
+    root = tempfile.mkdtemp(prefix="cardstar-repair-")
+    _small_warehouse(spark, root)
+    orphans = quality.check_foreign_keys(read_warehouse(spark, root))
+    assert {tuple(r) for r in orphans.collect()} == {(4, "id_data", 9), (4, "id_estabelecimento", 5_000_000_000), (5, "id_categoria", 3)}
+    assert dict(orphans.dtypes)["valor_id"] == "bigint"
+
+    number = repair_warehouse(spark, root)
+    repaired = read_warehouse(spark, root)
+    ids = ["id_transacao", "id_data", "id_titular", "id_categoria", "id_estabelecimento"]
+    assert {tuple(r) for r in repaired.fato_transacao.select(*ids).collect()} == {(1, 2, 10, 1, 5), (2, 2, 10, 1, 5), (3, 2, 13, 2, 5)}
+    assert {name: sorted(r[0] for r in table.collect()) for name, table in repaired.items() if name != "fato_transacao"} == {
+        "dim_data": [2], "dim_titular": [10, 11, 13], "dim_categoria": [1, 2], "dim_estabelecimento": [5, 8]
+    }
+    folder = versions.folder_of(root, number)
+    quarantine = spark.read.parquet(f"{folder}/quarentena").select("id_transacao", "id_data", "colunas_sem_registro").collect()
+    assert {(r[0], r[1], tuple(r[2])) for r in quarantine} == {(4, 9, ("id_data", "id_estabelecimento")), (5, 2, ("id_categoria",))}
+    report = {r["tabela"]: r["qtd_linhas"] for r in spark.read.parquet(f"{folder}/relatorio/reparo").collect()}
+    assert report == {"fato_transacao": 2, "dim_data": 1, "dim_titular": 1, "dim_categoria": 0, "dim_estabelecimento": 2}
+    assert repair_warehouse(spark, root) is None and versions.read_version(spark, root).number == number
+
+
+def test_repair_matches_sql(spark, mid_root):
+    from conftest import assert_same, duck_rows
+
+    from cardstar import jobs
+    from cardstar.plans.repair import WAREHOUSE_REPAIR_SQL
+
+    assert_same(rows_of(jobs.warehouse_repair(spark, mid_root)), duck_rows(WAREHOUSE_REPAIR_SQL, mid_root))
