@@ -11,7 +11,8 @@ Registers are banded into buckets.  A bucket does not give all its pairs but
 the spanning tree of its most similar ones, which connects whatever links
 connect; the tree's edges are then compared exactly, shingle by shingle.
 Estimates can mislead a tree, so buckets that still hold several classes are
-searched once more, for every link between two classes.  Copies are collapsed
+searched once more, for every link between two classes: registers name the
+documents that may have one, and these are compared exactly.  Copies are collapsed
 before all this.  A very large bucket is dealt out in blocks, so no task holds
 a whole group.
 """
@@ -257,6 +258,26 @@ def _cells(members: DataFrame, block: int) -> DataFrame:
     return dealt.select("bucket", "band", "doc_id", "class_id", F.inline(met))
 
 
+def _with_likely_partner(cells: DataFrame, least: float) -> DataFrame:
+    """The rows of ``cells`` whose registers resemble those of a document of another class in their cell."""
+    columns = [c for c in cells.columns if c != "registers"]
+
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame, starts in _whole_groups(batches, ["bucket", "x", "y"]):
+            registers = np.frombuffer(b"".join(frame["registers"]), np.uint8).reshape(len(frame), -1)
+            named, found = frame["class_id"].to_numpy(), np.zeros(len(frame), bool)
+            for start, end in zip(starts, [*starts[1:], len(frame)]):
+                for i in range(start, end - 1):
+                    other = np.flatnonzero(named[i + 1 : end] != named[i]) + i + 1
+                    alike = other[(registers[other] == registers[i]).mean(axis=1) >= least]
+                    found[alike] = True
+                    found[i] |= len(alike) > 0
+            yield frame.loc[found, columns]
+
+    dealt = cells.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
+    return dealt.mapInPandas(likely, dealt.select(columns).schema)
+
+
 def _links_between_classes(cells: DataFrame, similarity: float, least: float) -> DataFrame:
     """Pairs (a, b) of classes that a link connects, from cells with the sketches of their documents.
 
@@ -324,7 +345,9 @@ def near_duplicates(
         links = keep(compared.select("a", "b", _similarity("left", "right").alias("similarity")).where(F.col("similarity") >= similarity))
         labels = connected_components(links, "a", "b").toDF("doc_id", "label")
         classed = members.join(labels, "doc_id", "left").select("bucket", "band", "doc_id", F.coalesce("label", "doc_id").alias("class_id"))
-        cells = keep(_cells(classed, block)).join(sketches.select("doc_id", "bands", "registers", "shingles"), "doc_id")
+        # Registers are short: they tell which documents are worth sending with all their shingles.
+        likely = keep(_with_likely_partner(keep(_cells(classed, block)).join(sketches.select("doc_id", "registers"), "doc_id"), least))
+        cells = likely.join(keep(sketches.join(likely.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "bands", "registers", "shingles")), "doc_id")
         merged = connected_components(keep(_links_between_classes(cells, similarity, least)), "a", "b").toDF("class_id", "merged")
         classes = firsts.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select("content", F.coalesce("label", "first").alias("class_id"))
         classes = reliable_checkpoint(classes.join(merged, "class_id", "left").select("content", F.coalesce("merged", "class_id").alias("class_id")))
