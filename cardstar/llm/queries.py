@@ -28,13 +28,14 @@ QUALITY_HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
 GOOD_ENOUGH = 0.3
 
 
-#: Rows that a Python worker gets at once; texts are much longer than the rows that Spark's default suits.
-TEXTS_AT_ONCE = 1000
+#: Rows that are read, and that a Python worker gets, at once; texts are much longer than the rows that Spark's defaults suit.
+TEXTS_AT_ONCE = 256
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the folder.  Lowers the session's Arrow batches to 1,000 rows, which bounds the workers' memory."""
+    """A table of the folder.  Makes the session read Parquet and fill Arrow batches a few rows at a time, which bounds the memory of long texts."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", TEXTS_AT_ONCE)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
