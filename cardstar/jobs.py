@@ -31,6 +31,7 @@ from cardstar.operators import (
 )
 from cardstar.plans import full_load as full_load_plan
 from cardstar.plans import incremental, repair
+from cardstar.plans import report_pack as packs
 from cardstar.schema import LINES_SCHEMA, MANIFEST_SCHEMA, RAW_COLUMNS
 from cardstar.session import shared_scratch
 from cardstar.sources import landing, store, versions
@@ -387,6 +388,11 @@ def quarterly_category_spend(spark: SparkSession, root: str) -> DataFrame:
     return reports.quarterly_category_spend(stored_warehouse(spark, root))
 
 
+def report_pack(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """All reports of one version of the warehouse, written as tables and returned as one table of figures."""
+    return packs.report_pack(stored_warehouse(spark, root), folder or shared_scratch(spark, "reports"))
+
+
 def warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary of the warehouse: counts, totals, mean debit and date range."""
     return reports.warehouse_summary(stored_warehouse(spark, root))
