@@ -18,6 +18,7 @@ from cardstar.operators import (
     analytics,
     cleaning,
     extras,
+    foreign_tax,
     formats,
     graph,
     inference,
@@ -30,7 +31,7 @@ from cardstar.operators import (
     statements,
 )
 from cardstar.plans import full_load as full_load_plan
-from cardstar.plans import incremental, repair
+from cardstar.plans import incremental, repair, totals_refresh
 from cardstar.plans import report_pack as packs
 from cardstar.schema import LINES_SCHEMA, MANIFEST_SCHEMA, RAW_COLUMNS
 from cardstar.session import shared_scratch
@@ -393,6 +394,16 @@ def report_pack(spark: SparkSession, root: str, folder: str | None = None) -> Da
     return packs.report_pack(stored_warehouse(spark, root), folder or shared_scratch(spark, "reports"))
 
 
+def report_totals_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Monthly, holder and category totals brought up to date with the deliveries that have arrived since the last run.
+
+    The totals are stored in ``folder``, by default a new one under the shared
+    checkpoint folder; pass the same folder again to continue from them.
+    """
+    files, lines = statement_tables(spark, root)
+    return totals_refresh.refresh_totals(spark, files, lines, lambda: stored_warehouse(spark, root), folder or shared_scratch(spark, "totals"))
+
+
 def warehouse_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row summary of the warehouse: counts, totals, mean debit and date range."""
     return reports.warehouse_summary(stored_warehouse(spark, root))
@@ -631,7 +642,18 @@ def bill_payment_split(spark: SparkSession, root: str) -> DataFrame:
 
 def foreign_tax_pairing(spark: SparkSession, root: str) -> DataFrame:
     """Each foreign purchase paired with its tax line in the same statement."""
-    return extras.foreign_tax_pairing(_cleaned_staging(spark, root))
+    return extras.foreign_tax_pairing(_cleaned_staging(spark, root), tax_rates(spark, root))
+
+
+def tax_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Tax rates on foreign purchases, each with the first purchase date it applies to."""
+    return spark.read.parquet(table_path(spark, root, "aliquota_imposto"))
+
+
+def foreign_tax_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each foreign purchase of the international cards with the tax due on its date, its tax line and the difference."""
+    international = spark.read.parquet(table_path(spark, root, "fato_internacional"))
+    return foreign_tax.foreign_tax_audit(international, read_table(spark, root, "dim_data"), tax_rates(spark, root))
 
 
 def merchant_alias_groups(spark: SparkSession, root: str) -> DataFrame:

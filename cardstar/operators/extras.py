@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardstar.functions import month_index, total
 from cardstar.functions.text import OUTER_QUOTES, WHITESPACE
+from cardstar.operators.foreign_tax import rate_by_date
 from cardstar.operators.reports import star
 from cardstar.operators.statements import PAYMENT_TEXT
 from cardstar.schema import AMOUNT, TOTAL
@@ -36,16 +37,12 @@ TAX_TEXT = r"(?i)^IOF\b"
 _PURCHASE_GROUP = ["caminho", "nome_titular", "final_cartao", "data_compra"]
 
 
-#: Share of a foreign purchase's BRL amount that its tax line charges.
-TAX_RATE = "0.0338"
-
-
-def foreign_tax_pairing(staging: DataFrame, rate: str = TAX_RATE) -> DataFrame:
+def foreign_tax_pairing(staging: DataFrame, rates: DataFrame) -> DataFrame:
     """Each foreign purchase with the tax line charged on it in the same statement.
 
     A tax line belongs to a purchase of the same statement, card and date if
-    it is ``rate`` times the purchase's amount, give or take a centavo of
-    rounding.  Equal purchases are paired with equal tax lines in line order,
+    it is the rate in force on that date times the purchase's amount, give or
+    take a centavo of rounding.  ``rates`` has rows (vigente_desde, aliquota).  Equal purchases are paired with equal tax lines in line order,
     and no line is used twice.  Purchases without such a line keep NULL;
     refunds and reversals are no purchases.
     """
@@ -60,9 +57,10 @@ def foreign_tax_pairing(staging: DataFrame, rate: str = TAX_RATE) -> DataFrame:
     taxes = in_order(staging.where(is_tax)).select(
         *_PURCHASE_GROUP, F.col("linha").alias("linha_iof"), F.col("valor_brl").alias("valor_iof"), "_r"
     )
-    due = F.round(F.col("valor_brl") * F.lit(rate).cast("decimal(6,4)"), 2)
+    due = F.round(F.col("valor_brl") * F.col("_aliquota"), 2)
     near = F.explode(F.array(*[(due + F.lit(c).cast("decimal(3,2)")).cast("decimal(12,2)") for c in ("-0.01", "0.00", "0.01")]))
-    fitting = purchases.withColumn("_due", due).withColumn("valor_iof", near).join(
+    by_date = rate_by_date(staging.select("data_compra").distinct(), rates).withColumnRenamed("aliquota", "_aliquota")
+    fitting = purchases.join(by_date, "data_compra").withColumn("_due", due).withColumn("valor_iof", near).join(
         taxes.withColumn("valor_iof", F.col("valor_iof").cast("decimal(12,2)")), [*_PURCHASE_GROUP, "valor_iof", "_r"]
     )
     off = F.abs(F.col("valor_iof") - F.col("_due"))

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from cardstar import jobs
-from cardstar.operators import extras
+from cardstar.operators import extras, foreign_tax
 from cardstar.sources.warehouse import Warehouse, conform
 
 
@@ -90,10 +90,37 @@ def test_tax_pairing_fits_the_rate_and_uses_each_line_once(spark):
         rows, "caminho string, linha int, nome_titular string, final_cartao string, data_compra date, nome_estabelecimento string, "
         "valor_usd decimal(12,2), valor_brl decimal(12,2)",
     )
-    got = {r["linha_compra"]: r["linha_iof"] for r in extras.foreign_tax_pairing(staging).collect()}
+    rates = spark.createDataFrame([(dt.date(2024, 1, 1), Decimal("0.05")), (dt.date(2025, 1, 1), Decimal("0.0338")), (dt.date(2025, 5, 3), Decimal("0.0390"))], "vigente_desde date, aliquota decimal(6,4)")
+    got = {r["linha_compra"]: r["linha_iof"] for r in extras.foreign_tax_pairing(staging, rates).collect()}
     assert got[5] is None and 7 not in got and got[1] == 3
 
 
+def test_tax_audit_pairs_every_line_once(spark):
+    # Purchases made up for the test: (id, card, day, statement, BRL, USD).
+    rows = [
+        (1, 1, 1, "a", "100", "20"), (2, 1, 1, "a", "100", "20"), (3, 1, 1, "a", "5.00", "0"), (4, 1, 1, "a", "5.00", "0"),  # equal purchases
+        (5, 2, 1, "a", "1000", "200"), (6, 2, 1, "a", "200", "40"), (7, 2, 1, "a", "10.00", "0"), (8, 2, 1, "a", "47.00", "0"),  # one odd amount
+        (9, 3, 2, "a", "100", "20"), (10, 3, 2, "b", "4.00", "0"), (11, 3, 1, "a", "4.00", "0"),  # another statement, another day
+        (12, 4, 2, "a", "100", "20"), (13, 4, 2, "a", "4.00", "0"), (14, 4, 2, "a", "90", "0"),  # the rate has changed; a purchase at home
+        (15, 5, 1, "a", "-100", "20"), (16, 6, 3, "a", "100", "20"),  # a reversal; a date before the first rate
+    ]
+    fact = spark.createDataFrame([(i, card, 1, day, path, Decimal(brl), Decimal(usd)) for i, card, day, path, brl, usd in rows],
+        "id_transacao long, id_titular long, id_estabelecimento long, id_data int, arquivo_origem string, valor_brl decimal(12,2), valor_usd decimal(12,2)")
+    dates = spark.createDataFrame([(1, dt.date(2024, 5, 9)), (2, dt.date(2024, 5, 10)), (3, dt.date(2020, 1, 1))], "id_data int, data_compra date")
+    rates = spark.createDataFrame([(dt.date(2023, 1, 1), Decimal("0.05")), (dt.date(2024, 5, 10), Decimal("0.04"))], "vigente_desde date, aliquota decimal(6,4)")
+    got = {r["id_transacao"]: (r["imposto_devido"], r["id_transacao_imposto"], r["diferenca"]) for r in foreign_tax.foreign_tax_audit(fact, dates, rates).collect()}
+    assert got == {
+        1: (5, 3, 0), 2: (5, 4, 0), 5: (50, 8, -3), 6: (10, 7, 0), 9: (4, None, -4), 12: (4, 13, 0), 16: (None, None, None)
+    }
+
+
+def test_tax_audit_of_the_sample(spark, mid_root):
+    rows = jobs.foreign_tax_audit(spark, mid_root).collect()
+    paired = [r for r in rows if r["id_transacao_imposto"]]
+    assert len({r["id_transacao"] for r in rows}) == len(rows) and len({r["id_transacao_imposto"] for r in paired}) == len(paired)
+    assert len(paired) > 0.9 * len(rows) and sum(abs(r["diferenca"]) <= Decimal("0.01") for r in paired) > 0.95 * len(paired)
+
+
 def test_forecast_keeps_silent_categories(spark):
     dates = [(i, dt.date(2024 + i // 12, i % 12 + 1, 5)) for i in range(15)]
     facts = [(0, 1, 1, 1, "120.00")] + [(i, 1, 2, 1, "50.00") for i in range(15)]
