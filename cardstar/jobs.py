@@ -37,6 +37,7 @@ from cardstar.schema import LINES_SCHEMA, MANIFEST_SCHEMA, RAW_COLUMNS
 from cardstar.session import shared_scratch
 from cardstar.sources import landing, store, versions
 from cardstar.streaming import deliveries as stream
+from cardstar.streaming import missing
 from cardstar.sources.warehouse import Warehouse, read_table, read_warehouse
 from cardstar.sources.versions import table_path
 
@@ -596,7 +597,12 @@ def category_inference(spark: SparkSession, root: str) -> DataFrame:
 
 def manifest_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The delivery manifest under ``root`` read as a stream."""
-    path = table_path(spark, root, "statement_files")
+    return table_stream(spark, root, "statement_files", max_files_per_trigger)
+
+
+def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landing table under ``root`` read as a stream of its files."""
+    path = table_path(spark, root, name)
     if store.is_file(spark, path):
         folder, pattern = os.path.split(path)
     else:
@@ -609,6 +615,13 @@ def _stream_dirs(spark: SparkSession, name: str, output: str | None) -> tuple[st
     return os.path.join(output, "dados"), os.path.join(output, "checkpoint")
 
 
+def missing_statement_alert(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Monthly statements that were missing between others of their account, when that showed, and when they came."""
+    data, checkpoint = _stream_dirs(spark, "missing", output)
+    missing.watch(manifest_stream(spark, root), table_stream(spark, root, "statement_lines"), data, checkpoint)
+    return missing.missing_statements(missing.recorded_arrivals(spark, data))
+
+
 def statement_stream_ingest(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Stream deliveries into a cleaned line table; later deliveries replace earlier ones."""
     data, checkpoint = _stream_dirs(spark, "ingest", output)
