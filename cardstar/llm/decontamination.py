@@ -82,7 +82,8 @@ def _repeated_runs(texts: DataFrame, items: DataFrame, window: int, least_words:
     """
     length = F.size("words")
     needed = F.when(length < window, length).otherwise(F.greatest(F.lit(window), F.least(F.lit(least_words), length - 1)))
-    asked = items.select("item_id", _plain_words(F.col("text")).alias("words")).where(length > 0).withColumn("needed", needed)
+    valued = F.exists(_words(F.col("text")), lambda word: F.startswith(word, F.lit(MARK))).alias("valued")
+    asked = items.select("item_id", _plain_words(F.col("text")).alias("words"), valued).where(length > 0).withColumn("needed", needed)
     asked = keep(asked.withColumn("width", F.least(F.lit(window), F.col("needed"))))
     steps = {r["width"]: r["step"] for r in asked.groupBy("width").agg(F.min(F.expr("needed - width + 1")).alias("step")).collect()} or {window: 1}
     runs = keep(asked.select("item_id", "needed", "width", F.posexplode(_windows("words", "width")).alias("item_pos", "key")))
@@ -100,7 +101,12 @@ def _repeated_runs(texts: DataFrame, items: DataFrame, window: int, least_words:
     # Neighbouring windows have the same distance from their rank.
     rank = F.row_number().over(Window.partitionBy(*diagonal).orderBy("item_pos"))
     found = hits.withColumn("run", F.col("item_pos") - rank).groupBy(*diagonal, "run").agg((F.count("*") + F.col("width") - 1).alias("n_words"))
-    return found.where("n_words >= needed").select("doc_id", "item_id", "n_words")
+    found = keep(found.where("n_words >= needed").select("doc_id", "item_id", "n_words"))
+    # A few words without a name or number may be anyone's: such an item must be a line of its own.
+    common = asked.where((length < window) & ~F.col("valued")).select("item_id", "words").distinct()
+    doubtful = found.join(common, "item_id").join(texts, "doc_id")
+    alone = doubtful.where(F.exists(F.split("text", "[\\n\\r]+"), lambda line: _plain_words(line) == F.col("words")))
+    return found.join(common, "item_id", "left_anti").unionByName(alone.select(*found.columns)).select("doc_id", "item_id", "n_words")
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_words: int = 13) -> DataFrame:
@@ -108,7 +114,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 8, l
 
     A passage is at least ``least_words`` words long, or the item's own length
     less one if that is shorter; items under ``window`` words must be repeated
-    whole.  ``exact`` is false if all passages have other values than the item.
+    whole, and on a line of their own if they hold no name, number or unit.  ``exact`` is false if all passages have other values than the item.
     Items under ``window`` words, and runs in which placeholders outnumber
     words, are found only with their own values, but in any case.  Null
     and empty texts match nothing; rows without an id are ignored, and rows

@@ -205,6 +205,8 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     """(host, wrapper): the path of the element that holds each host's varying text.
 
     All pages count.  If nothing varies (a single page, or copies of one), all
+    text does.  The deepest element with nearly all of it is found first; those
+    around it follow while what they add, such as a title, varies as much as a
     text does.  An article or main element on the path is taken whole.
     """
 
@@ -234,7 +236,10 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         holding = sums.join(whole, "host").where(share >= 0.9)
         deepest = F.row_number().over(Window.partitionBy("host").orderBy(F.size(F.split("path", "/")).desc(), share.desc(), "path"))
         whole_part = F.regexp_extract("path", r"^.*?/(?:article|main)(?:\.[^/]*)?(?=/|$)", 0)
-        best = holding.withColumn("place", deepest).where("place = 1")
+        core = keep(holding.withColumn("place", deepest).where("place = 1").select("host", "path", "varying", "chars"))
+        inner = core.select("host", F.col("path").alias("core"), F.col("varying").alias("v"), F.col("chars").alias("c"))
+        around = sums.join(inner, "host").where("path = core OR (startswith(core, concat(path, '/')) AND varying > v AND (varying - v) * c >= 0.5 * v * (chars - c))")
+        best = around.groupBy("host").agg(F.min_by("path", F.length("path")).alias("path"))
         return reliable_checkpoint(best.select("host", F.when(whole_part != "", whole_part).otherwise(F.col("path")).alias("wrapper")))
 
 

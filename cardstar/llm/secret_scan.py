@@ -106,16 +106,28 @@ def secrets(docs: DataFrame, forest: RandomForestClassificationModel, path: str
     return judged.where(F.col("score") >= threshold).select("doc_id", "start", "secret", "score")
 
 
+#: A found secret this long, with a digit in it, is no ordinary word: it is replaced wherever the text repeats it.
+UNMISTAKABLE = "length(s) >= 16 AND s RLIKE '[0-9]'"
+
+
 def without_secrets(docs: DataFrame, forest: RandomForestClassificationModel, **options) -> DataFrame:
-    """All rows of ``docs``, with every secret in ``text`` replaced and ``n_chars`` counted anew."""
+    """All rows of ``docs``, with every secret in ``text`` replaced and ``n_chars`` counted anew.
+
+    Secrets are replaced where they were found, so a short password that is also
+    part of an ordinary word leaves that word alone.
+    """
     # The key is the row's own content, so rows without an id are cleaned too.
     key = F.xxhash64("doc_id", "text")
     found = secrets(docs.withColumn("doc_id", key), forest, **options).withColumnRenamed("doc_id", "_row")
-    # A secret that holds another is replaced first.
-    longest = F.expr("array_sort(collect_set(secret), (a, b) -> if(length(a) = length(b), if(a < b, -1, if(a > b, 1, 0)), length(b) - length(a)))")
-    found = reliable_checkpoint(found.groupBy("_row").agg(longest.alias("_secrets")))
-    cleaned = F.expr(f"aggregate(_secrets, text, (t, s) -> replace(t, s, '{REMOVED}'))")
-    joined = docs.withColumn("_row", key).join(found, "_row", "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(cleaned))
+    places = F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.length("secret")).alias("end"))))
+    found = reliable_checkpoint(found.groupBy("_row").agg(places.alias("_places"), F.sort_array(F.collect_set("secret"), asc=False).alias("_secrets")))
+    # Text between the places; of two that overlap, the second adds nothing but its end.
+    cleaned = F.expr(f"""aggregate(_places, struct('' AS done, 0L AS at),
+        (a, p) -> struct(if(p.start >= a.at, concat(a.done, substring(text, int(a.at) + 1, int(p.start - a.at)), '{REMOVED}'), a.done) AS done, greatest(a.at, p.end) AS at),
+        a -> concat(a.done, substring(text, int(a.at) + 1)))""")
+    everywhere = F.expr(f"aggregate(filter(_secrets, s -> {UNMISTAKABLE}), _cleaned, (t, s) -> replace(t, s, '{REMOVED}'))")
+    joined = docs.withColumn("_row", key).join(found, "_row", "left").withColumn("_cleaned", F.when(F.col("_places").isNotNull(), cleaned))
+    joined = joined.withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(everywhere))
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+        joined = joined.withColumn("n_chars", F.when(F.col("_places").isNull(), F.col("n_chars")).otherwise(F.length("text")))
     return joined.select(*docs.columns)

@@ -58,6 +58,29 @@ def test_extraction_joins_a_text_split_over_siblings(spark):
     assert got == {i: f"first {i} second {i}" for i in range(3)} | {10 + i: f"one {i} two {i} three {i}" for i in range(3)}
 
 
+def test_extraction_keeps_titles_beside_the_text(spark):
+    # Layouts made up for the test, without an article element; long texts beside short titles.
+    def words(i, n):
+        return " ".join(f"w{i}x{k}" for k in range(n))
+
+    layouts = [
+        "<div class=post><h1>{title}</h1><div class=text>{text}</div></div>",
+        "<div class=post><div class=head><h2>{title}</h2></div><div class=body><p>{text}</p></div></div>",
+        "<section><header-line>{title}</header-line><div class=inner><div class=text>{text}</div></div></section>",
+        "<table><tr><td><b>{title}</b><div class=entry>{text}</div></td></tr></table>",
+        "<div class=page><div class=post><h1>{title}</h1><div class=a><div class=b>{text}</div></div></div></div>",
+    ]
+    menu = "<div class=top>" + " ".join(f"<a>section {k}</a>" for k in range(40)) + "</div>"
+    rows, expected = [], {}
+    for k, layout in enumerate(layouts):
+        for i in range(6):
+            title, text = f"Title {words(i + 100 * k, 2)}", words(i + 10 * k, 90)
+            rows.append((10 * k + i, f"http://h{k}.b/", f"<html><body>{menu}{layout.format(title=title, text=text)}<div class=end>all rights reserved</div></body></html>"))
+            expected[10 * k + i] = f"{title} {text}"
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extraction.extract_texts(pages).collect()} == expected
+
+
 def test_extraction_skips_noise_by_whole_class_names():
     page = (
         "<html class=no-ads><body class='single no-sidebar'><div class='wrap with-sidebar'><article class='post has-comments'>kept"
@@ -80,6 +103,14 @@ def test_secrets_are_found_and_replaced(spark):
     assert texts == {1: "use [removed] now", 2: "then password=[removed] and [removed]", 3: "commit 4785380592391139 is an ordinary number", 4: None, 5: "", None: "a [removed]"}
 
 
+def test_words_that_contain_a_password_stay(spark):
+    # A made-up password.
+    text = "login with password=summer24 today; we had summer2400 guests, é summer24 was fine"
+    forest = secret_scan.train(spark, secret_findings.labelled_findings(1000))
+    (row,) = secret_scan.without_secrets(_docs(spark, [(1, text)]), forest).collect()
+    assert row["text"] == text.replace("=summer24", "=[removed]")
+
+
 def test_short_passwords_with_symbols_are_found(spark):
     # Made-up credentials.
     texts = ["login with password=Tr4@x!9 now", 'db: {"pwd": "k.7#Qz$2"}, next', "passwd = 'winter#2031!'", "the password: is required", "password = None"]
@@ -159,6 +190,11 @@ def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def test_a_few_common_words_are_no_leak(spark):
+    items = ["What is it?"]
+    assert _leaks(spark, ["nobody knew what is it that he wanted", "Question 4\n  What is it?\nNobody knew.", "what is it"], items) == {(1, 0, True), (2, 0, True)}
+
+
 def test_bpe_equals_the_tokenizer(spark, tokenizer_path):
     rng = random.Random(3)
     unsplit = ["".join(rng.choices(a, k=5000)) for a in ("abcde's!", "éß日本한", "theing", "🙂x0'")]
