@@ -104,7 +104,8 @@ def _repeated_runs(texts: DataFrame, items: DataFrame, window: int, least_words:
     found = keep(found.where("n_words >= needed").select("doc_id", "item_id", "n_words"))
     # A few words without a name or number may be anyone's: such an item must be a line of its own.
     common = asked.where((length < window) & ~F.col("valued")).select("item_id", "words").distinct()
-    doubtful = found.join(common, "item_id").join(texts, "doc_id")
+    # Stored first, so that Spark knows how few they are and shuffles no texts.
+    doubtful = keep(found.join(common, "item_id")).join(texts, "doc_id")
     alone = doubtful.where(F.exists(F.split("text", "[\\n\\r]+"), lambda line: _plain_words(line) == F.col("words")))
     return found.join(common, "item_id", "left_anti").unionByName(alone.select(*found.columns)).select("doc_id", "item_id", "n_words")
 

@@ -347,7 +347,8 @@ def near_duplicates(
         classed = members.join(labels, "doc_id", "left").select("bucket", "band", "doc_id", F.coalesce("label", "doc_id").alias("class_id"))
         # Registers are short: they tell which documents are worth sending with all their shingles.
         likely = keep(_with_likely_partner(keep(_cells(classed, block)).join(sketches.select("doc_id", "registers"), "doc_id"), least))
-        cells = likely.join(keep(sketches.join(likely.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "bands", "registers", "shingles")), "doc_id")
+        named = keep(likely.select("doc_id").distinct())
+        cells = likely.join(keep(sketches.join(named, "doc_id", "left_semi").select("doc_id", "bands", "registers", "shingles")), "doc_id")
         merged = connected_components(keep(_links_between_classes(cells, similarity, least)), "a", "b").toDF("class_id", "merged")
         classes = firsts.join(labels.withColumnRenamed("doc_id", "first"), "first", "left").select("content", F.coalesce("label", "first").alias("class_id"))
         classes = reliable_checkpoint(classes.join(merged, "class_id", "left").select("content", F.coalesce("merged", "class_id").alias("class_id")))
