@@ -634,7 +634,7 @@ def stream_card_month_totals(spark: SparkSession, root: str, output: str | None
     """Per card and purchase month totals maintained as deliveries stream in."""
     data, checkpoint = _stream_dirs(spark, "card-month", output)
     _, lines = statement_tables(spark, root)
-    stream.run_ingest(manifest_stream(spark, root), lines, data, checkpoint)
+    stream.run_ingest(manifest_stream(spark, root), lines, data, checkpoint, stream.total_batch)
     return stream.card_month_totals(spark, data)
 
 

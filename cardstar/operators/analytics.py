@@ -298,7 +298,6 @@ def fx_amount_mismatch(fact: DataFrame) -> DataFrame:
         .select("id_transacao", "valor_usd", "cotacao", "valor_brl", expected.alias("valor_esperado"))
         .withColumn("diferenca", (F.abs("valor_brl") - F.col("valor_esperado")).cast(TOTAL))
         .where(F.abs("diferenca") > F.lit(FX_TOLERANCE).cast("decimal(3,2)"))
-        .orderBy("id_transacao")
     )
 
 
@@ -479,16 +478,12 @@ def refund_purchase_match(warehouse: Warehouse) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     running = events.withColumn("candidatos", F.sum("_n").over(so_far))
-    return (
-        credits.join(running, [*_MATCH_KEY, "data_compra"])
-        .select(
-            "id_transacao",
-            "data_compra",
-            "valor_brl",
-            F.col("candidatos").cast("bigint").alias("candidatos"),
-            (F.col("candidatos") > 0).alias("tem_compra"),
-        )
-        .orderBy("id_transacao")
+    return credits.join(running, [*_MATCH_KEY, "data_compra"]).select(
+        "id_transacao",
+        "data_compra",
+        "valor_brl",
+        F.col("candidatos").cast("bigint").alias("candidatos"),
+        (F.col("candidatos") > 0).alias("tem_compra"),
     )
 
 

@@ -29,7 +29,7 @@ def bill_payment_split(warehouse: Warehouse) -> DataFrame:
     kind = F.when(F.col("nome_estabelecimento").rlike(PAYMENT_TEXT), F.lit(PAYMENT)).otherwise(F.lit(REFUND))
     return credits.select(
         "id_transacao", "nome_estabelecimento", "valor_brl", "arquivo_origem", kind.alias("tipo_credito")
-    ).orderBy("id_transacao")
+    )
 
 
 # Tax lines charged on foreign purchases.

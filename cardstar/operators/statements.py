@@ -14,6 +14,7 @@ from cardstar.functions import credit_total, debit_total
 from cardstar.operators import cleaning
 from cardstar.operators.cleaning_sql import over_current_lines
 from cardstar.schema import RAW_COLUMNS
+from cardstar.session import reliable_checkpoint
 from cardstar.sources import landing
 
 IDENTICAL_LINE = [
@@ -36,7 +37,6 @@ def identical_line_groups(cleaned: DataFrame) -> DataFrame:
         .agg(F.min("linha").alias("linha_min"), F.count(F.lit(1)).alias("qtd"))
         .where(F.col("qtd") >= 2)
         .select("caminho", "linha_min", "qtd", "nome_estabelecimento", "data_compra", "valor_brl")
-        .orderBy("caminho", "linha_min")
     )
 
 
@@ -68,7 +68,6 @@ def cross_statement_repeats(cleaned: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("qtd_linhas"),
         )
         .where(F.col("qtd_arquivos") >= 2)
-        .orderBy(*REPEAT_KEY)
     )
 
 
@@ -94,7 +93,6 @@ def late_line_report(cleaned: DataFrame, days: int = LATE_DAYS) -> DataFrame:
             F.datediff("data_fatura", "data_compra").alias("dias"),
         )
         .where(F.col("dias") > days)
-        .orderBy("id_entrega", "linha")
     )
 
 
@@ -143,10 +141,10 @@ FROM cleaned GROUP BY caminho, id_entrega, conta, data_fatura
 def redelivery_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines removed and added between consecutive deliveries of the same path.
 
-    Line contents are compared as multisets of the nine raw fields.  Each
-    delivery's contents are counted once; the counts of the two deliveries
-    of a pair are then summed side by side in one aggregation, so no line
-    is ever paired with another.
+    Line contents are compared as multisets of the nine raw fields.  Only lines of
+    files delivered more than once are read on, each tagged with the pair it
+    belongs to and its side; one aggregation then counts both sides of every
+    content, so no line is ever paired with another.
     """
     deliveries = landing.unique_deliveries(files).select("id_entrega", "caminho", "recebido_em")
     in_order = Window.partitionBy("caminho").orderBy("recebido_em", "id_entrega")
@@ -155,16 +153,18 @@ def redelivery_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("id_entrega").alias("id_entrega_anterior"),
         F.lead("id_entrega").over(in_order).alias("id_entrega_nova"),
     ).where(F.col("id_entrega_nova").isNotNull())
-    contents = lines.groupBy("id_entrega", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    # Stored first, so that Spark knows its size and shuffles all lines only if it must.
+    pairs = reliable_checkpoint(pairs)
     pair_key = ["caminho", "id_entrega_anterior", "id_entrega_nova"]
-    earlier = pairs.join(
-        contents.withColumnRenamed("id_entrega", "id_entrega_anterior"), "id_entrega_anterior"
-    ).select(*pair_key, *RAW_COLUMNS, F.col("_n").alias("_antes"), F.lit(0).cast("bigint").alias("_depois"))
-    later = pairs.join(
-        contents.withColumnRenamed("id_entrega", "id_entrega_nova"), "id_entrega_nova"
-    ).select(*pair_key, *RAW_COLUMNS, F.lit(0).cast("bigint").alias("_antes"), F.col("_n").alias("_depois"))
+    sides = pairs.select(
+        *pair_key,
+        F.expr(
+            "inline(array(struct(id_entrega_anterior AS id_entrega, 1L AS _antes, 0L AS _depois), "
+            "struct(id_entrega_nova AS id_entrega, 0L AS _antes, 1L AS _depois)))"
+        ),
+    )
     side_by_side = (
-        earlier.unionByName(later)
+        lines.join(sides, "id_entrega")
         .groupBy(*pair_key, *RAW_COLUMNS)
         .agg(F.sum("_antes").alias("_antes"), F.sum("_depois").alias("_depois"))
     )
@@ -266,16 +266,20 @@ FROM staging GROUP BY caminho, id_entrega, conta, data_fatura
 )
 
 SAMPLE_FRACTION = 0.01
+# Number of equally likely values of a sampling draw.
+DRAWS = 1 << 40
 
 
 def statement_line_sample(scan: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 20250320) -> DataFrame:
     """Each current line kept independently with probability ``fraction``.
 
-    Independent Bernoulli draws keep every statement month's share close
-    to ``fraction`` of its lines, so the sample is stratified by month
-    without collecting any stratum.
+    Independent draws keep every statement month's share close to
+    ``fraction`` of its lines, so the sample is stratified by month without
+    collecting any stratum.  A draw is a hash of the line's key and ``seed``:
+    a task that runs again, or another cluster, keeps the same lines.
     """
-    return scan.where(F.rand(seed) < F.lit(fraction)).select(
+    draw = F.pmod(F.xxhash64("id_entrega", "linha", F.lit(seed)), F.lit(DRAWS))
+    return scan.where(draw < F.lit(round(fraction * DRAWS))).select(
         "id_entrega", "linha", "data_fatura", *RAW_COLUMNS
     )
 

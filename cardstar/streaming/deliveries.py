@@ -15,8 +15,10 @@ cut into batches.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardstar.operators import cleaning
@@ -66,42 +68,42 @@ def _latest_in_batch(batch: DataFrame) -> DataFrame:
     return landing.current_deliveries(batch)
 
 
+def _cleaned(batch: DataFrame, lines: DataFrame) -> DataFrame:
+    return cleaning.clean_lines(landing.current_lines(batch, landing.lines_of(batch, lines), check="lazy"))
+
+
+def _record_deliveries(batch: DataFrame, output: str, batch_id: int) -> None:
+    _write_batch(_latest_in_batch(batch).select(*DELIVERY_COLUMNS), output, "entregas", batch_id)
+
+
 def ingest_batch(batch: DataFrame, lines: DataFrame, output: str, batch_id: int) -> None:
-    """Clean the lines of a batch's deliveries and record them with the deliveries."""
-    deliveries = _latest_in_batch(batch)
-    scan = landing.current_lines(batch, landing.lines_of(batch, lines), check="lazy")
-    cleaned = cleaning.clean_lines(scan).persist()
-    valid = cleaned.where(F.col("data_compra").isNotNull())
-    _write_batch(deliveries.select(*DELIVERY_COLUMNS), output, "entregas", batch_id)
-    _write_batch(valid.select(*INGEST_COLUMNS), output, "linhas", batch_id)
-    _write_batch(
-        cleaned.where(F.col("data_compra").isNull()).select(
-            "id_entrega", "caminho", "linha", F.col("_data_bruta").alias("data_de_compra")
-        ),
-        output,
-        "rejeitadas",
-        batch_id,
-    )
-    partials = valid.groupBy(
-        "id_entrega", "caminho", "nome_titular", "final_cartao", "ano", "mes"
-    ).agg(
+    """Record a batch's deliveries and their cleaned lines, those with an invalid date included."""
+    _record_deliveries(batch, output, batch_id)
+    cleaned = _cleaned(batch, lines).select(*INGEST_COLUMNS, F.col("_data_bruta").alias("data_de_compra"))
+    _write_batch(cleaned, output, "linhas", batch_id)
+
+
+def total_batch(batch: DataFrame, lines: DataFrame, output: str, batch_id: int) -> None:
+    """Record a batch's deliveries and what each adds to the card-month totals; no line is written."""
+    _record_deliveries(batch, output, batch_id)
+    amount = F.col("valor_brl")
+    valid = _cleaned(batch, lines).where(F.col("data_compra").isNotNull())
+    partials = valid.groupBy("id_entrega", "caminho", "nome_titular", "final_cartao", "ano", "mes").agg(
         F.count(F.lit(1)).alias("qtd_transacoes"),
-        F.sum("valor_brl").cast(TOTAL).alias("total_brl"),
-        F.sum(F.when(F.col("valor_brl") > 0, F.col("valor_brl")).otherwise(0)).cast(TOTAL).alias("total_debitos"),
-        F.sum(F.when(F.col("valor_brl") < 0, F.col("valor_brl")).otherwise(0)).cast(TOTAL).alias("total_creditos"),
+        F.sum(amount).cast(TOTAL).alias("total_brl"),
+        F.sum(F.when(amount > 0, amount).otherwise(0)).cast(TOTAL).alias("total_debitos"),
+        F.sum(F.when(amount < 0, amount).otherwise(0)).cast(TOTAL).alias("total_creditos"),
     )
     _write_batch(partials, output, "parciais", batch_id)
-    cleaned.unpersist()
 
 
-def run_ingest(
-    deliveries: DataFrame, lines: DataFrame, output: str, checkpoint: str
-) -> None:
-    """Run the ingest stream over all available deliveries, then stop."""
+def run_ingest(deliveries: DataFrame, lines: DataFrame, output: str, checkpoint: str, record: Callable = ingest_batch) -> None:
+    """Run a stream over all available deliveries, then stop.
+
+    ``record`` handles a batch: ``ingest_batch`` or ``total_batch``.
+    """
     query = (
-        deliveries.writeStream.foreachBatch(
-            lambda batch, batch_id: ingest_batch(batch, lines, output, batch_id)
-        )
+        deliveries.writeStream.foreachBatch(lambda batch, batch_id: record(batch, lines, output, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -119,16 +121,19 @@ def current_delivery_ids(spark: SparkSession, output: str) -> DataFrame:
     return recorded.withColumn("_r", F.row_number().over(latest)).where("_r = 1").select("id_entrega", BATCH)
 
 
+def _current_ingest(spark: SparkSession, output: str) -> DataFrame:
+    lines = spark.read.parquet(os.path.join(output, "linhas"))
+    return lines.join(current_delivery_ids(spark, output), ["id_entrega", BATCH], "left_semi")
+
+
 def ingested_lines(spark: SparkSession, output: str) -> DataFrame:
     """Cleaned lines of the latest delivery of every path."""
-    lines = spark.read.parquet(os.path.join(output, "linhas"))
-    return lines.join(current_delivery_ids(spark, output), ["id_entrega", BATCH], "left_semi").select(*INGEST_COLUMNS)
+    return _current_ingest(spark, output).where(F.col("data_compra").isNotNull()).select(*INGEST_COLUMNS)
 
 
 def ingested_rejects(spark: SparkSession, output: str) -> DataFrame:
     """Lines with an invalid purchase date of the latest delivery of every path."""
-    rejects = spark.read.parquet(os.path.join(output, "rejeitadas"))
-    return rejects.join(current_delivery_ids(spark, output), ["id_entrega", BATCH], "left_semi").drop(BATCH)
+    return _current_ingest(spark, output).where(F.col("data_compra").isNull()).select("id_entrega", "caminho", "linha", "data_de_compra")
 
 
 def card_month_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -154,72 +159,70 @@ def card_month_totals(spark: SparkSession, output: str) -> DataFrame:
 # Late deliveries ---------------------------------------------------------------
 
 LATE_AFTER_DAYS = 30
+ARRIVAL_COLUMNS = ["id_entrega", "caminho", "data_fatura", "recebido_em"]
 _MICROS = "_us"
 
 
-def mark_deliveries(deliveries: DataFrame) -> DataFrame:
+def _hour() -> Column:
+    return F.date_trunc("hour", "recebido_em")
+
+
+def mark_deliveries(deliveries: DataFrame, before: date | None = None) -> DataFrame:
     """Each delivery with ``marca``: the largest statement date among deliveries
     that arrived strictly earlier.
 
-    Two levels keep every window small: arrivals are bucketed by hour; a
-    running maximum over the hourly maxima (one row per hour) gives what
-    came before each hour, and a window inside each hour gives the rest.
+    ``before`` is the largest statement date of all that arrived before the
+    hour of the first of ``deliveries``.  Two levels keep every window small:
+    arrivals are bucketed by hour; a running maximum over the hourly maxima
+    (one row per hour) gives what came before each hour, and a window inside
+    each hour gives the rest.
     """
     d = landing.unique_deliveries(deliveries).select(
-        "id_entrega", "caminho", "data_fatura", "recebido_em"
-    ).withColumn(_MICROS, F.unix_micros("recebido_em")).withColumn(
-        "_hora", F.date_trunc("hour", "recebido_em")
+        *ARRIVAL_COLUMNS, F.unix_micros("recebido_em").alias(_MICROS), _hour().alias("_hora")
     )
-    hours = d.groupBy("_hora").agg(F.max("data_fatura").alias("_max_hora"))
     before_hour = Window.orderBy("_hora").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select("_hora", F.max("_max_hora").over(before_hour).alias("_antes_hora"))
+    hours = _hourly_maxima(deliveries).select("_hora", F.max("_max_hora").over(before_hour).alias("_antes_hora"))
     earlier_in_hour = (
         Window.partitionBy("_hora").orderBy(_MICROS).rangeBetween(Window.unboundedPreceding, -1)
     )
-    marked = d.join(hours, "_hora").withColumn(
-        "marca",
-        F.greatest(
-            F.col("_antes_hora"),
-            F.max("data_fatura").over(earlier_in_hour),
-        ),
-    )
-    return marked.drop("_hora", "_antes_hora", _MICROS)
+    mark = F.greatest(F.lit(before).cast("date"), "_antes_hora", F.max("data_fatura").over(earlier_in_hour))
+    return d.join(hours, "_hora").select(*ARRIVAL_COLUMNS, mark.alias("marca"))
 
 
-def late_deliveries(marked: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
-    dias = F.datediff("marca", "data_fatura")
-    return (
-        marked.where(F.col("marca").isNotNull() & (dias > days))
-        .select("id_entrega", "caminho", "data_fatura", "recebido_em", "marca", dias.alias("dias_atraso"))
-    )
+def _hourly_maxima(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy(_hour().alias("_hora")).agg(F.max("data_fatura").alias("_max_hora"))
 
 
-def detect_late_batch(batch: DataFrame, output: str, batch_id: int) -> None:
+def detect_late_batch(batch: DataFrame, output: str, batch_id: int, days: int = LATE_AFTER_DAYS) -> None:
     """Route a batch's deliveries to the late or on-time output.
 
     Earlier batches recorded when their deliveries arrived, so the mark
     depends on arrival times alone, and a delivery listed again is skipped.
-    A replayed batch reads the same earlier records as the first time.
+    Of these records, a batch reads the hourly maxima and the deliveries of
+    its own range of ids and hours.  A replayed batch reads the same earlier
+    records as the first time.
     """
     spark = batch.sparkSession
-    columns = ["id_entrega", "caminho", "data_fatura", "recebido_em"]
-    new = seen = landing.unique_deliveries(batch).select(*columns)
+    new = seen = landing.unique_deliveries(batch).select(*ARRIVAL_COLUMNS)
+    before = None
     if batch_id > 0:
-        earlier = spark.read.parquet(os.path.join(output, "marcas")).where(F.col(BATCH) < batch_id).select(*columns)
-        new = new.join(earlier, "id_entrega", "left_anti")
-        seen = earlier.unionByName(new)
-    marked = mark_deliveries(seen).join(new.select("id_entrega"), "id_entrega", "left_semi")
-    late = late_deliveries(marked)
-    _write_batch(late, output, "atrasadas", batch_id)
-    _write_batch(
-        marked.join(late.select("id_entrega"), "id_entrega", "left_anti").select(
-            "id_entrega", "caminho", "data_fatura", "recebido_em", "marca"
-        ),
-        output,
-        "no_prazo",
-        batch_id,
-    )
-    _write_batch(new.select(*columns), output, "marcas", batch_id)
+        earlier, maxima = (
+            spark.read.parquet(os.path.join(output, table)).where(F.col(BATCH) < batch_id).drop(BATCH) for table in ("marcas", "horas")
+        )
+        ids = new.agg(F.min("id_entrega"), F.max("id_entrega")).first()
+        new = new.join(earlier.where(F.col("id_entrega").between(*ids)), "id_entrega", "left_anti")
+        first, last = (
+            F.timestamp_micros(F.lit(us).cast("bigint")) for us in new.agg(F.unix_micros(F.min(_hour())), F.unix_micros(F.max("recebido_em"))).first()
+        )
+        before = maxima.where(F.col("_hora") < first).agg(F.max("_max_hora")).first()[0]
+        seen = earlier.where(F.col("recebido_em").between(first, last)).unionByName(new)
+    marked = mark_deliveries(seen, before).join(new.select("id_entrega"), "id_entrega", "left_semi")
+    behind = F.datediff("marca", "data_fatura")
+    late = F.coalesce(behind > days, F.lit(False))
+    _write_batch(marked.where(late).withColumn("dias_atraso", behind), output, "atrasadas", batch_id)
+    _write_batch(marked.where(~late), output, "no_prazo", batch_id)
+    _write_batch(new, output, "marcas", batch_id)
+    _write_batch(_hourly_maxima(new), output, "horas", batch_id)
 
 
 def run_late_detection(deliveries: DataFrame, output: str, checkpoint: str) -> None:

@@ -38,13 +38,19 @@ def test_ingest_resumes_and_matches_staging(spark, small_root):
     data, ckpt = os.path.join(out, "data"), os.path.join(out, "ckpt")
     lines = spark.read.parquet(os.path.join(small_root, "statement_lines.parquet"))
 
-    stream.run_ingest(stream.delivery_stream(spark, landing, max_files_per_trigger=1), lines, data, ckpt)
+    totals, totals_ckpt = os.path.join(out, "totals"), os.path.join(out, "totals-ckpt")
+
+    def run_both(files_per_trigger):
+        stream.run_ingest(stream.delivery_stream(spark, landing, max_files_per_trigger=files_per_trigger), lines, data, ckpt)
+        stream.run_ingest(stream.delivery_stream(spark, landing, max_files_per_trigger=files_per_trigger), lines, totals, totals_ckpt, stream.total_batch)
+
+    run_both(1)
     first = sorted(os.listdir(os.path.join(data, "entregas")))
     assert len([d for d in first if d.startswith("lote=")]) == 3
 
     for name in sorted(os.listdir(held)):
         os.rename(os.path.join(held, name), os.path.join(landing, name))
-    stream.run_ingest(stream.delivery_stream(spark, landing, max_files_per_trigger=2), lines, data, ckpt)
+    run_both(2)
     batches = [d for d in os.listdir(os.path.join(data, "entregas")) if d.startswith("lote=")]
     assert len(batches) == 5
 
@@ -53,7 +59,7 @@ def test_ingest_resumes_and_matches_staging(spark, small_root):
         duck_rows(stream.STATEMENT_STREAM_INGEST_SQL, small_root),
     )
     assert_same(
-        rows_of(stream.card_month_totals(spark, data)),
+        rows_of(stream.card_month_totals(spark, totals)),
         duck_rows(stream.STREAM_CARD_MONTH_TOTALS_SQL, small_root),
     )
 
@@ -90,7 +96,26 @@ def test_a_delivery_listed_again_counts_once(spark, small_root):
         output = shared_scratch(spark, "stream-test")
         for i, batch in enumerate(batches):
             stream.ingest_batch(batch, lines, output, i)
+            stream.total_batch(batch, lines, output, i)
             stream.detect_late_batch(batch, output, i)
         late = stream.late_output(spark, output).select("id_entrega", "marca")
         results.append([sorted(map(tuple, d.collect())) for d in (stream.card_month_totals(spark, output), stream.ingested_lines(spark, output).select("id_entrega", "linha"), late)])
     assert results[0] == results[1]
+
+
+def test_marks_across_batches_read_only_what_arrived_before(spark):
+    # Made-up deliveries: one hour split over two batches, an equal arrival time, a late file, and one listed again.
+    rows = [
+        (1, "a", "2025-03-20", "2025-03-21 10:00:00"), (2, "b", "2025-06-20", "2025-06-21 10:05:00"),
+        (3, "c", "2025-04-20", "2025-06-21 10:05:00"), (4, "d", "2025-04-20", "2025-06-21 10:30:00"),
+        (5, "e", "2025-05-25", "2025-07-01 09:00:00"), (6, "f", "2025-05-20", "2025-07-01 09:00:01"),
+    ]
+    columns = "id_entrega long, caminho string, data_fatura string, recebido_em string"
+    files = spark.createDataFrame(rows, columns).selectExpr("id_entrega", "caminho", "date(data_fatura) data_fatura", "timestamp(recebido_em) recebido_em")
+    output = shared_scratch(spark, "marks-test")
+    for i, ids in enumerate(([1, 2], [2, 3, 4], [], [1, 4], [5, 6])):
+        stream.detect_late_batch(files.where(F.col("id_entrega").isin(ids)), output, i)
+    marks = {r["id_entrega"]: str(r["marca"]) for t in ("atrasadas", "no_prazo") for r in spark.read.parquet(f"{output}/{t}").collect()}
+    assert marks == {1: "None", 2: "2025-03-20", 3: "2025-03-20", 4: "2025-06-20", 5: "2025-06-20", 6: "2025-06-20"}
+    late = {r["id_entrega"]: r["dias_atraso"] for r in stream.late_output(spark, output).collect()}
+    assert late == {4: 61, 6: 31}
