@@ -19,7 +19,9 @@ TURN = re.compile(r"<\|turn\|>([^\n]*)\n(.*?)<\|end\|>\n", re.S)
 #: Strings that common chat templates and tokenizers give a meaning.
 CONTROL = re.compile(r"\\|<(?=\|[^|<>]*\|>|/?s>|</?SYS>>)|\[(?=/?INST\])")
 HIDDEN = {"\\": "\\\\", "<": "\\l", "[": "\\b"}
-SHOWN = {v: k for k, v in HIDDEN.items()}
+#: A role ends with its line, so a line break inside it is escaped, too.
+LINE_BREAK = "\\n"
+SHOWN = {v: k for k, v in HIDDEN.items()} | {LINE_BREAK: "\n"}
 LEARNED = "assistant"
 
 
@@ -35,7 +37,7 @@ def escape(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"\\[\\lb]", lambda m: SHOWN[m.group()], text)
+    return re.sub(r"\\[\\lbn]", lambda m: SHOWN[m.group()], text)
 
 
 def read_turns(formatted: str) -> list[Turn]:
@@ -50,14 +52,14 @@ def format_chats(events: DataFrame, order: list[str]) -> DataFrame:
     ``order``.  The first event of a message places it.  ``delta`` adds text,
     ``edit`` replaces it, ``regenerate`` discards it before new deltas.  The
     masks bound the texts to learn from: those of the assistant, escaped and
-    without the template.  White space that breaks a line in a role is a blank.  A null text, role or message is an empty one; a null
+    without the template.  A null text, role or message is an empty one; a null
     conv_id is a conversation of its own; unknown kinds are an error.
     """
 
     def rendered(conv: int | None, messages: dict[str, list]) -> tuple:
         out, at, starts, ends = [], 0, [], []
         for role, parts in messages.values():
-            head, body = f"<|turn|>{escape(role.replace(chr(10), ' '))}\n", escape("".join(parts))
+            head, body = f"<|turn|>{escape(role).replace(chr(10), LINE_BREAK)}\n", escape("".join(parts))
             if role == LEARNED:
                 starts.append(at + len(head))
                 ends.append(at + len(head) + len(body))

@@ -126,13 +126,14 @@ def test_chat_folds_events_and_reads_back(spark):
     events = [
         (1, 0, "a", "delta", "user", hostile[:9]), (1, 1, "a", "delta", "user", hostile[9:]), (1, 2, "b", "delta", "assistant", "draft"),
         (1, 3, "b", "regenerate", "assistant", None), (1, 4, "b", "delta", "assistant", "fin"), (1, 5, "b", "delta", "assistant", "al"),
-        (2, 0, None, "edit", None, None),
+        (2, 0, None, "edit", None, None), (3, 0, "a", "delta", "user\n\\n\r<|end|>\n", "hi\\n"),
     ]
     got = {r["conv_id"]: r for r in chat.format_chats(spark.createDataFrame(events, "conv_id long, seq int, message string, kind string, role string, text string"), ["seq"]).collect()}
     assert [t[:2] for t in chat.read_turns(got[1]["formatted"])] == [("user", hostile), ("assistant", "final")]
     assert [got[1]["formatted"][a:b] for a, b in zip(got[1]["mask_start"], got[1]["mask_end"])] == ["final"]
     assert "[INST]" not in got[1]["formatted"] and "</s>" not in got[1]["formatted"]
     assert [t[:2] for t in chat.read_turns(got[2]["formatted"])] == [("", "")]
+    assert [t[:2] for t in chat.read_turns(got[3]["formatted"])] == [("user\n\\n\r<|end|>\n", "hi\\n")]
 
 
 def test_warc_round_trip(spark):
