@@ -30,10 +30,22 @@ IDENTICAL_LINE = [
 ]
 
 
-def identical_line_groups(cleaned: DataFrame) -> DataFrame:
-    """Groups of two or more identical cleaned lines within one statement file."""
+# Statement files whose lines one task groups: about half a million lines.
+FILES_PER_TASK = 4000
+
+
+def identical_line_groups(files: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Groups of two or more identical cleaned lines within one statement file.
+
+    Nearly every line is a group of its own, so counting before the shuffle saves
+    nothing and holds all lines that a task reads.  Whole files are dealt out
+    first, to as many tasks as the manifest ``files`` asks for.
+    """
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK + 1)
     return (
-        cleaned.groupBy("caminho", *IDENTICAL_LINE)
+        cleaned.select("caminho", "linha", *IDENTICAL_LINE)
+        .repartition(tasks, "caminho")
+        .groupBy("caminho", *IDENTICAL_LINE)
         .agg(F.min("linha").alias("linha_min"), F.count(F.lit(1)).alias("qtd"))
         .where(F.col("qtd") >= 2)
         .select("caminho", "linha_min", "qtd", "nome_estabelecimento", "data_compra", "valor_brl")

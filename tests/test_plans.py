@@ -39,3 +39,12 @@ def test_cleaning_stays_in_the_jvm(spark, mid_root):
 def test_top_k_per_holder_limits_before_the_shuffle(spark, mid_root):
     plan = _plan(jobs.top_merchants_per_holder(spark, mid_root))
     assert "WindowGroupLimit" in plan
+
+
+def test_identical_lines_are_grouped_by_few_files_a_task(spark, small_root, monkeypatch):
+    monkeypatch.setattr("cardstar.operators.statements.FILES_PER_TASK", 2)
+    groups = jobs.identical_line_groups(spark, small_root)
+    plan = _plan(groups)
+    files = jobs.statement_tables(spark, small_root)[0].count()
+    # The plan describes children first: no count comes before the one shuffle of lines, which deals out whole files.
+    assert 0 < plan.index(f", {files // 2 + 1}), REPARTITION_BY_NUM") < plan.index("partial_count")
