@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cardstar.operators import cleaning, star
 from cardstar.operators.cleaning_sql import CURRENT_LINES_CTE
-from cardstar.operators.numbering import dense_ids, number_rows
+from cardstar.operators.numbering import dense_ids
 from cardstar.schema import DIM_DATE, FACT, WAREHOUSE_TABLES
 from cardstar.session import reliable_checkpoint
 from cardstar.sources import landing, versions
@@ -74,10 +74,7 @@ def merge(files: DataFrame, lines: DataFrame, stored: Warehouse, since: datetime
             added = star.with_calendar(added)
         new_rows[table] = conform(added, table)
         lookups[table] = lookup.unionByName(added.select(sk, *keys))
-    keyed = star.attach_keys(staging, lookups, "inner")
-    start = _max_id(stored.fato_transacao, "id_transacao") + 1
-    numbered = number_rows(keyed.select(*star.FACT_PARTS), star.FACT_ORDER, "id_transacao", start=start)
-    new_rows[FACT] = conform(numbered, FACT)
+    new_rows[FACT] = star.number_fact(staging, lookups, _max_id(stored.fato_transacao, "id_transacao") + 1)
     return MergeResult(new_rows)
 
 

@@ -242,3 +242,19 @@ def test_repair_matches_sql(spark, mid_root):
     from cardstar.plans.repair import WAREHOUSE_REPAIR_SQL
 
     assert_same(rows_of(jobs.warehouse_repair(spark, mid_root)), duck_rows(WAREHOUSE_REPAIR_SQL, mid_root))
+
+
+def test_merge_of_many_rows_into_large_dimensions(spark, small_root, monkeypatch):
+    from conftest import assert_same, duck_rows
+
+    from cardstar import jobs
+    from cardstar.operators import star
+
+    number_rows, tasks = star.number_rows, []
+    monkeypatch.setattr(star, "LARGE_DIMENSION", 1)
+    monkeypatch.setattr(star, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(star, "number_rows", lambda *args, **more: tasks.append(more["partitions"]) or number_rows(*args, **more))
+    actual = rows_of(jobs.warehouse_incremental_merge(spark, small_root))
+    assert_same(actual, duck_rows(incremental.WAREHOUSE_INCREMENTAL_MERGE_SQL, small_root))
+    assert tasks == [sum(actual.values()) // 100 + 1]
+    assert jobs.resolve_foreign_keys(spark, small_root)._jdf.queryExecution().toString().count("ShuffledHashJoin") >= 4
