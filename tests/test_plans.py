@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import contextlib
 import io
+import tempfile
 
 from cardstar import jobs
+from cardstar.schema import STANDARD_HEADER
 
 
 def _plan(df) -> str:
@@ -48,3 +50,24 @@ def test_identical_lines_are_grouped_by_few_files_a_task(spark, small_root, monk
     files = jobs.statement_tables(spark, small_root)[0].count()
     # The plan describes children first: no count comes before the one shuffle of lines, which deals out whole files.
     assert 0 < plan.index(f", {files // 2 + 1}), REPARTITION_BY_NUM") < plan.index("partial_count")
+
+
+def test_statement_files_are_read_once_and_cleaned_in_short_methods(spark, monkeypatch):
+    from cardstar.plans import full_load
+    from cardstar.sources import read_statement_csv
+
+    # A statement made up for the test.
+    folder = tempfile.mkdtemp(prefix="cardstar-csv-")
+    with open(f"{folder}/Fatura_2025-03-20.csv", "w", encoding="utf-8") as file:
+        file.write(f"{';'.join(STANDARD_HEADER)}\n03/03/2025;ANA;0042;Bar;X;1/3;0;0;10.50\n")
+    lines = read_statement_csv(spark, folder)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+    per_line = plan.split("Generate ")[0]
+    assert "from_csv" in per_line and "split(" not in per_line and "regexp_extract(" not in per_line
+
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(limit)
+    monkeypatch.setattr(full_load, "reliable_checkpoint", lambda df: seen.append(spark.conf.get(limit)) or df)
+    full_load.folder_load(spark, folder, tempfile.mkdtemp(prefix="cardstar-wh-"))
+    assert seen == ["8000"] and spark.conf.get(limit) == before
